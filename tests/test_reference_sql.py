@@ -24,8 +24,9 @@ def job(name: str):
     raise LookupError(name)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, data_dir, name):
-    folder = os.path.join(data_dir, "sf0.01")
+def test_matches_reference_sql(spark, data_dir, name, scale):
+    folder = os.path.join(data_dir, scale)
     actual = [tuple(r) for r in job(name)(spark, folder).collect()]
     assert_same_rows(actual, duckdb_rows(folder, SQL[name]))

@@ -1,6 +1,6 @@
 """Column expressions (``Column -> Column``) used by the table operators."""
 
-from tidyspark.functions.collation import canonicalize_prefix, ci_ai, comparison_key, override_by_key
+from tidyspark.functions.collation import canonicalize_prefix, comparison_key, fold, override_by_key
 from tidyspark.functions.dates import (
     date_parts,
     days_between,
@@ -38,7 +38,7 @@ from tidyspark.functions.text import (
 )
 
 __all__ = [
-    "blank_to_null", "bucketize", "canonicalize_prefix", "capitalize_first", "ci_ai", "coerce_numeric",
+    "blank_to_null", "bucketize", "canonicalize_prefix", "capitalize_first", "coerce_numeric", "fold",
     "comparison_key", "date_parts", "days_between", "has_text", "initcap_trim", "money_sum",
     "normalize_postal_code", "normalize_text", "override_by_key", "parse_accounting", "parse_currency",
     "parse_date", "parse_date_dayfirst", "parse_date_strict", "parse_timestamp_utc", "rnd", "safe_ratio",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyspark.functions._cols import as_col
-from tidyspark.functions.collation import ci_ai
+from tidyspark.functions.collation import fold, fold_text
 from tidyspark.functions.dates import timestamp_bound
 
 
@@ -50,8 +50,8 @@ def filter_in(df: DataFrame, col, values: Iterable) -> DataFrame:
 
 def filter_text(df: DataFrame, col, value: str, prefix: bool = False) -> DataFrame:
     """Equality or prefix match ignoring case and accents."""
-    key = ci_ai(col)
-    return df.filter(F.startswith(key, F.lit(value)) if prefix else key == F.lit(value))
+    key, v = fold(col), F.lit(fold_text(value))
+    return df.filter(F.startswith(key, v) if prefix else key == v)
 
 
 def filter_null_or_blank(df: DataFrame, col) -> DataFrame:

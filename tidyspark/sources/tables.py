@@ -25,4 +25,4 @@ def with_file_order(df: DataFrame) -> DataFrame:
 
 
 def read_named_ordered(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return with_file_order(read_named(spark, folder, name))
+    return with_file_order(spark.read.parquet(table_path(folder, name)))
