@@ -56,13 +56,15 @@ def trim_text(c, fill: str | None = "", spaces_only: bool = False) -> Column:
 def title(c) -> Column:
     """Python ``str.title()``.
 
-    A cased letter is upper case when it starts a run of cased characters and
+    A cased letter is title case when it starts a run of cased characters and
     lower case otherwise, so ``o'neil 3m sub-cat`` becomes ``O'Neil 3M Sub-Cat``.
+    ``initcap`` of a single character applies the Unicode title-case mapping
+    (``ǆ`` gives ``ǅ``, where upper case would give ``Ǆ``).
     """
     parts = F.regexp_extract_all(as_col(c), F.lit(_CASED_RUNS), 0)
     cap = F.transform(
         parts,
-        lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, _MAX_LEN))),
+        lambda p: F.concat(F.initcap(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, _MAX_LEN))),
     )
     return F.array_join(cap, "")
 

@@ -22,9 +22,10 @@ from tidyspark.functions.numeric import money_sum, parse_accounting
 from tidyspark.functions.text import blank_to_null, split_hierarchy, strip, title
 from tidyspark.operators.dedupe import dedupe_by_key
 from tidyspark.operators.quality import null_audit
-from tidyspark.operators.rows import normalize_column_names
+from tidyspark.operators.rows import normalized_name
 from tidyspark.operators.upsert import rows_with_existing_key, rows_with_new_key, upsert
-from tidyspark.sources.files import LEDGER_NULL_TOKENS, mask_null_tokens, read_written_csv, write_csv
+from tidyspark.functions.text import mask_tokens
+from tidyspark.sources.files import LEDGER_NULL_TOKENS, read_written_csv, write_csv
 from tidyspark.sources.versioned import VersionedTable
 
 COLUMNS = [
@@ -54,11 +55,18 @@ WAREHOUSE_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [
 ])
 
 
-def _masked(raw: DataFrame, null_tokens=LEDGER_NULL_TOKENS) -> DataFrame:
-    """Normalized names; every column as text with null tokens masked."""
-    df = normalize_column_names(raw)
-    df = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
-    return mask_null_tokens(df, null_tokens)
+def _masked(raw: DataFrame, null_tokens=LEDGER_NULL_TOKENS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Normalized names; every ledger column as text with null tokens
+    masked; ``keep`` columns pass through untouched."""
+    tokens = list(null_tokens)
+    data_cols = [c for c in raw.columns if c not in keep]
+    names = [normalized_name(c) for c in data_cols]
+    if len(set(names)) != len(names):
+        raise ValueError(f"column names collide after normalizing: {names}")
+    return raw.select(
+        *[mask_tokens(F.col(f"`{c}`").cast("string"), tokens).alias(n) for c, n in zip(data_cols, names)],
+        *[F.col(f"`{k}`") for k in keep],
+    )
 
 
 def _typed(masked: DataFrame) -> DataFrame:
@@ -88,7 +96,7 @@ def clean_ledger(raw: DataFrame, null_tokens=LEDGER_NULL_TOKENS, keep: tuple[str
     ``num`` stays as read. ``keep`` carries extra columns (such as a row
     order) through unchanged.
     """
-    typed = _typed(_masked(raw, null_tokens))
+    typed = _typed(_masked(raw, null_tokens, keep))
     kept = typed.filter(_survives_date_or_type()).filter(F.col("category").isNotNull())
     out = kept.withColumns({
         **{c: blank_to_null(title(strip(c))) for c in TITLED},

@@ -121,8 +121,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV written by :func:`write_csv` back with its schema."""
+    """Read a CSV written by :func:`write_csv` back with its schema.
+
+    Only an unquoted empty field is null; a quoted empty field (``""``) is
+    the empty string. The parser hands unquoted empty fields over as the
+    ``nullValue`` marker, so a marker that text never holds keeps the two
+    apart.
+    """
     return spark.read.schema(schema).options(
+        nullValue="\u0000", emptyValue="",
         header="true", multiLine="true", escape='"', ignoreLeadingWhiteSpace="false",
         ignoreTrailingWhiteSpace="false", dateFormat="yyyy-MM-dd",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS", mode="FAILFAST",
