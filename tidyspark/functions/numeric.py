@@ -98,6 +98,13 @@ def share_pct(part, whole, scale: int = 2) -> Column:
     return F.when(w > 0, quotient / F.lit(float(10**scale)))
 
 
+def pct_half_even(part, whole, scale: int = 2) -> Column:
+    """``100 * part / whole`` of two counts in decimal arithmetic, rounded
+    half to even at ``scale``; null when ``whole`` is 0."""
+    exact = F.try_divide(as_col(part).cast("decimal(20,0)") * F.lit(100), as_col(whole).cast("decimal(20,0)"))
+    return F.bround(exact, scale).cast("double")
+
+
 def weighted_sum(cols: Sequence, weights: Sequence[float]) -> Column:
     """``sum(w_i * c_i)``; weights of 1 add the column unchanged."""
     terms = []

@@ -100,3 +100,7 @@ def sliced_admission_measures(spark: SparkSession, folder: str, conditions=None,
 
 def approx_billing_quantiles_by_condition(spark: SparkSession, folder: str) -> DataFrame:
     return plan.approx_billing_quantiles(_prepared(spark, folder))
+
+
+def admissions_by_hospital(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.by_hospital(_prepared(spark, folder))

@@ -61,6 +61,10 @@ def approx_ledger_summary(spark: SparkSession, folder: str) -> DataFrame:
     return plan.approx_summary(_batch(spark, folder))
 
 
+def ledger_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.monthly_totals(_batch(spark, folder))
+
+
 def ledger_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     return plan.load_counts(_batch(spark, folder), _target(spark, folder))
 

@@ -29,6 +29,18 @@ def exact_avg(c) -> Column:
     return F.avg(as_col(c).cast(EXACT)).cast("double")
 
 
+def rounded_avg(c, scale: int = 2) -> Column:
+    """Mean of decimal-valued doubles (cents, rounded rates, parsed counts)
+    computed exactly and rounded half to even at ``scale``: a mean of exactly
+    19994.135 gives 19994.14, where rounding its nearest double would not."""
+    return F.bround(F.avg(as_col(c).cast(EXACT)), scale).cast("double")
+
+
+def rounded_sum(c, scale: int = 2) -> Column:
+    """Exact sum rounded half to even at ``scale``, as a double."""
+    return F.bround(F.sum(as_col(c).cast(EXACT)), scale).cast("double")
+
+
 def share_of_total(df: DataFrame, col: str, out: str, scale: int = 4) -> DataFrame:
     """Add ``out`` = the row's percentage of the column total over all rows,
     rounded half to even at ``scale`` (divide first, then times 100); null

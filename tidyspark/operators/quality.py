@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyspark.functions._cols import as_col
-from tidyspark.functions.numeric import rnd
+from tidyspark.functions.numeric import pct_half_even
 from tidyspark.operators.dedupe import duplicate_count
 
 
@@ -61,7 +61,7 @@ def null_audit(df: DataFrame, scale: int = 2) -> DataFrame:
         .select(
             "column_name",
             "null_count",
-            rnd(F.col("null_count") * F.lit(100.0) / F.col("row_count"), scale).alias("null_pct"),
+            pct_half_even("null_count", "row_count", scale).alias("null_pct"),
         )
         .orderBy(F.col("null_count").desc(), F.col("column_name"))
     )

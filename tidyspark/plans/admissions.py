@@ -18,7 +18,7 @@ from tidyspark.functions.dates import MONTH_FIRST, days_between, parse_date
 from tidyspark.functions.numeric import bucketize, rnd, share_pct
 from tidyspark.functions.text import initcap_trim
 from tidyspark.operators.dedupe import dedupe_rows
-from tidyspark.operators.metrics import exact_avg, group_share, rank_groups, share_within_group
+from tidyspark.operators.metrics import group_share, rounded_avg, rank_groups, share_within_group
 from tidyspark.operators.quality import check_date_order, check_ranges
 from tidyspark.sources.files import stage_table
 
@@ -98,7 +98,7 @@ def by_year(prepared: DataFrame) -> DataFrame:
 def billing_by_condition(prepared: DataFrame) -> DataFrame:
     return (
         prepared.groupBy("medical_condition")
-        .agg(rnd(exact_avg("billing_amount"), 2).alias("avg_billing"), F.count(F.lit(1)).alias("total_patients"))
+        .agg(rounded_avg("billing_amount", 2).alias("avg_billing"), F.count(F.lit(1)).alias("total_patients"))
         .orderBy(F.col("avg_billing").desc_nulls_last(), F.col("medical_condition").asc_nulls_first())
     )
 
@@ -201,3 +201,15 @@ def approx_billing_quantiles(prepared: DataFrame, accuracy: int = 10000) -> Data
         .select("medical_condition", "bills", F.col("__q")[0].alias("p50_billing"),
                 F.col("__q")[1].alias("p90_billing"))
     )
+
+
+def by_hospital(prepared: DataFrame) -> DataFrame:
+    """Admissions, average bill (half even at 2), average stay and abnormal
+    rate per hospital. One hospital may hold a large share of all rows;
+    partial aggregation reduces it to one row per task before the shuffle."""
+    return prepared.groupBy("hospital").agg(
+        F.count(F.lit(1)).alias("total_admissions"),
+        rounded_avg("billing_amount", 2).alias("avg_billing"),
+        F.avg("admission_days").cast("double").alias("avg_stay_days"),
+        _fraction(_is("test_results", "Abnormal")).alias("abnormal_rate"),
+    )

@@ -175,6 +175,15 @@ def approx_summary(cleaned: DataFrame, lg_config_k: int = 14) -> DataFrame:
     )
 
 
+def monthly_totals(cleaned: DataFrame) -> DataFrame:
+    """Lines and exact cent totals of the cleaned ledger per month of
+    transaction date (undated lines form one null month), category and
+    territory: the profit-and-loss view."""
+    return cleaned.groupBy(
+        F.trunc("transaction_date", "month").alias("month"), "category", "territory"
+    ).agg(F.count(F.lit(1)).alias("lines"), F.coalesce(money_sum("amount"), F.lit(0.0)).alias("total_amount"))
+
+
 # ---------------------------------------------------------------- loading
 
 def _now_literal(now: dt.datetime) -> Column:

@@ -17,7 +17,7 @@ from tidyspark.functions.dates import parse_timestamp_utc
 from tidyspark.functions.numeric import coerce_numeric, rnd, safe_ratio, weighted_sum
 from tidyspark.functions.text import has_text, split_person_name, trim_text
 from tidyspark.operators.dedupe import dedupe_by_key
-from tidyspark.operators.metrics import exact_avg, exact_sum, pivot_sum, share_of_total
+from tidyspark.operators.metrics import exact_avg, exact_sum, pivot_sum, rounded_avg, rounded_sum, share_of_total
 from tidyspark.operators.nested import (
     CAMPAIGN_ITEM,
     INSIGHT_ITEM,
@@ -129,7 +129,7 @@ def summarize_page_engagement(cleaned: DataFrame) -> DataFrame:
         exact_sum("likes").alias("total_likes"),
         exact_sum("comments").alias("total_comments"),
         exact_sum("shares").alias("total_shares"),
-        rnd(exact_avg("total_interactions"), 2).alias("avg_interactions"),
+        rounded_avg("total_interactions", 2).alias("avg_interactions"),
     )
 
 
@@ -159,7 +159,7 @@ def own_posts_daily_summary(detail: DataFrame) -> DataFrame:
         exact_sum("likes").alias("total_likes"),
         exact_sum("comments").alias("total_comments"),
         exact_sum("shares").alias("total_shares"),
-        rnd(exact_avg("engagement_score"), 2).alias("avg_engagement_score"),
+        rounded_avg("engagement_score", 2).alias("avg_engagement_score"),
     )
 
 
@@ -214,13 +214,13 @@ def transform_campaigns(ad_campaigns: DataFrame, lo=DEFAULT_LO, hi=DEFAULT_HI) -
 def campaigns_by_objective(detail: DataFrame) -> DataFrame:
     return detail.groupBy("objective").agg(
         F.count("campaign_id").alias("total_campaigns"),
-        rnd(exact_sum("spend"), 2).alias("total_spend"),
+        rounded_sum("spend", 2).alias("total_spend"),
         exact_sum("impressions").alias("total_impressions"),
         exact_sum("clicks").alias("total_clicks"),
         exact_sum("reach").alias("total_reach"),
-        rnd(exact_avg("ctr_calculated"), 2).alias("avg_ctr"),
-        rnd(exact_avg("cpc_calculated"), 2).alias("avg_cpc"),
-        rnd(exact_avg("cpm"), 2).alias("avg_cpm"),
+        rounded_avg("ctr_calculated", 2).alias("avg_ctr"),
+        rounded_avg("cpc_calculated", 2).alias("avg_cpc"),
+        rounded_avg("cpm", 2).alias("avg_cpm"),
     )
 
 

@@ -10,6 +10,6 @@ WITH camp AS (
     FROM ad_campaigns
   ) WHERE status IN ('ACTIVE', 'PAUSED', 'COMPLETED') AND start_time BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2025-12-31 00:00:00'
 )
-SELECT account_name, count(campaign_id)::BIGINT AS total_campaigns, CAST(sum(CAST(spend AS DECIMAL(38,12))) AS DOUBLE) AS total_spend, CAST(sum(CAST(impressions AS DECIMAL(38,12))) AS DOUBLE) AS total_impressions,
-       CAST(sum(CAST(clicks AS DECIMAL(38,12))) AS DOUBLE) AS total_clicks, CAST(avg(CAST(ctr_calculated AS DECIMAL(38,12))) AS DOUBLE) AS avg_ctr
+SELECT account_name, count(campaign_id)::BIGINT AS total_campaigns, CAST(sum(CAST(CAST(spend AS VARCHAR) AS DECIMAL(38,12))) AS DOUBLE) AS total_spend, CAST(sum(CAST(CAST(impressions AS VARCHAR) AS DECIMAL(38,12))) AS DOUBLE) AS total_impressions,
+       CAST(sum(CAST(CAST(clicks AS VARCHAR) AS DECIMAL(38,12))) AS DOUBLE) AS total_clicks, CAST(avg(CAST(CAST(ctr_calculated AS VARCHAR) AS DECIMAL(38,12))) AS DOUBLE) AS avg_ctr
 FROM camp GROUP BY 1

@@ -6,4 +6,4 @@ WITH ins AS (
     FROM page_insights
   ) WHERE end_time BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2025-12-31 00:00:00'
 )
-SELECT date, metric, CAST(sum(CAST(value AS DECIMAL(38,12))) AS DOUBLE) AS total_value FROM ins GROUP BY 1, 2
+SELECT date, metric, CAST(sum(CAST(CAST(value AS VARCHAR) AS DECIMAL(38,12))) AS DOUBLE) AS total_value FROM ins GROUP BY 1, 2

@@ -9,6 +9,6 @@ WITH own AS (SELECT coalesce(json_extract_string(item, '$.id'), '') AS post_id,
          coalesce(CASE WHEN regexp_full_match(regexp_replace(CAST(likes AS VARCHAR), '^[\t\n\x{0b}\f\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x{0b}\f\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(regexp_replace(CAST(likes AS VARCHAR), '^[\t\n\x{0b}\f\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x{0b}\f\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS DOUBLE) END, 0.0) AS likes, coalesce(CASE WHEN regexp_full_match(regexp_replace(CAST(comments AS VARCHAR), '^[\t\n\x{0b}\f\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x{0b}\f\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(regexp_replace(CAST(comments AS VARCHAR), '^[\t\n\x{0b}\f\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x{0b}\f\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS DOUBLE) END, 0.0) AS comments, coalesce(CASE WHEN regexp_full_match(regexp_replace(CAST(shares AS VARCHAR), '^[\t\n\x{0b}\f\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x{0b}\f\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(regexp_replace(CAST(shares AS VARCHAR), '^[\t\n\x{0b}\f\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x{0b}\f\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS DOUBLE) END, 0.0) AS shares
   FROM own) WHERE created_time BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2025-12-31 00:00:00'
 )
-SELECT date, count(*)::BIGINT AS total_posts, CAST(sum(CAST(likes AS DECIMAL(38,12))) AS DOUBLE) AS total_likes, CAST(sum(CAST(comments AS DECIMAL(38,12))) AS DOUBLE) AS total_comments,
-       CAST(sum(CAST(shares AS DECIMAL(38,12))) AS DOUBLE) AS total_shares, (round_even((CAST(avg(CAST(engagement_score AS DECIMAL(38,12))) AS DOUBLE)) * 100, 0) / 100) AS avg_engagement_score
+SELECT date, count(*)::BIGINT AS total_posts, CAST(sum(CAST(CAST(likes AS VARCHAR) AS DECIMAL(38,12))) AS DOUBLE) AS total_likes, CAST(sum(CAST(CAST(comments AS VARCHAR) AS DECIMAL(38,12))) AS DOUBLE) AS total_comments,
+       CAST(sum(CAST(CAST(shares AS VARCHAR) AS DECIMAL(38,12))) AS DOUBLE) AS total_shares, (CASE WHEN count(engagement_score) > 0 THEN (sign((CAST(sum(CAST(CAST(engagement_score AS VARCHAR) AS DECIMAL(38,12))) * 1000000000000 AS HUGEINT) * 100)) * ((abs((CAST(sum(CAST(CAST(engagement_score AS VARCHAR) AS DECIMAL(38,12))) * 1000000000000 AS HUGEINT) * 100)) // ((count(engagement_score) * CAST(1000000000000 AS HUGEINT)))) + CASE WHEN 2 * (abs((CAST(sum(CAST(CAST(engagement_score AS VARCHAR) AS DECIMAL(38,12))) * 1000000000000 AS HUGEINT) * 100)) % ((count(engagement_score) * CAST(1000000000000 AS HUGEINT)))) > ((count(engagement_score) * CAST(1000000000000 AS HUGEINT))) OR (2 * (abs((CAST(sum(CAST(CAST(engagement_score AS VARCHAR) AS DECIMAL(38,12))) * 1000000000000 AS HUGEINT) * 100)) % ((count(engagement_score) * CAST(1000000000000 AS HUGEINT)))) = ((count(engagement_score) * CAST(1000000000000 AS HUGEINT))) AND (abs((CAST(sum(CAST(CAST(engagement_score AS VARCHAR) AS DECIMAL(38,12))) * 1000000000000 AS HUGEINT) * 100)) // ((count(engagement_score) * CAST(1000000000000 AS HUGEINT)))) % 2 = 1) THEN 1 ELSE 0 END))::DOUBLE / 100 END) AS avg_engagement_score
 FROM op GROUP BY 1

@@ -159,7 +159,7 @@ def finish_engagement(totals: DataFrame) -> DataFrame:
         F.col("likes").cast("double").alias("total_likes"),
         F.col("comments").cast("double").alias("total_comments"),
         F.col("shares").cast("double").alias("total_shares"),
-        rnd((F.col("interactions") / F.col("total_posts")).cast("double"), 2).alias("avg_interactions"),
+        F.bround(F.col("interactions") / F.col("total_posts"), 2).cast("double").alias("avg_interactions"),
     )
 
 
