@@ -66,14 +66,17 @@ def envelope_schema(item: T.StructType) -> T.StructType:
 def response_items(responses: DataFrame, endpoint: str, item: T.StructType, keep=("parent_id",)) -> DataFrame:
     """One row per data item of the non-error responses of ``endpoint``.
 
-    The endpoint filter runs before JSON parsing, so only matching bodies are
-    parsed. Columns: ``keep`` columns of the response, then ``item``.
+    The endpoint filter is pushed into the scan and runs before JSON parsing,
+    so only matching bodies are parsed, once each. Columns: ``keep`` columns
+    of the response, then ``item``.
     """
     parsed = responses.filter(F.col("endpoint") == F.lit(endpoint)).select(
         *keep, F.from_json("body", envelope_schema(item)).alias("__env")
     )
-    ok = parsed.filter(F.col("__env").isNotNull() & F.col("__env.error").isNull())
-    return ok.select(*keep, F.explode("__env.data").alias("item"))
+    # Exploding a null array gives no rows, so error pages drop out without a
+    # separate filter that would parse the body a second time.
+    data = F.when(F.col("__env.error").isNull(), F.col("__env.data"))
+    return parsed.select(*keep, F.explode(data).alias("item"))
 
 
 def _text(path: str):

@@ -221,23 +221,29 @@ def rows_to_insert(batch: DataFrame, existing: DataFrame | None) -> DataFrame:
 
 
 def load_counts(batch: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """How a batch splits into updates and inserts, in one row."""
-    spark = batch.sparkSession
-    b = batch.select(*KEYS)
+    """How a batch splits into updates and inserts, in one row.
+
+    Each side is scanned once and reduced to rows per key (partial
+    aggregation collapses hot keys); the two key tables are joined
+    null-safely with a full outer join and summed.
+    """
+    b = batch.groupBy(F.col(KEYS[0]).alias("__kb")).agg(F.count(F.lit(1)).alias("__nb"))
     if existing is None:
-        existing = spark.createDataFrame([], b.schema)
-    e = existing.select(*KEYS)
-    batch_n = b.agg(F.count(F.lit(1)).alias("batch_rows"))
-    upd = rows_with_existing_key(b, e, KEYS).agg(F.count(F.lit(1)).alias("update_rows"))
-    repl = rows_with_existing_key(e, b, KEYS).agg(F.count(F.lit(1)).alias("replaced_rows"))
-    tgt = e.agg(F.count(F.lit(1)).alias("__target_rows"))
-    return (
-        batch_n.crossJoin(upd).crossJoin(repl).crossJoin(tgt)
-        .select(
-            "batch_rows", "update_rows", (F.col("batch_rows") - F.col("update_rows")).alias("insert_rows"),
-            "replaced_rows",
-            (F.col("__target_rows") - F.col("replaced_rows") + F.col("batch_rows")).alias("final_rows"),
+        return b.agg(F.coalesce(F.sum("__nb"), F.lit(0)).cast("long").alias("batch_rows")).select(
+            "batch_rows", F.lit(0).cast("long").alias("update_rows"), F.col("batch_rows").alias("insert_rows"),
+            F.lit(0).cast("long").alias("replaced_rows"), F.col("batch_rows").alias("final_rows"),
         )
+    e = existing.groupBy(F.col(KEYS[0]).alias("__ke")).agg(F.count(F.lit(1)).alias("__ne"))
+    both = b.join(e, b["__kb"].eqNullSafe(e["__ke"]), "full_outer")
+    sums = both.agg(
+        F.coalesce(F.sum("__nb"), F.lit(0)).cast("long").alias("batch_rows"),
+        F.coalesce(F.sum(F.when(F.col("__ne").isNotNull(), F.col("__nb"))), F.lit(0)).cast("long").alias("update_rows"),
+        F.coalesce(F.sum(F.when(F.col("__nb").isNotNull(), F.col("__ne"))), F.lit(0)).cast("long").alias("replaced_rows"),
+        F.coalesce(F.sum("__ne"), F.lit(0)).cast("long").alias("__target_rows"),
+    )
+    return sums.select(
+        "batch_rows", "update_rows", (F.col("batch_rows") - F.col("update_rows")).alias("insert_rows"),
+        "replaced_rows", (F.col("__target_rows") - F.col("replaced_rows") + F.col("batch_rows")).alias("final_rows"),
     )
 
 
