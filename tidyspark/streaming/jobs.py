@@ -5,9 +5,8 @@ keeps its progress in a checkpoint under the shared folder, and is written so
 that a restart after a stop replays at most the unfinished micro-batch with
 the same result:
 
-* admissions dedupe: ``foreachBatch`` writes the batch's new groups into a
-  partition named by the batch id (overwritten on replay), after comparing
-  them with every group kept by earlier batches;
+* admissions dedupe: ``dropDuplicates`` on the case- and accent-folded keys,
+  held in the state store, appending new groups to a Parquet sink;
 * page posts: a stream-stream inner join of post items with the deduplicated
   page listings; Spark holds posts in join state until their page is listed;
 * engagement summary: a streaming aggregation in complete mode, published as
@@ -19,20 +18,16 @@ the same result:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyspark.functions.collation import comparison_key
 from tidyspark.functions.numeric import rnd
-from tidyspark.operators.dedupe import dedupe_rows
 from tidyspark.operators.nested import NAMED_ITEM, POST_ITEM, flatten_named, flatten_posts, response_items
 from tidyspark.plans import admissions as admissions_plan
 from tidyspark.plans import ledger as ledger_plan
 from tidyspark.plans import social as social_plan
 from tidyspark.session import work_path
-from tidyspark.sources.files import path_exists
 from tidyspark.sources.tables import read_named, table_path
 from tidyspark.sources.versioned import VersionedTable
 
@@ -54,60 +49,35 @@ def _file_stream(spark: SparkSession, path: str, schema, max_files: int = 1) ->
 
 # ---------------------------------------------------------------- admissions
 
-def _null_safe_equal_all(left: DataFrame, right: DataFrame, cols: list[str]):
-    types = {f.name: f.dataType for f in left.schema.fields}
-    cond = None
-    for c in cols:
-        eq = comparison_key(left[c], types[c]).eqNullSafe(comparison_key(right[c], types[c]))
-        cond = eq if cond is None else cond & eq
-    return cond
-
-
-def dedupe_admissions_batch(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """The raw representatives of the batch's groups that no earlier batch
-    kept (all 15 columns equal, text ignoring case and accents)."""
-    fresh = dedupe_rows(batch.select(*admissions_plan.COLUMNS))
-    if seen is None:
-        return fresh
-    s = seen.select(*admissions_plan.COLUMNS)
-    return fresh.join(s, _null_safe_equal_all(fresh, s, admissions_plan.COLUMNS), "left_anti")
+def dedupe_admissions_stream(admissions: DataFrame) -> DataFrame:
+    """Cleaned admissions, one row per group of records equal in all 15
+    columns (text compared case- and accent-folded, nulls equal), over a
+    stream. The folded keys live in the state store, so a record equal to
+    one seen in any earlier micro-batch adds nothing; the first copy seen is
+    the one kept."""
+    types = {f.name: f.dataType for f in admissions.schema.fields}
+    cols = admissions_plan.COLUMNS
+    keys = [f"__k{i}" for i in range(len(cols))]
+    keyed = admissions.select(*cols, *[comparison_key(F.col(c), types[c]).alias(k) for c, k in zip(cols, keys)])
+    return clean_admission_rows(keyed.dropDuplicates(keys).select(*cols))
 
 
 def clean_admission_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"name": F.upper("name"), "billing_amount": F.abs(rnd("billing_amount", 2))})
 
 
-def admissions_dedupe_writer(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function: keep the batch's new groups (raw, for
-    later comparisons) and append their cleaned rows to the sink. Both
-    outputs of batch ``n`` live in partition ``batch=n`` and are overwritten
-    if the batch is replayed, so a restart adds no duplicates."""
-    seen_root, sink_root = f"{root}/seen", f"{root}/sink"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        seen = None
-        if path_exists(spark, seen_root):
-            seen = spark.read.parquet(seen_root).filter(F.col("batch") < F.lit(batch_id)).drop("batch")
-        fresh = dedupe_admissions_batch(batch, seen)
-        kept_path = f"{seen_root}/batch={batch_id}"
-        fresh.write.mode("overwrite").parquet(kept_path)
-        kept = spark.read.parquet(kept_path)
-        clean_admission_rows(kept).write.mode("overwrite").parquet(f"{sink_root}/batch={batch_id}")
-
-    return write
-
-
 def stream_admissions_dedupe(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Deduplicate and clean admissions as files arrive; returns the sink."""
+    """Deduplicate and clean admissions as files arrive, appending only new
+    groups to a Parquet sink (exactly once through the checkpoint); returns
+    the sink."""
     root = root or work_path(spark, "stream", "admissions")
-    source = table_path(folder, "admissions")
     schema = read_named(spark, folder, "admissions").schema
-    q = (_file_stream(spark, source, schema).writeStream
-         .foreachBatch(admissions_dedupe_writer(spark, root))
-         .option("checkpointLocation", f"{root}/checkpoint")
+    stream = _file_stream(spark, table_path(folder, "admissions"), schema)
+    q = (dedupe_admissions_stream(stream).writeStream.format("parquet").outputMode("append")
+         .option("path", f"{root}/sink").option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())
     _run_until_done(q)
-    return spark.read.schema(schema.add("batch", "long")).parquet(f"{root}/sink").select(*admissions_plan.COLUMNS)
+    return spark.read.schema(schema).parquet(f"{root}/sink")
 
 
 # ---------------------------------------------------------------- page posts
