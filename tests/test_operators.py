@@ -4,6 +4,7 @@ against brute-force Python versions."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -134,3 +135,31 @@ def test_rows_operators(spark):
     nums = spark.createDataFrame([(1,), (None,), (-1,)], "n int")
     assert delete_where(nums, F.col("n") < 0).count() == 2
     assert check_ranges(nums, [F.col("n") < 0, F.col("n") > 120]).count() == 1
+
+
+def test_named_inventory_operators(spark, scratch):
+    import json
+
+    from tidyspark.operators.metrics import count_by, distinct_values
+    from tidyspark.operators.nested import NAMED_ITEM, flatten_named, read_json_pages
+    from tidyspark.operators.quality import step_audit
+    from tidyspark.operators.rows import drop_incomplete_rows, sort_rows
+
+    df = spark.createDataFrame([("2024-01-01", None, "c"), (None, "Bill", "c"), (None, None, "c"), ("x", "y", None)],
+                               "d string, t string, c string")
+    assert drop_incomplete_rows(df, ["d", "t"], ["c"]).count() == 2
+    assert [r["d"] for r in sort_rows(df, ["d"]).collect()][-1] is None
+    assert step_audit(df, df.filter("c IS NOT NULL"), "category").first()["rows_removed"] == 1
+    assert {tuple(r) for r in count_by(df, ["c"]).collect()} == {("c", 3), (None, 1)}
+    words = spark.createDataFrame([("Crypto",), ("crypto",), ("Fin",), (None,)], "i string")
+    assert [tuple(r) for r in distinct_values(words, "i", ignore_case_accents=True).collect()] == [
+        (None, 1), ("Crypto", 2), ("Fin", 1)]
+    # Made-up landed response pages: one with items, one error page.
+    folder = os.path.join(scratch, "pages", "page_id=7")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "p.json"), "w") as fh:
+        fh.write(json.dumps({"data": [{"id": "1", "name": "A"}, {"id": "2"}], "paging": {}}) + "\n")
+        fh.write(json.dumps({"error": {"message": "limit", "code": 4}}) + "\n")
+    items = read_json_pages(spark, os.path.join(scratch, "pages"), NAMED_ITEM, parent="page_id")
+    got = sorted(tuple(r) for r in flatten_named(items, keep=["parent_id"]).collect())
+    assert got == [("7", "1", "A"), ("7", "2", "")]

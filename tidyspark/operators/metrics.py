@@ -117,3 +117,23 @@ def pivot_sum(
     )
     metric_cols = [c for c in pivoted.columns if c not in index]
     return pivoted.fillna(0, subset=metric_cols).select(*index, *sorted(metric_cols))
+
+
+def count_by(df: DataFrame, dims: Sequence[str], name: str = "total") -> DataFrame:
+    """Rows per combination of ``dims`` present (nulls are their own value)."""
+    return df.groupBy(*dims).agg(F.count(F.lit(1)).alias(name))
+
+
+def distinct_values(df: DataFrame, col: str, ignore_case_accents: bool = False, count_name: str = "rows") -> DataFrame:
+    """Distinct values of ``col`` with their row counts, ascending, null
+    first. Ignoring case and accents, values that fold alike form one value,
+    shown as its binary-smallest spelling."""
+    from tidyspark.functions.collation import fold
+
+    key = fold(col) if ignore_case_accents else F.col(col)
+    return (
+        df.groupBy(key.alias("__k"))
+        .agg(F.min(col).alias(col), F.count(F.lit(1)).alias(count_name))
+        .select(col, count_name)
+        .orderBy(F.col(col).asc_nulls_first())
+    )

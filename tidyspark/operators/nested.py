@@ -79,6 +79,20 @@ def response_items(responses: DataFrame, endpoint: str, item: T.StructType, keep
     return parsed.select(*keep, F.explode(data).alias("item"))
 
 
+def read_json_pages(spark, path: str, item: T.StructType, parent: str | None = None) -> DataFrame:
+    """Items of landed response files (one JSON envelope per line) read with
+    a declared schema; error pages and empty pages add nothing. With
+    ``parent``, the responses are laid out in partition folders
+    ``<parent>=<id>`` and the id is kept as ``parent_id``."""
+    schema = envelope_schema(item)
+    if parent:
+        schema = schema.add(parent, _S)
+    env = spark.read.schema(schema).json(path)
+    keep = [F.col(parent).alias("parent_id")] if parent else []
+    data = F.when(F.col("error").isNull(), F.col("data"))
+    return env.select(*keep, F.explode(data).alias("item"))
+
+
 def _text(path: str):
     return F.coalesce(F.col(path), F.lit(""))
 

@@ -89,3 +89,14 @@ def check_ranges(df: DataFrame, rules: Sequence[Column]) -> DataFrame:
 def head_rows(df: DataFrame, n: int = 5, order_by: Sequence[Column] | None = None) -> DataFrame:
     """A sample of the first ``n`` rows, in a stated order when given."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def step_audit(before: DataFrame, after: DataFrame, step: str) -> DataFrame:
+    """One row: ``step``, ``rows_before``, ``rows_after`` and ``rows_removed``
+    around a filtering step; both counts are one-row aggregates."""
+    b = before.agg(F.count(F.lit(1)).alias("rows_before"))
+    a = after.agg(F.count(F.lit(1)).alias("rows_after"))
+    return b.crossJoin(a).select(
+        F.lit(step).alias("step"), "rows_before", "rows_after",
+        (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
+    )

@@ -83,3 +83,23 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def with_columns_in_place(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
     """Replace or add columns in one projection, keeping column order."""
     return df.withColumns(dict(exprs))
+
+
+def drop_incomplete_rows(df: DataFrame, all_of: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """Drop rows missing every column of ``all_of``, then rows missing any
+    column of ``required`` (blank text should already be null)."""
+    return drop_missing(drop_when_all_missing(df, all_of), required)
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str], descending: bool = False, nulls_last: bool = True,
+              tie_breakers: Sequence[str] = ()) -> DataFrame:
+    """Sort with explicit null placement (nulls last, as dataframe tools do;
+    pass ``nulls_last=False`` for SQL's ascending nulls-first) and optional
+    tie-breaking columns so the order is total."""
+    def order(c):
+        col = F.col(c)
+        if descending:
+            return col.desc_nulls_last() if nulls_last else col.desc_nulls_first()
+        return col.asc_nulls_last() if nulls_last else col.asc_nulls_first()
+
+    return df.orderBy(*[order(k) for k in keys], *[F.col(t) for t in tie_breakers])

@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidyspark.functions.collation import canonicalize_prefix, fold, override_by_key
+from tidyspark.functions.collation import canonicalize_prefix, override_by_key
 from tidyspark.functions.dates import MONTH_FIRST, parse_date
 from tidyspark.functions.text import trim_spaces
 from tidyspark.operators.dedupe import dedupe_rows, duplicate_summary
+from tidyspark.operators.metrics import distinct_values
 from tidyspark.operators.rows import filter_null_or_blank
 from tidyspark.sources.files import stage_table
 
@@ -64,12 +64,7 @@ def duplicate_counts(layoffs: DataFrame) -> DataFrame:
 def industry_values(cleaned: DataFrame) -> DataFrame:
     """Industries equal ignoring case and accents form one value, shown as
     its binary-smallest spelling, with its row count; null first."""
-    return (
-        cleaned.groupBy(fold("industry").alias("__k"))
-        .agg(F.min("industry").alias("industry"), F.count(F.lit(1)).alias("events"))
-        .select("industry", "events")
-        .orderBy(F.col("industry").asc_nulls_first())
-    )
+    return distinct_values(cleaned, "industry", ignore_case_accents=True, count_name="events")
 
 
 def blank_industries(cleaned: DataFrame) -> DataFrame:
