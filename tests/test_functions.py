@@ -41,6 +41,7 @@ TEXTS = [
     "   ",
     "a b",
     "Ĳssel ǆungla",
+    "made\ue000 up marker text",
 ]
 
 

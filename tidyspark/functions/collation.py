@@ -45,8 +45,13 @@ _FOLD_FROM, _FOLD_TO = _accent_table()
 
 def fold(c) -> Column:
     """Case- and accent-folded text: ``Café`` and ``CAFE`` both give ``cafe``;
-    spaces and other characters are kept."""
-    return F.translate(F.lower(as_col(c)), _FOLD_FROM, _FOLD_TO)
+    spaces and other characters are kept.
+
+    Text whose character count equals its UTF-8 byte count is pure ASCII and
+    needs only ``lower``; the accent table is applied to the rest.
+    """
+    low = F.lower(as_col(c))
+    return F.when(F.length(low) == F.octet_length(low), low).otherwise(F.translate(low, _FOLD_FROM, _FOLD_TO))
 
 
 def fold_text(value: str) -> str:

@@ -26,6 +26,11 @@ _WS_CLASS = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE) + "]"
 _CASED = r"\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}"
 _CASED_RUNS = f"[{_CASED}]+|[^{_CASED}]+"
 
+_LETTERS_AND_SPACES = "^[A-Za-z ]*$"
+# A private-use character that business text does not contain, used as a
+# temporary word marker by title().
+_MARK = "\ue000"
+
 _MAX_LEN = 2147483647
 
 
@@ -58,15 +63,27 @@ def title(c) -> Column:
 
     A cased letter is title case when it starts a run of cased characters and
     lower case otherwise, so ``o'neil 3m sub-cat`` becomes ``O'Neil 3M Sub-Cat``.
-    ``initcap`` of a single character applies the Unicode title-case mapping
-    (``ǆ`` gives ``ǅ``, where upper case would give ``Ǆ``).
+
+    ``initcap`` starts words only after spaces, so a marker and a space are
+    put after every uncased character, ``initcap`` runs, and the markers go
+    again. ``initcap`` applies the Unicode title-case mapping to the first
+    letter (``ǆ`` gives ``ǅ``). Text of ASCII letters and spaces needs only
+    ``initcap``; text that already holds the marker character takes a
+    slower route that capitalizes each run separately.
     """
-    parts = F.regexp_extract_all(as_col(c), F.lit(_CASED_RUNS), 0)
-    cap = F.transform(
+    col = as_col(c)
+    spaced = F.regexp_replace(col, F.lit(f"([^{_CASED}])"), F.lit("$1" + _MARK + " "))
+    marked = F.regexp_replace(F.initcap(spaced), F.lit(_MARK + " "), F.lit(""))
+    parts = F.regexp_extract_all(col, F.lit(_CASED_RUNS), 0)
+    per_run = F.array_join(F.transform(
         parts,
         lambda p: F.concat(F.initcap(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, _MAX_LEN))),
+    ), "")
+    return (
+        F.when(col.rlike(_LETTERS_AND_SPACES), F.initcap(col))
+        .when(F.instr(col, _MARK) == 0, marked)
+        .otherwise(per_run)
     )
-    return F.array_join(cap, "")
 
 
 def collapse_whitespace(c) -> Column:
