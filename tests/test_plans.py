@@ -238,3 +238,31 @@ def test_friends_keep_first_and_split(spark, data_dir):
     raw = read_named(spark, folder, "friend_list")
     assert got.count() == social.friends_count(raw).first()["value"]
     assert got.select("friend_id").distinct().count() == got.count()
+
+
+def test_social_jobs_write_headed_csv(spark, data_dir, scratch):
+    folder = tables(data_dir)
+    extracts = social_jobs.run_extract(spark, folder, os.path.join(scratch, "extract"))
+    outputs = social_jobs.run_transform(spark, folder, os.path.join(scratch, "transform"))
+    for name in ("page_posts", "my_posts", "friends"):
+        assert os.path.isdir(os.path.join(scratch, "extract", name))
+    detail = spark.read.option("header", True).csv(os.path.join(scratch, "transform", "page_posts_transformed"))
+    assert detail.columns == ["post_id", "created_time", "likes", "comments", "shares", "total_interactions",
+                              "engagement_rate"]
+    assert detail.count() == outputs["page_posts_transformed"].count()
+    audit = {r["step"]: r for r in outputs["audit"].collect()}
+    posts = read_named(spark, folder, "page_posts").count()
+    assert audit["page_posts date filter"]["rows_before"] == posts
+    assert audit["friends duplicates"]["rows_after"] == social.friends_count(read_named(spark, folder, "friend_list")).first()["value"]
+    assert extracts["friends"].count() > 0
+
+
+def test_empty_own_posts_still_write_headers(spark, data_dir, scratch):
+    responses = read_named(spark, tables(data_dir), "api_pages").filter(F.col("endpoint") == "nothing")
+    detail = social.transform_own_posts(social.extract_own_posts(responses))
+    from tidyspark.sources.files import write_csv
+
+    path = write_csv(social.own_posts_daily_summary(detail), os.path.join(scratch, "daily"))
+    back = spark.read.option("header", True).csv(path)
+    assert back.columns == ["date", "total_posts", "total_likes", "total_comments", "total_shares",
+                            "avg_engagement_score"] and back.count() == 0

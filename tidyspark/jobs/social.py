@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyspark.plans import social as plan
-from tidyspark.sources.files import write_csv
-from tidyspark.sources.tables import FILE_ORDER, read_named, read_named_ordered
+from tidyspark.operators.quality import step_audit
+from tidyspark.sources.files import path_exists, write_csv
+from tidyspark.sources.tables import FILE_ORDER, read_named, read_named_ordered, table_path, with_file_order
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,49 +112,54 @@ def run_extract(spark: SparkSession, folder: str, out_dir: str) -> dict[str, Dat
 def run_transform(spark: SparkSession, folder: str, out_dir: str, lo=plan.DEFAULT_LO, hi=plan.DEFAULT_HI
                   ) -> dict[str, DataFrame]:
     """The transform job over the flat extracts: every detail and summary
-    table written as headed CSV, plus the rows removed by each filter. A
-    missing input skips its part of the job."""
-    from tidyspark.sources.files import read_optional
-    from tidyspark.sources.tables import table_path
+    table written as headed CSV (an empty input still writes its header),
+    plus an audit of the rows each filter removed. A missing input table
+    skips its part of the job."""
+    out: dict[str, DataFrame] = {}
+    audits = []
 
-    out = {}
+    def optional(name: str) -> DataFrame | None:
+        path = table_path(folder, name)
+        return spark.read.parquet(path) if path_exists(spark, path) else None
 
-    def opt(name):
-        return read_optional(spark, table_path(folder, name), read_named(spark, folder, name).schema) \
-            if _exists(spark, table_path(folder, name)) else None
-
-    posts = opt("page_posts")
+    posts = optional("page_posts")
     if posts is not None:
         out["page_posts_transformed"] = plan.transform_page_posts(posts, lo, hi)
         out["page_posts_summary"] = plan.page_engagement_summary(posts, lo, hi)
-        out["page_posts_removed"] = posts.groupBy().count().crossJoin(
-            plan.clean_page_posts(posts, lo, hi).groupBy().count().withColumnRenamed("count", "kept")
-        ).selectExpr("count - kept as removed_by_date_filter")
-    own = plan.extract_own_posts(_responses(spark, folder))
-    detail = plan.transform_own_posts(own, lo, hi)
-    out["my_posts_transformed"] = detail
-    out["my_posts_daily_summary"] = plan.own_posts_daily_summary(detail)
-    insights = opt("page_insights")
+        audits.append(step_audit(posts, plan.clean_page_posts(posts, lo, hi), "page_posts date filter"))
+    responses = optional("api_pages")
+    if responses is not None:
+        own = plan.extract_own_posts(responses)
+        detail = plan.transform_own_posts(own, lo, hi)
+        out["my_posts_transformed"] = detail
+        out["my_posts_daily_summary"] = plan.own_posts_daily_summary(detail)
+        audits.append(step_audit(own, detail, "my_posts date filter"))
+    insights = optional("page_insights")
     if insights is not None:
         out["page_insights_transformed"] = plan.transform_insights(insights, lo, hi)
         out["page_insights_pivot"] = plan.insights_wide_pivot(insights, lo, hi)
         out["page_insights_daily"] = plan.insights_daily_totals(insights, lo, hi)
-    campaigns = opt("ad_campaigns")
+    campaigns = optional("ad_campaigns")
     if campaigns is not None:
-        c = plan.transform_campaigns(campaigns, lo, hi)
-        out["campaigns_transformed"] = c
-        out["campaigns_by_objective"] = plan.campaigns_by_objective(c)
-        out["campaigns_by_account"] = plan.campaigns_by_account(c)
-    friends = opt("friend_list")
+        detail = plan.transform_campaigns(campaigns, lo, hi)
+        out["campaigns_transformed"] = detail
+        out["campaigns_by_objective"] = plan.campaigns_by_objective(detail)
+        out["campaigns_by_account"] = plan.campaigns_by_account(detail)
+    friends = optional("friend_list")
     if friends is not None:
-        out["friends_transformed"] = plan.transform_friends(friends)
+        contacts = plan.transform_friends(with_file_order(friends), FILE_ORDER)
+        out["friends_transformed"] = contacts
         out["friends_summary"] = plan.friends_count(friends)
+        audits.append(step_audit(friends, contacts, "friends duplicates"))
     for name, df in out.items():
         write_csv(df, f"{out_dir.rstrip('/')}/{name}")
+    if audits:
+        out["audit"] = _union_all(audits)
     return out
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from tidyspark.sources.files import path_exists
-
-    return path_exists(spark, path)
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
