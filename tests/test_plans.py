@@ -266,3 +266,17 @@ def test_empty_own_posts_still_write_headers(spark, data_dir, scratch):
     back = spark.read.option("header", True).csv(path)
     assert back.columns == ["date", "total_posts", "total_likes", "total_comments", "total_shares",
                             "avg_engagement_score"] and back.count() == 0
+
+
+def test_retail_and_ledger_jobs_write_csv(spark, data_dir, scratch):
+    from tidyspark.jobs import retail as retail_jobs
+
+    folder = tables(data_dir)
+    out = retail_jobs.run_clean_shipments(spark, folder, os.path.join(scratch, "choco"))
+    back = spark.read.option("header", True).csv(os.path.join(scratch, "choco"))
+    assert back.columns == ["sales_person", "country", "product", "date", "amount", "boxes_shipped"]
+    assert back.count() == read_named(spark, folder, "choco_shipments").count() == out["cleaned"].count()
+    assert out["date_range"].first()["first_date"] is not None
+    result = ledger.clean_job(spark, read_named(spark, folder, "ledger_raw"), os.path.join(scratch, "ledger"))
+    assert result["cleaned"].count() == ledger_jobs.clean_ledger(spark, folder).count()
+    assert result["summary"].first()["total_rows"] == result["cleaned"].count()

@@ -29,3 +29,7 @@ def layoff_industry_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def layoff_blank_industries(spark: SparkSession, folder: str) -> DataFrame:
     return plan.blank_industries(plan.clean_layoffs(_raw(spark, folder)))
+
+
+def layoffs_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.by_country_year(plan.clean_layoffs(_raw(spark, folder)))

@@ -69,3 +69,15 @@ def industry_values(cleaned: DataFrame) -> DataFrame:
 
 def blank_industries(cleaned: DataFrame) -> DataFrame:
     return filter_null_or_blank(cleaned, "industry")
+
+
+def by_country_year(cleaned: DataFrame) -> DataFrame:
+    """Per country and year of the cleaned events: events, laid-off total
+    (nulls ignored; null when none is known) and distinct companies."""
+    from pyspark.sql import functions as F
+
+    return cleaned.groupBy("country", F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("total_laid_off").alias("total_laid_off"),
+        F.count_distinct("company").alias("companies"),
+    )
