@@ -134,6 +134,19 @@ def mask_tokens(c, tokens: Iterable[str]) -> Column:
     return F.when(~col.isin(list(tokens)), col)
 
 
+def sql_string(value: str) -> str:
+    """A SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def mask_tokens_of(name: str, tokens: Iterable[str]) -> Column:
+    """:func:`mask_tokens` of column ``name`` read as text, written as one
+    SQL expression (one call to build instead of one per token)."""
+    quoted = "`" + name.replace("`", "``") + "`"
+    listed = ", ".join(sql_string(t) for t in tokens)
+    return F.expr(f"CASE WHEN CAST({quoted} AS STRING) IN ({listed}) THEN NULL ELSE CAST({quoted} AS STRING) END")
+
+
 def split_person_name(c) -> tuple[Column, Column]:
     """First and last white-space separated token; one token fills both, an
     empty name gives two nulls. Middle tokens are ignored."""

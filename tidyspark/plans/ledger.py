@@ -24,7 +24,7 @@ from tidyspark.operators.dedupe import dedupe_by_key
 from tidyspark.operators.quality import null_audit
 from tidyspark.operators.rows import normalized_name
 from tidyspark.operators.upsert import rows_with_existing_key, rows_with_new_key, upsert
-from tidyspark.functions.text import mask_tokens
+from tidyspark.functions.text import mask_tokens_of
 from tidyspark.sources.files import LEDGER_NULL_TOKENS, read_written_csv, write_csv
 from tidyspark.sources.versioned import VersionedTable
 
@@ -64,7 +64,7 @@ def _masked(raw: DataFrame, null_tokens=LEDGER_NULL_TOKENS, keep: tuple[str, ...
     if len(set(names)) != len(names):
         raise ValueError(f"column names collide after normalizing: {names}")
     return raw.select(
-        *[mask_tokens(F.col(f"`{c}`").cast("string"), tokens).alias(n) for c, n in zip(data_cols, names)],
+        *[mask_tokens_of(c, tokens).alias(n) for c, n in zip(data_cols, names)],
         *[F.col(f"`{k}`") for k in keep],
     )
 

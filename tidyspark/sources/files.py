@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidyspark.functions.text import mask_tokens
+from tidyspark.functions.text import mask_tokens_of
 
 # Cells that count as missing when a ledger export is read as text: the
 # export's own tokens, then the tokens pandas treats as missing by default.
@@ -77,7 +77,7 @@ def read_csv_as_text(
 
 def mask_null_tokens(df: DataFrame, null_tokens: Iterable[str] = LEDGER_NULL_TOKENS) -> DataFrame:
     tokens = list(null_tokens)
-    return df.select(*[mask_tokens(F.col(f"`{c}`"), tokens).alias(c) for c in df.columns])
+    return df.select(*[mask_tokens_of(c, tokens).alias(c) for c in df.columns])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
