@@ -163,3 +163,22 @@ def test_named_inventory_operators(spark, scratch):
     items = read_json_pages(spark, os.path.join(scratch, "pages"), NAMED_ITEM, parent="page_id")
     got = sorted(tuple(r) for r in flatten_named(items, keep=["parent_id"]).collect())
     assert got == [("7", "1", "A"), ("7", "2", "")]
+
+
+def test_hot_keys_keep_results_whole(spark):
+    """One key holds a third of the rows on every join and grouping input."""
+    from tidyspark.operators.nested import attach_parent
+
+    n = 3000
+    children = spark.createDataFrame([("hot" if i % 3 == 0 else f"p{i % 50}", i) for i in range(n)],
+                                     "page_id string, post int").repartition(8)
+    parents = spark.createDataFrame([("hot", "Hot Page")] + [(f"p{i}", f"Page {i}") for i in range(50)]
+                                    + [("hot", "Hot Page Renamed")], "id string, name string")
+    joined = attach_parent(children, parents, "page_id", "id", "name", "page_name")
+    assert joined.count() == n + n // 3
+    batch = spark.createDataFrame([(None if i % 3 == 0 else str(i % 7), i) for i in range(n)], "num string, v int")
+    existing = spark.createDataFrame([(None, -1)] * 500 + [("1", -2)], "num string, v int")
+    out = upsert(existing, batch, ["num"])
+    assert out.count() == n and out.filter(F.col("v") < 0).count() == 0
+    firsts = dedupe_by_key(batch.withColumn("ord", F.col("v")), ["num"], "ord")
+    assert {(r["num"], r["v"]) for r in firsts.collect()} == {(None, 0)} | {(str(k), min(i for i in range(n) if i % 3 and i % 7 == k)) for k in range(7)}
