@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyspark.functions.dates import parse_timestamp_utc
-from tidyspark.functions.numeric import coerce_numeric, rnd, safe_ratio, weighted_sum
+from tidyspark.functions.numeric import coerce_numeric, safe_ratio, weighted_sum
 from tidyspark.functions.text import has_text, split_person_name, trim_text
 from tidyspark.operators.dedupe import dedupe_by_key
 from tidyspark.operators.metrics import exact_avg, exact_sum, pivot_sum, rounded_avg, rounded_sum, share_of_total
