@@ -280,3 +280,13 @@ def test_retail_and_ledger_jobs_write_csv(spark, data_dir, scratch):
     result = ledger.clean_job(spark, read_named(spark, folder, "ledger_raw"), os.path.join(scratch, "ledger"))
     assert result["cleaned"].count() == ledger_jobs.clean_ledger(spark, folder).count()
     assert result["summary"].first()["total_rows"] == result["cleaned"].count()
+
+
+def test_admissions_dashboard_job_matches_single_queries(spark, data_dir, scratch):
+    from tidyspark.jobs import admissions as admissions_jobs
+
+    folder = tables(data_dir)
+    out = admissions_jobs.run_dashboard(spark, folder, os.path.join(scratch, "dash"))
+    for name in ("insurer_share", "condition_rank", "admissions_kpis"):
+        alone = getattr(admissions_jobs, name)(spark, folder)
+        assert sorted(out[name].collect(), key=repr) == sorted(alone.collect(), key=repr)

@@ -104,3 +104,34 @@ def approx_billing_quantiles_by_condition(spark: SparkSession, folder: str) -> D
 
 def admissions_by_hospital(spark: SparkSession, folder: str) -> DataFrame:
     return plan.by_hospital(_prepared(spark, folder))
+
+
+DASHBOARD = {
+    "admissions_by_year": plan.by_year,
+    "billing_by_condition": plan.billing_by_condition,
+    "abnormal_rate_by_condition": plan.abnormal_rate_by_condition,
+    "age_bracket_counts": plan.age_bracket_counts,
+    "insurer_share": plan.insurer_share,
+    "admission_type_share_by_condition": plan.admission_type_share_by_condition,
+    "test_outcome_rates": plan.test_outcome_rates,
+    "admissions_kpis": plan.kpis,
+    "admissions_by_type_and_age": plan.by_type_and_age,
+    "admissions_by_gender": plan.by_gender,
+    "condition_rank": plan.condition_rank,
+    "admissions_by_hospital": plan.by_hospital,
+    "approx_billing_quantiles_by_condition": plan.approx_billing_quantiles,
+}
+
+
+def run_dashboard(spark: SparkSession, folder: str, out_dir: str) -> dict[str, DataFrame]:
+    """The dashboard job: clean and prepare the admissions once, write the
+    prepared table, then compute every measure from that written table (one
+    deduplication shuffle for all of them) and write each as Parquet."""
+    root = out_dir.rstrip("/")
+    prepared = write_prepared_admissions(spark, folder, f"{root}/prepared")
+    out = {"prepared": prepared}
+    for name, measure in DASHBOARD.items():
+        path = f"{root}/{name}"
+        measure(prepared).write.mode("overwrite").parquet(path)
+        out[name] = spark.read.parquet(path)
+    return out

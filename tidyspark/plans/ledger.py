@@ -255,15 +255,20 @@ class LoadReport:
 
 
 def load_job(table: VersionedTable, batch: DataFrame, now: dt.datetime, seed: DataFrame | None = None,
-             label: str | None = None) -> LoadReport:
+             label: str | None = None, report: bool = True) -> LoadReport:
     """Load ``batch`` into the versioned warehouse ledger and publish the
     result as a new version; the previous version stays readable if the
     write fails. Without a published version, ``seed`` (if any) is the
     existing table; otherwise this is a first load. An empty batch publishes
-    nothing. Reports update and insert row counts."""
+    nothing. Reports update and insert row counts; with ``report`` off the
+    counting pass is skipped (for batches known to be non-empty) and the
+    counts are -1."""
     existing = table.read()
     if existing is None:
         existing = seed
+    if not report:
+        version = table.publish(load(existing, batch, now), label)
+        return LoadReport(version.path, -1, -1)
     counts = load_counts(batch, existing).first()
     if counts["batch_rows"] == 0:
         current = table.current()
@@ -315,7 +320,7 @@ def replay_by_month(spark: SparkSession, cleaned: DataFrame, table: VersionedTab
         if label in done:
             continue
         batch = staged.filter(F.col("batch") == F.lit(key)).select(*COLUMNS)
-        load_job(table, batch, now, seed=seed, label=label)
+        load_job(table, batch, now, seed=seed, label=label, report=False)
     final = table.read()
     return final if final is not None else seed
 
