@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyspark.plans import admissions as plan
 from tidyspark.session import work_path
-from tidyspark.sources.tables import read_named
+from tidyspark.sources.tables import read_named, spread
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_named(spark, folder, "admissions")
+    return spread(read_named(spark, folder, "admissions"))
 
 
 def _prepared(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyspark.plans import layoffs as plan
 from tidyspark.session import work_path
-from tidyspark.sources.tables import read_named
+from tidyspark.sources.tables import read_named, spread
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_named(spark, folder, "layoff_reports")
+    return spread(read_named(spark, folder, "layoff_reports"))
 
 
 def clean_layoffs(spark: SparkSession, folder: str, industry_overrides=None) -> DataFrame:

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyspark.plans import forecast, retail
 from tidyspark.sources.files import write_csv
-from tidyspark.sources.tables import read_named
+from tidyspark.sources.tables import read_named, spread
+
+
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spread(read_named(spark, folder, name))
 
 
 def profile_choco_shipments(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,19 +22,19 @@ def profile_web_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_choco_shipments(spark: SparkSession, folder: str) -> DataFrame:
-    return retail.clean_choco_shipments(read_named(spark, folder, "choco_shipments"))
+    return retail.clean_choco_shipments(_table(spark, folder, "choco_shipments"))
 
 
 def clean_web_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return retail.clean_web_orders(read_named(spark, folder, "web_orders"))
+    return retail.clean_web_orders(_table(spark, folder, "web_orders"))
 
 
 def clean_store_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return retail.clean_store_orders(read_named(spark, folder, "store_orders"))
+    return retail.clean_store_orders(_table(spark, folder, "store_orders"))
 
 
 def _web(spark: SparkSession, folder: str) -> DataFrame:
-    return retail.clean_web_orders(read_named(spark, folder, "web_orders"), sort=False)
+    return retail.clean_web_orders(_table(spark, folder, "web_orders"), sort=False)
 
 
 def web_sales_trend_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,11 +50,11 @@ def top_web_products(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
 
 
 def store_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return retail.store_monthly_sales(retail.clean_store_orders(read_named(spark, folder, "store_orders")))
+    return retail.store_monthly_sales(retail.clean_store_orders(_table(spark, folder, "store_orders")))
 
 
 def store_sales_forecast(spark: SparkSession, folder: str, horizon: int = 6) -> DataFrame:
-    monthly = retail.store_monthly_sales(retail.clean_store_orders(read_named(spark, folder, "store_orders")))
+    monthly = retail.store_monthly_sales(retail.clean_store_orders(_table(spark, folder, "store_orders")))
     return forecast.forecast_monthly(monthly, horizon)
 
 
