@@ -290,3 +290,18 @@ def test_admissions_dashboard_job_matches_single_queries(spark, data_dir, scratc
     for name in ("insurer_share", "condition_rank", "admissions_kpis"):
         alone = getattr(admissions_jobs, name)(spark, folder)
         assert sorted(out[name].collect(), key=repr) == sorted(alone.collect(), key=repr)
+
+
+def test_first_load_without_target(spark, data_dir, scratch):
+    import shutil
+
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    shutil.copy(os.path.join(tables(data_dir), "ledger_raw.parquet"), os.path.join(src, "ledger_raw.parquet"))
+    batch = ledger_jobs.clean_ledger(spark, src).count()
+    assert ledger_jobs.ledger_rows_to_insert(spark, src).count() == batch
+    assert ledger_jobs.ledger_rows_to_update(spark, src).count() == 0
+    counts = ledger_jobs.ledger_load_counts(spark, src).first()
+    assert (counts["update_rows"], counts["insert_rows"], counts["final_rows"]) == (0, batch, batch)
+    loaded = ledger_jobs.load_ledger(spark, src, now=NOW, table_root=os.path.join(scratch, "wh"))
+    assert loaded.count() == batch and loaded.filter(F.col("pipeline_timestamp") != F.lit(NOW)).count() == 0

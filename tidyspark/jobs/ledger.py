@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyspark.plans import ledger as plan
 from tidyspark.session import work_path
-from tidyspark.sources.tables import FILE_ORDER, read_named, read_named_ordered
+from tidyspark.sources.files import path_exists
+from tidyspark.sources.tables import FILE_ORDER, read_named, read_named_ordered, table_path
 from tidyspark.sources.versioned import VersionedTable
 
 
@@ -33,6 +34,13 @@ def _target(spark: SparkSession, folder: str) -> DataFrame:
     return read_named(spark, folder, "ledger_target")
 
 
+def _existing(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The warehouse ledger, or None when it does not exist yet (a first
+    load); any other read error propagates."""
+    path = table_path(folder, "ledger_target")
+    return spark.read.parquet(path) if path_exists(spark, path) else None
+
+
 def _batch(spark: SparkSession, folder: str) -> DataFrame:
     return plan.clean_ledger(_raw(spark, folder))
 
@@ -66,15 +74,15 @@ def ledger_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_load_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return plan.load_counts(_batch(spark, folder), _target(spark, folder))
+    return plan.load_counts(_batch(spark, folder), _existing(spark, folder))
 
 
 def ledger_rows_to_update(spark: SparkSession, folder: str) -> DataFrame:
-    return plan.rows_to_update(_batch(spark, folder), _target(spark, folder))
+    return plan.rows_to_update(_batch(spark, folder), _existing(spark, folder))
 
 
 def ledger_rows_to_insert(spark: SparkSession, folder: str) -> DataFrame:
-    return plan.rows_to_insert(_batch(spark, folder), _target(spark, folder))
+    return plan.rows_to_insert(_batch(spark, folder), _existing(spark, folder))
 
 
 def load_ledger(spark: SparkSession, folder: str, now: dt.datetime | None = None,
@@ -82,9 +90,12 @@ def load_ledger(spark: SparkSession, folder: str, now: dt.datetime | None = None
     """Clean the raw export, stamp it and upsert it into a versioned copy of
     the warehouse ledger; return the published version."""
     table = VersionedTable(spark, table_root or work_path(spark, "ledger", "warehouse"))
-    plan.load_job(table, _batch(spark, folder), load_time(now), seed=_target(spark, folder))
+    seed = _existing(spark, folder)
+    plan.load_job(table, _batch(spark, folder), load_time(now), seed=seed)
     out = table.read()
-    return out if out is not None else _target(spark, folder)
+    if out is not None:
+        return out
+    return seed if seed is not None else spark.createDataFrame([], plan.WAREHOUSE_SCHEMA)
 
 
 def export_ledger(spark: SparkSession, folder: str, export_folder: str | None = None, name: str = "ledger",
@@ -102,5 +113,6 @@ def ledger_replay_by_month(spark: SparkSession, folder: str, now: dt.datetime |
     the last published month."""
     root = table_root or work_path(spark, "ledger", "replay")
     table = VersionedTable(spark, f"{root}/table")
-    return plan.replay_by_month(spark, _batch(spark, folder), table, load_time(now), _target(spark, folder),
-                                f"{root}/batches")
+    final = plan.replay_by_month(spark, _batch(spark, folder), table, load_time(now), _existing(spark, folder),
+                                 f"{root}/batches")
+    return final if final is not None else spark.createDataFrame([], plan.WAREHOUSE_SCHEMA)

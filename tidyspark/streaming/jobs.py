@@ -28,6 +28,7 @@ from tidyspark.plans import admissions as admissions_plan
 from tidyspark.plans import ledger as ledger_plan
 from tidyspark.plans import social as social_plan
 from tidyspark.session import work_path
+from tidyspark.sources.files import path_exists
 from tidyspark.sources.tables import read_named, table_path
 from tidyspark.sources.versioned import VersionedTable
 
@@ -169,7 +170,8 @@ def stream_ledger_upserts(spark: SparkSession, folder: str, now: dt.datetime | N
 
     root = root or work_path(spark, "stream", "ledger")
     table = VersionedTable(spark, f"{root}/warehouse")
-    seed = read_named(spark, folder, "ledger_target")
+    target_path = table_path(folder, "ledger_target")
+    seed = spark.read.parquet(target_path) if path_exists(spark, target_path) else None
     schema = read_named(spark, folder, "ledger_raw").schema
     stamp = load_time(now)
 
@@ -182,4 +184,6 @@ def stream_ledger_upserts(spark: SparkSession, folder: str, now: dt.datetime | N
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     _run_until_done(q)
     out = table.read()
-    return out if out is not None else seed
+    if out is not None:
+        return out
+    return seed if seed is not None else spark.createDataFrame([], ledger_plan.WAREHOUSE_SCHEMA)
