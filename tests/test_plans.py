@@ -305,3 +305,8 @@ def test_first_load_without_target(spark, data_dir, scratch):
     assert (counts["update_rows"], counts["insert_rows"], counts["final_rows"]) == (0, batch, batch)
     loaded = ledger_jobs.load_ledger(spark, src, now=NOW, table_root=os.path.join(scratch, "wh"))
     assert loaded.count() == batch and loaded.filter(F.col("pipeline_timestamp") != F.lit(NOW)).count() == 0
+
+
+def test_missing_page_posts_skip_the_job(spark, scratch):
+    out = social_jobs.transform_page_posts(spark, scratch)
+    assert out.count() == 0 and out.columns[-1] == "engagement_rate"

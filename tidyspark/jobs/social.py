@@ -44,8 +44,17 @@ def page_engagement_from_responses(spark: SparkSession, folder: str) -> DataFram
     return plan.page_engagement_from_responses(_responses(spark, folder))
 
 
+PAGE_POST_DETAIL = ("post_id string, created_time timestamp_ntz, likes double, comments double, shares double, "
+                    "total_interactions double, engagement_rate double")
+
+
 def transform_page_posts(spark: SparkSession, folder: str) -> DataFrame:
-    return plan.transform_page_posts(read_named(spark, folder, "page_posts"))
+    """Page post detail; a missing page posts table skips the job, giving
+    an empty result."""
+    path = table_path(folder, "page_posts")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], PAGE_POST_DETAIL)
+    return plan.transform_page_posts(spark.read.parquet(path))
 
 
 def page_engagement_summary(spark: SparkSession, folder: str) -> DataFrame:
