@@ -22,7 +22,8 @@ def main(argv: list[str] | None = None) -> None:
     module_name, _, job_name = args.job.rpartition(".")
     module = importlib.import_module(f"tidyspark.jobs.{module_name}")
     job = getattr(module, job_name)
-    spark = configure(SparkSession.builder.appName(f"tidyspark {args.job}").getOrCreate())
+    builder = SparkSession.builder.appName(f"tidyspark {args.job}").config("spark.ui.enabled", "false")
+    spark = configure(builder.getOrCreate())
     job(spark, args.folder).write.mode("errorifexists").parquet(args.output)
 
 
