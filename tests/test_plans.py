@@ -310,3 +310,15 @@ def test_first_load_without_target(spark, data_dir, scratch):
 def test_missing_page_posts_skip_the_job(spark, scratch):
     out = social_jobs.transform_page_posts(spark, scratch)
     assert out.count() == 0 and out.columns[-1] == "engagement_rate"
+
+
+def test_command_line_runner(data_dir, scratch):
+    import subprocess
+    import sys
+
+    out = os.path.join(scratch, "insurer")
+    subprocess.run([sys.executable, "-m", "tidyspark", "admissions.insurer_share", tables(data_dir), out],
+                   check=True, capture_output=True, timeout=600)
+    import pyarrow.parquet as pq
+
+    assert pq.read_table(out).num_rows > 0

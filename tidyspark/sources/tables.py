@@ -19,8 +19,12 @@ def spread(df: DataFrame) -> DataFrame:
     heavy per-row parsing, folding and title casing run in parallel. Inputs
     that already have enough partitions, as every large table does, pass
     unchanged, so this never adds a shuffle at scale."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect) keep the input as is
+        return df
+    return df.repartition(slots) if partitions < slots else df
 
 
 def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
