@@ -182,3 +182,18 @@ def test_hot_keys_keep_results_whole(spark):
     assert out.count() == n and out.filter(F.col("v") < 0).count() == 0
     firsts = dedupe_by_key(batch.withColumn("ord", F.col("v")), ["num"], "ord")
     assert {(r["num"], r["v"]) for r in firsts.collect()} == {(None, 0)} | {(str(k), min(i for i in range(n) if i % 3 and i % 7 == k)) for k in range(7)}
+
+
+def test_projection_and_inspection_operators(spark):
+    from tidyspark.operators.dedupe import find_duplicates, number_duplicates
+    from tidyspark.operators.quality import head_rows
+    from tidyspark.operators.rows import cast_columns, drop_columns, select_columns
+
+    df = spark.createDataFrame([("1", "Café", 2), ("2", "cafe", 2), ("3", "tea", 1)], "a string, `b c` string, n int")
+    assert select_columns(df, ["b c", "a"]).columns == ["b c", "a"]
+    assert drop_columns(df, ["n", "absent"]).columns == ["a", "b c"]
+    assert dict(cast_columns(df, {"a": "int"}).dtypes)["a"] == "int"
+    numbered = number_duplicates(df, ["b c", "n"])
+    assert sorted(r["row_num"] for r in numbered.collect()) == [1, 1, 2]
+    assert find_duplicates(df, ["b c", "n"]).count() == 1
+    assert [r["a"] for r in head_rows(df, 2, [F.col("a").desc()]).collect()] == ["3", "2"]

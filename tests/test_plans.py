@@ -322,3 +322,18 @@ def test_command_line_runner(data_dir, scratch):
     import pyarrow.parquet as pq
 
     assert pq.read_table(out).num_rows > 0
+
+
+def test_web_and_store_writer_jobs(spark, data_dir, scratch):
+    from tidyspark.jobs import retail as retail_jobs
+
+    folder = tables(data_dir)
+    web = retail_jobs.run_clean_web_orders(spark, folder, os.path.join(scratch, "web"))
+    assert spark.read.option("header", True).csv(os.path.join(scratch, "web")).count() == web["cleaned"].count()
+    assert web["products"].count() > 0
+    # Land the store table as a Latin-1 CSV export, then run the job from it.
+    landed = os.path.join(scratch, "store_csv")
+    raw = read_named(spark, folder, "store_orders")
+    raw.write.options(header=True, encoding="ISO-8859-1", escape='"').csv(landed)
+    out = retail_jobs.run_clean_store_orders(spark, landed, os.path.join(scratch, "store_out"))
+    assert out.count() == retail_jobs.clean_store_orders(spark, folder).count()

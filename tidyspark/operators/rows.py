@@ -80,11 +80,6 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
 
 
-def with_columns_in_place(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Replace or add columns in one projection, keeping column order."""
-    return df.withColumns(dict(exprs))
-
-
 def drop_incomplete_rows(df: DataFrame, all_of: Sequence[str], required: Sequence[str]) -> DataFrame:
     """Drop rows missing every column of ``all_of``, then rows missing any
     column of ``required`` (blank text should already be null)."""
