@@ -23,7 +23,7 @@ from tidyspark.functions.text import blank_to_null, split_hierarchy, strip, titl
 from tidyspark.operators.dedupe import dedupe_by_key
 from tidyspark.operators.quality import null_audit
 from tidyspark.operators.rows import normalized_name
-from tidyspark.operators.upsert import rows_with_existing_key, rows_with_new_key, upsert
+from tidyspark.operators.upsert import append_rows, rows_with_existing_key, rows_with_new_key
 from tidyspark.functions.text import mask_tokens_of
 from tidyspark.sources.files import LEDGER_NULL_TOKENS, read_written_csv, write_csv
 from tidyspark.sources.versioned import VersionedTable
@@ -206,10 +206,14 @@ def load(existing: DataFrame | None, batch: DataFrame, now: dt.datetime) -> Data
     """The warehouse ledger after loading ``batch``: existing rows whose
     ``num`` is not in the batch keep their old stamps; every batch row is
     added with the new stamps. No existing table means a first load."""
-    stamped = stamp_batch(batch.select(*COLUMNS), now)
+    batch = batch.select(*COLUMNS)
+    stamped = stamp_batch(batch, now)
     if existing is None:
         return stamped
-    return upsert(existing.select(*WAREHOUSE_SCHEMA.names), stamped, KEYS)
+    # Group replacement (see operators.upsert.upsert), with the key set taken
+    # from the unstamped batch so it does not wait for the stamp's aggregate.
+    kept = rows_with_new_key(existing.select(*WAREHOUSE_SCHEMA.names), batch, KEYS)
+    return append_rows(kept, stamped)
 
 
 def rows_to_update(batch: DataFrame, existing: DataFrame | None) -> DataFrame:
