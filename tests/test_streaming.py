@@ -48,9 +48,11 @@ def test_admissions_dedupe_stream_equals_batch_and_restarts(spark, data_dir, scr
 def test_page_posts_stream_waits_for_late_listings(spark, data_dir, scratch):
     responses = read_named(spark, os.path.join(data_dir, "sf0.001"), "api_pages")
     src = os.path.join(scratch, "src")
+    state = os.path.join(scratch, "state")
     land(responses.filter(F.col("endpoint") != "pages"), src, "api_pages", 3)
+    assert jobs.stream_extract_page_posts(spark, src, state).count() == 0
     land(responses.filter(F.col("endpoint") == "pages"), src, "api_pages", 1)
-    got = jobs.stream_extract_page_posts(spark, src, os.path.join(scratch, "state"))
+    got = jobs.stream_extract_page_posts(spark, src, state)
     expected = social.extract_page_posts(responses)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
 
@@ -81,5 +83,7 @@ def test_ledger_stream_is_successive_loads(spark, data_dir, scratch):
     land(second, src, "ledger_raw", 1)
     got = jobs.stream_ledger_upserts(spark, src, now=NOW, root=root)
     step = ledger.load(target, ledger.clean_ledger(first), NOW)
-    expected = ledger.load(step, ledger.clean_ledger(second), NOW)
-    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
+    expected = Counter(tuple(r) for r in ledger.load(step, ledger.clean_ledger(second), NOW).collect())
+    assert Counter(tuple(r) for r in got.collect()) == expected
+    rerun = jobs.stream_ledger_upserts(spark, src, now=NOW, root=root)
+    assert Counter(tuple(r) for r in rerun.collect()) == expected
