@@ -255,6 +255,8 @@ def test_social_jobs_write_headed_csv(spark, data_dir, scratch):
     assert audit["page_posts date filter"]["rows_before"] == posts
     assert audit["friends duplicates"]["rows_after"] == social.friends_count(read_named(spark, folder, "friend_list")).first()["value"]
     assert extracts["friends"].count() > 0
+    summary = spark.read.option("header", True).csv(os.path.join(scratch, "extract", "page_posts_summary"))
+    assert summary.count() == social.page_engagement_from_responses(read_named(spark, folder, "api_pages")).count()
 
 
 def test_empty_own_posts_still_write_headers(spark, data_dir, scratch):

@@ -5,6 +5,7 @@ responses (``api_pages``)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidyspark.plans import social as plan
 from tidyspark.operators.quality import step_audit
@@ -103,7 +104,8 @@ def friends_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_extract(spark: SparkSession, folder: str, out_dir: str) -> dict[str, DataFrame]:
     """The extract job: flatten every endpoint of the landed responses and
-    write each flat extract as headed CSV."""
+    write each flat extract as headed CSV, together with the page post
+    detail and page summary computed straight from them."""
     responses = _responses(spark, folder)
     outputs = {
         "parents": plan.extract_parents(responses),
@@ -113,6 +115,9 @@ def run_extract(spark: SparkSession, folder: str, out_dir: str) -> dict[str, Dat
         "campaigns": plan.extract_campaigns(responses),
         "friends": plan.extract_friends(responses),
     }
+    flat = outputs["page_posts"].withColumns({c: F.col(c).cast("string") for c in plan.POST_COUNTS})
+    outputs["page_posts_detail"] = plan.transform_page_posts(flat)
+    outputs["page_posts_summary"] = plan.page_engagement_summary(flat)
     for name, df in outputs.items():
         write_csv(df, f"{out_dir.rstrip('/')}/{name}")
     return outputs
