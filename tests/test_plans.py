@@ -338,4 +338,5 @@ def test_web_and_store_writer_jobs(spark, data_dir, scratch):
     raw = read_named(spark, folder, "store_orders")
     raw.write.options(header=True, encoding="ISO-8859-1", escape='"').csv(landed)
     out = retail_jobs.run_clean_store_orders(spark, landed, os.path.join(scratch, "store_out"))
-    assert out.count() == retail_jobs.clean_store_orders(spark, folder).count()
+    assert out["cleaned"].count() == retail_jobs.clean_store_orders(spark, folder).count()
+    assert out["profile"].count() == 22

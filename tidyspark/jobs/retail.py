@@ -76,9 +76,11 @@ def run_clean_web_orders(spark: SparkSession, folder: str, out_path: str) -> dic
             **retail.cleaning_report(cleaned, "order_date", "product_name")}
 
 
-def run_clean_store_orders(spark: SparkSession, csv_path: str, out_path: str, encoding: str = "latin-1") -> DataFrame:
+def run_clean_store_orders(spark: SparkSession, csv_path: str, out_path: str, encoding: str = "latin-1"
+                           ) -> dict[str, DataFrame]:
     """The store job from its landed export: Latin-1 multi-line CSV in,
-    headed CSV of the 22 cleaned columns out."""
-    cleaned = retail.clean_store_orders(retail.read_store_orders_csv(spark, csv_path, encoding))
+    headed CSV of the 22 cleaned columns out, reported as rows and columns
+    (one profile row per output column)."""
+    cleaned = retail.clean_store_orders(spread(retail.read_store_orders_csv(spark, csv_path, encoding)))
     write_csv(cleaned, out_path)
-    return cleaned
+    return {"cleaned": cleaned, "profile": retail.profile(cleaned)}
