@@ -38,8 +38,9 @@ def _brute_load(target_rows, batch_rows, now):
     return Counter(kept + [r + (export, now) for r in batch_rows])
 
 
-def test_load_ledger_matches_brute_force(spark, data_dir, scratch):
-    folder = tables(data_dir)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_load_ledger_matches_brute_force(spark, data_dir, scratch, scale):
+    folder = tables(data_dir, scale)
     batch = ledger_jobs.clean_ledger(spark, folder).collect()
     target = read_named(spark, folder, "ledger_target").collect()
     got = ledger_jobs.load_ledger(spark, folder, now=NOW, table_root=os.path.join(scratch, "wh"))
@@ -57,8 +58,9 @@ def test_empty_batch_leaves_target(spark, data_dir, scratch):
     assert report.update_rows == 0 and table.read() is None
 
 
-def test_replay_by_month_matches_brute_force_and_resumes(spark, data_dir, scratch):
-    folder = tables(data_dir)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_replay_by_month_matches_brute_force_and_resumes(spark, data_dir, scratch, scale):
+    folder = tables(data_dir, scale)
     batch = ledger_jobs.clean_ledger(spark, folder).collect()
     state = read_named(spark, folder, "ledger_target").collect()
     months = sorted({f"{r['transaction_date']:%Y-%m}" for r in batch if r["transaction_date"] is not None})
@@ -77,8 +79,9 @@ def test_replay_by_month_matches_brute_force_and_resumes(spark, data_dir, scratc
     assert Counter(tuple(r) for r in resumed.collect()) == Counter(expected)
 
 
-def test_keyed_ledger_keeps_first_line_per_number(spark, data_dir):
-    folder = tables(data_dir)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_keyed_ledger_keeps_first_line_per_number(spark, data_dir, scale):
+    folder = tables(data_dir, scale)
     raw = read_named_ordered(spark, folder, "ledger_raw")
     cleaned = ledger.clean_ledger(raw, keep=(FILE_ORDER,)).collect()
     first = {}
