@@ -117,8 +117,9 @@ def test_ledger_cleaning_rules_on_made_up_rows(spark):
     assert tuple(audit) == (5, 1, 2, 2, 1)
 
 
-def test_approx_ledger_summary_is_close(spark, data_dir):
-    cleaned = ledger.clean_ledger(read_named(spark, tables(data_dir, "sf0.01"), "ledger_raw"))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_approx_ledger_summary_is_close(spark, data_dir, scale):
+    cleaned = ledger.clean_ledger(read_named(spark, tables(data_dir, scale), "ledger_raw"))
     exact = cleaned.agg(*[F.count_distinct(c).alias(c) for c in ("category", "item_split_account", "territory", "name")]).first()
     est = ledger.approx_summary(cleaned).first()
     for c, e in zip(("category", "item_split_account", "territory", "name"),
@@ -131,8 +132,9 @@ def test_approx_ledger_summary_is_close(spark, data_dir):
 
 # ---------------------------------------------------------------- admissions
 
-def test_approx_quantiles_rank_within_one_percent(spark, data_dir):
-    prepared = admissions.prepare_admissions(admissions.clean_admissions(read_named(spark, tables(data_dir, "sf0.01"), "admissions")))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_quantiles_rank_within_one_percent(spark, data_dir, scale):
+    prepared = admissions.prepare_admissions(admissions.clean_admissions(read_named(spark, tables(data_dir, scale), "admissions")))
     bills = {}
     for r in prepared.filter(F.col("billing_amount").isNotNull()).select("medical_condition", "billing_amount").collect():
         bills.setdefault(r[0], []).append(r[1])
