@@ -92,3 +92,13 @@ def test_stage_table_cuts_lineage(spark, scratch):
     staged = stage_table(spark.range(10).withColumn("x", F.col("id") * 2), os.path.join(scratch, "stage"))
     assert staged.count() == 10
     assert "Scan parquet" in staged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_read_table_with_and_without_query(spark, scratch):
+    from tidyspark.sources import read_table
+
+    path = os.path.join(scratch, "t.parquet")
+    spark.range(10).withColumn("even", (F.col("id") % 2) == 0).write.parquet(path)
+    assert read_table(spark, path).count() == 10
+    got = read_table(spark, path, query="SELECT count(*) AS n FROM ledger WHERE even", view="ledger").first()["n"]
+    assert got == 5
