@@ -24,6 +24,7 @@ def clean_admissions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned admissions with standardized categories, parsed dates and length of stay."""
     return _prepared(spark, folder)
 
 
@@ -34,75 +35,93 @@ def write_prepared_admissions(spark: SparkSession, folder: str, out_path: str) -
 
 
 def admissions_null_inspection(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing names, ages, conditions and bills in the raw admissions."""
     return plan.null_inspection(_raw(spark, folder))
 
 
 def admissions_discharge_before_admission(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared admissions discharged before they were admitted."""
     return plan.discharge_before_admission(_prepared(spark, folder))
 
 
 def admissions_out_of_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw admissions with an impossible age or a negative bill."""
     return plan.out_of_range(_raw(spark, folder))
 
 
 def admission_length_of_stay(spark: SparkSession, folder: str) -> DataFrame:
+    """Name, dates and length of stay of every prepared admission."""
     return plan.length_of_stay(_prepared(spark, folder))
 
 
 def admissions_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions per calendar year of admission."""
     return plan.by_year(_prepared(spark, folder))
 
 
 def billing_by_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Average bill and patient count per condition, highest average first."""
     return plan.billing_by_condition(_prepared(spark, folder))
 
 
 def abnormal_rate_by_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of abnormal test results per condition, highest first."""
     return plan.abnormal_rate_by_condition(_prepared(spark, folder))
 
 
 def age_bracket_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients per age bracket."""
     return plan.age_bracket_counts(_prepared(spark, folder))
 
 
 def insurer_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients per insurer and each insurer's share of all patients."""
     return plan.insurer_share(_prepared(spark, folder))
 
 
 def admission_type_share_by_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Admission type counts and percentages within each condition."""
     return plan.admission_type_share_by_condition(_prepared(spark, folder))
 
 
 def test_outcome_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Abnormal, normal and inconclusive results as fractions of all admissions."""
     return plan.test_outcome_rates(_prepared(spark, folder))
 
 
 def admissions_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures: admissions, average bill, average stay, abnormal rate."""
     return plan.kpis(_prepared(spark, folder))
 
 
 def admissions_by_type_and_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions by admission type and age bracket."""
     return plan.by_type_and_age(_prepared(spark, folder))
 
 
 def admissions_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions by standardized gender."""
     return plan.by_gender(_prepared(spark, folder))
 
 
 def condition_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Conditions ranked by patient count; ties share a rank."""
     return plan.condition_rank(_prepared(spark, folder))
 
 
 def sliced_admission_measures(spark: SparkSession, folder: str, conditions=None, admission_types=None,
                               insurers=None) -> DataFrame:
+    """Dashboard measures over the rows matching the given slicer lists."""
     return plan.sliced_measures(_prepared(spark, folder), conditions, admission_types, insurers)
 
 
 def approx_billing_quantiles_by_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile bill per condition from a quantile sketch."""
     return plan.approx_billing_quantiles(_prepared(spark, folder))
 
 
 def admissions_by_hospital(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions, average bill and stay, and abnormal rate per hospital."""
     return plan.by_hospital(_prepared(spark, folder))
 
 

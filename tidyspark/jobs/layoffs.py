@@ -20,16 +20,20 @@ def clean_layoffs(spark: SparkSession, folder: str, industry_overrides=None) ->
 
 
 def layoff_duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated raw layoff events, counted as the deduplication groups them."""
     return plan.duplicate_counts(_raw(spark, folder))
 
 
 def layoff_industry_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct industries of the cleaned events with their row counts."""
     return plan.industry_values(plan.clean_layoffs(_raw(spark, folder)))
 
 
 def layoff_blank_industries(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned events whose industry is still null or empty, for follow-up."""
     return plan.blank_industries(plan.clean_layoffs(_raw(spark, folder)))
 
 
 def layoffs_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, laid-off totals and companies per country and year."""
     return plan.by_country_year(plan.clean_layoffs(_raw(spark, folder)))

@@ -46,42 +46,52 @@ def _batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned ledger export, every surviving line kept."""
     return _batch(spark, folder)
 
 
 def clean_ledger_keyed(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned export with one line per number and a two-level account split."""
     return plan.clean_ledger_keyed(read_named_ordered(spark, folder, "ledger_raw"), FILE_ORDER)
 
 
 def ledger_null_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of the cleaned ledger that still hold nulls, most first."""
     return plan.null_audit_of(_batch(spark, folder))
 
 
 def ledger_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, date range, cent total and distinct counts of the cleaned ledger."""
     return plan.summary(_batch(spark, folder))
 
 
 def ledger_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts around each cleaning step and unparsed dates."""
     return plan.cleaning_audit(_raw(spark, folder))
 
 
 def approx_ledger_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger summary with sketched distinct counts."""
     return plan.approx_summary(_batch(spark, folder))
 
 
 def ledger_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned ledger lines and cent totals per month, category and territory."""
     return plan.monthly_totals(_batch(spark, folder))
 
 
 def ledger_load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How the cleaned batch splits into updates and inserts."""
     return plan.load_counts(_batch(spark, folder), _existing(spark, folder))
 
 
 def ledger_rows_to_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned batch lines whose number already exists in the warehouse."""
     return plan.rows_to_update(_batch(spark, folder), _existing(spark, folder))
 
 
 def ledger_rows_to_insert(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned batch lines whose number is new to the warehouse."""
     return plan.rows_to_insert(_batch(spark, folder), _existing(spark, folder))
 
 

@@ -14,22 +14,27 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def profile_choco_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Types, nulls, rows and repeated rows of the raw shipments."""
     return retail.profile(read_named(spark, folder, "choco_shipments"))
 
 
 def profile_web_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Types, nulls, rows and repeated rows of the raw online orders."""
     return retail.profile(read_named(spark, folder, "web_orders"))
 
 
 def clean_choco_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned chocolate shipments ordered by date; repeats kept."""
     return retail.clean_choco_shipments(_table(spark, folder, "choco_shipments"))
 
 
 def clean_web_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned online orders ordered by date; repeats kept."""
     return retail.clean_web_orders(_table(spark, folder, "web_orders"))
 
 
 def clean_store_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned store order lines: 22 columns, one per row id."""
     return retail.clean_store_orders(_table(spark, folder, "store_orders"))
 
 
@@ -38,22 +43,27 @@ def _web(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def web_sales_trend_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly online order lines, quantity, sales and profit."""
     return retail.web_sales_trend_monthly(_web(spark, folder))
 
 
 def web_sales_by_region_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Online order lines, quantity, sales and profit per region and category."""
     return retail.web_sales_by_region_category(_web(spark, folder))
 
 
 def top_web_products(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k best-selling online products by total sales."""
     return retail.top_web_products(_web(spark, folder), k)
 
 
 def store_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Store lines, orders, sales and days to ship per month and category."""
     return retail.store_monthly_sales(retail.clean_store_orders(_table(spark, folder, "store_orders")))
 
 
 def store_sales_forecast(spark: SparkSession, folder: str, horizon: int = 6) -> DataFrame:
+    """Forecast monthly store sales per category for the next months."""
     monthly = retail.store_monthly_sales(retail.clean_store_orders(_table(spark, folder, "store_orders")))
     return forecast.forecast_monthly(monthly, horizon)
 

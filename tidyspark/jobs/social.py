@@ -18,30 +18,37 @@ def _responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_parents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages and ad accounts listed in the landed responses."""
     return plan.extract_parents(_responses(spark, folder))
 
 
 def extract_own_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The account's own posts flattened from landed responses."""
     return plan.extract_own_posts(_responses(spark, folder))
 
 
 def extract_page_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Page posts flattened from landed responses, with their page."""
     return plan.extract_page_posts(_responses(spark, folder))
 
 
 def extract_page_insights(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily page metrics flattened from landed responses, with their page."""
     return plan.extract_page_insights(_responses(spark, folder))
 
 
 def extract_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Ad campaigns flattened from landed responses, with their account."""
     return plan.extract_campaigns(_responses(spark, folder))
 
 
 def extract_friends(spark: SparkSession, folder: str) -> DataFrame:
+    """Friends flattened from landed responses."""
     return plan.extract_friends(_responses(spark, folder))
 
 
 def page_engagement_from_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-page engagement computed straight from landed responses."""
     return plan.page_engagement_from_responses(_responses(spark, folder))
 
 
@@ -59,46 +66,57 @@ def transform_page_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_engagement_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-page engagement of the flat page posts inside the window."""
     return plan.page_engagement_summary(read_named(spark, folder, "page_posts"))
 
 
 def transform_own_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Own post detail inside the window with totals, score and text flag."""
     return plan.transform_own_posts(plan.extract_own_posts(_responses(spark, folder)))
 
 
 def own_posts_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily summary of the own posts inside the window."""
     return plan.own_posts_daily_summary(plan.transform_own_posts(plan.extract_own_posts(_responses(spark, folder))))
 
 
 def transform_insights(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily page metrics inside the window, long form."""
     return plan.transform_insights(read_named(spark, folder, "page_insights"))
 
 
 def insights_wide_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily page metrics pivoted wide per page and day."""
     return plan.insights_wide_pivot(read_named(spark, folder, "page_insights"))
 
 
 def insights_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily totals of each page metric across pages."""
     return plan.insights_daily_totals(read_named(spark, folder, "page_insights"))
 
 
 def transform_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Live campaigns started inside the window, with derived rates."""
     return plan.transform_campaigns(read_named(spark, folder, "ad_campaigns"))
 
 
 def campaigns_by_objective(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign totals and average rates per objective."""
     return plan.campaigns_by_objective(plan.transform_campaigns(read_named(spark, folder, "ad_campaigns")))
 
 
 def campaigns_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign totals and average click-through per ad account."""
     return plan.campaigns_by_account(plan.transform_campaigns(read_named(spark, folder, "ad_campaigns")))
 
 
 def transform_friends(spark: SparkSession, folder: str) -> DataFrame:
+    """Friends, one per cleaned id (first in stored order), with name tokens."""
     return plan.transform_friends(read_named_ordered(spark, folder, "friend_list"), FILE_ORDER)
 
 
 def friends_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of distinct cleaned friend ids as a metric row."""
     return plan.friends_count(read_named(spark, folder, "friend_list"))
 
 

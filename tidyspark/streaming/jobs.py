@@ -97,6 +97,7 @@ def page_posts_stream(responses: DataFrame) -> DataFrame:
 
 
 def stream_extract_page_posts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Page posts flattened continuously as responses land; posts wait for their page."""
     root = root or work_path(spark, "stream", "page_posts")
     schema = read_named(spark, folder, "api_pages").schema
     responses = _file_stream(spark, table_path(folder, "api_pages"), schema)
