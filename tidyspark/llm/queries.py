@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.llm import curve_packing, outliers, personal_data, tokens
+from tidyspark.llm import benchmark_overlap, curve_packing, outliers, personal_data, tokens
 from tidyspark.sources.tables import read_named
 
 
@@ -33,7 +33,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Undisguised identifiers per kind with a digest of their places, and the places of all identifiers."""
     found = read_named(spark, folder, "documents").select("doc_id", personal_data.personal_data("text").alias("found"))
     plain = F.filter("found", lambda s: s.plain)
-    counts = [F.size(F.filter(plain, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    kinds = F.transform(plain, lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"),
                         F.size(F.filter("found", lambda s: ~s.plain)).cast("long").alias("n_disguised"))
 
@@ -42,3 +43,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents in training sequences of up to 2048 tokens, with a checksum of each piece's ids."""
     packed = curve_packing.pack(read_named(spark, folder, "documents"), "byte_bpe_50k.json", end_id=1, length=2048)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that stand in a run of ten shared with a benchmark item, and those items."""
+    found = benchmark_overlap.with_overlap(read_named(spark, folder, "documents").select("doc_id", "text"), read_named(spark, folder, "benchmark"))
+    matches = F.col("overlap").matches
+    rows = found.select("doc_id", F.col("overlap").n_words.alias("n_words"), benchmark_overlap.words_covered(matches).alias("n_hit"),
+                        F.array_sort(F.array_distinct(F.array_compact(F.transform(matches, lambda m: m["item"])))).alias("items"))
+    return rows.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                       F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
