@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.llm import benchmark_overlap, curve_packing, outliers, personal_data, tokens
+from tidyspark.llm import benchmark_overlap, curve_packing, near_duplicates, outliers, personal_data, tokens
 from tidyspark.sources.tables import read_named
 
 
@@ -53,3 +53,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
                         F.array_sort(F.array_distinct(F.array_compact(F.transform(matches, lambda m: m["item"])))).alias("items"))
     return rows.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-word shingles of each document and the least id of its group of documents with a similarity of 0.9 or more."""
+    groups = near_duplicates.near_duplicates(read_named(spark, folder, "documents"), words=3, percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id")
