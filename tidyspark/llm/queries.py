@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.llm import benchmark_overlap, curve_packing, near_duplicates, outliers, personal_data, tokens
+from tidyspark.llm import (benchmark_overlap, curve_packing, language_model, main_text, near_duplicates, outliers, personal_data,
+                           repeated_passages, tokens)
 from tidyspark.sources.tables import read_named
 
 
@@ -59,3 +60,22 @@ def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Three-word shingles of each document and the least id of its group of documents with a similarity of 0.9 or more."""
     groups = near_duplicates.near_duplicates(read_named(spark, folder, "documents"), words=3, percent=90)
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of each document, from a model that holds out every seventh document by the checksum of its id."""
+    remainder = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7
+    scored = language_model.score(read_named(spark, folder, "documents"), remainder != 2)
+    return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page and its length in characters."""
+    pages = read_named(spark, folder, "pages").select("page_id", "url", main_text.main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document in passages of 50 words that an earlier document has, and a digest of the others."""
+    cleaned = repeated_passages.without_repeats(read_named(spark, folder, "documents"), passage=50)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
