@@ -25,14 +25,23 @@ QUESTION = "block bigint, shard bigint, keys binary, facts binary"
 ANSWER = "block bigint, shard bigint, facts binary"
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Numbers with their bytes of equal weight together: the high ones are
+    mostly zero, and Spark's compression removes them."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpack(packed: bytes, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def pack_keys(keys: np.ndarray) -> bytes:
-    """Sorted 64-bit keys as differences, bytes of equal weight together: the
-    high ones are zero, and Spark's compression removes them."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted 64-bit keys, as differences."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unpack_keys(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(unpack(packed, "u8"), dtype=np.uint64)
 
 
 def in_blocks(docs: DataFrame, text_column: str = "text") -> tuple[DataFrame, int]:
@@ -49,7 +58,7 @@ def questions(block: int, shards: int, keys: np.ndarray, facts: np.ndarray) -> p
     parts = list(zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)]))
     return pa.table({"block": pa.array([block] * shards, pa.int64()), "shard": pa.array(range(shards), pa.int64()),
                      "keys": pa.array([pack_keys(keys[a:b]) for a, b in parts], pa.binary()),
-                     "facts": pa.array([facts[a:b].tobytes() for a, b in parts], pa.binary())})
+                     "facts": pa.array([pack(facts[a:b]) for a, b in parts], pa.binary())})
 
 
 def answered(asked: DataFrame, fact_type: str, answer: Callable[[int, np.ndarray, np.ndarray], np.ndarray],
@@ -64,12 +73,12 @@ def answered(asked: DataFrame, fact_type: str, answer: Callable[[int, np.ndarray
     def reply(shard: pa.Table) -> pa.Table:
         keys = [unpack_keys(k.as_py()) for k in shard.column("keys")]
         distinct, index = np.unique(np.concatenate(keys), return_inverse=True)
-        facts = np.concatenate([np.frombuffer(f.as_py(), fact_type) for f in shard.column("facts")])
+        facts = np.concatenate([unpack(f.as_py(), fact_type) for f in shard.column("facts")])
         values = answer(len(distinct), index, facts)
         head = np.array(summary(distinct, index, facts) if summary else [], "<i8").tobytes()
         ends = np.cumsum([len(k) for k in keys])
         parts = [values[e - len(k) : e] for k, e in zip(keys, ends)]
-        replies = [head + (pack_keys(k[v]) if v.dtype == bool else v.tobytes()) for k, v in zip(keys, parts)]
+        replies = [head + (pack_keys(k[v]) if v.dtype == bool else pack(v)) for k, v in zip(keys, parts)]
         return pa.table({"block": shard.column("block"), "shard": shard.column("shard"), "facts": pa.array(replies, pa.binary())})
 
     return asked.groupBy("shard").applyInArrow(reply, ANSWER)
@@ -88,5 +97,5 @@ def contains(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
 def read_answers(replies: pa.Table, value_type: str, n_summary: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The values for a block's keys in the order asked, and the shards' summaries added up."""
     ordered = replies.sort_by("shard").column("facts").to_pylist()
-    values = np.concatenate([np.frombuffer(r, value_type, offset=8 * n_summary) for r in ordered])
+    values = np.concatenate([unpack(r[8 * n_summary :], value_type) for r in ordered])
     return values, np.sum([np.frombuffer(r, "<i8", n_summary) for r in ordered], axis=0)
