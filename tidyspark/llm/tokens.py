@@ -24,7 +24,7 @@ _WHITE = r"\t-\r \x85\xa0  -     　"
 _pieces = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+").findall
 _boundary = re.compile(f"(?<=[^{_WHITE}])(?=[{_WHITE}])").search
 PART_CHARS = 1 << 20
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 150_000
 
 
 def tokenizer_path(file: str) -> str:
