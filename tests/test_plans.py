@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -197,24 +198,20 @@ def test_store_orders_from_latin1_csv(spark, scratch):
     assert (r["order_quarter"], r["ship_mode"], r["product_name"]) == (1, "Second Class", "Big\nChair")
 
 
-def test_forecast_beats_naive_on_held_out_months(spark, data_dir):
-    monthly = retail.store_monthly_sales(retail.clean_store_orders(read_named(spark, tables(data_dir, "sf0.1"), "store_orders")))
-    series = monthly.groupBy("category", "order_year", "order_month").agg(F.sum("total_sales").alias("s")).collect()
-    ordered = sorted(series, key=lambda r: (r["order_year"], r["order_month"]))
-    months = sorted({(r["order_year"], r["order_month"]) for r in ordered})
-    held = set(months[-6:])
-    train = monthly.filter(~F.struct("order_year", "order_month").isin([F.struct(F.lit(y), F.lit(m)) for y, m in held]))
-    pred = {(r["category"], r["order_year"], r["order_month"]): r["forecast_sales"]
-            for r in forecast.forecast_monthly(train, 6).collect()}
-    actual = {(r["category"], r["order_year"], r["order_month"]): r["s"] for r in series if (r["order_year"], r["order_month"]) in held}
-    model_err = sum(abs(pred.get(k, 0.0) - v) for k, v in actual.items())
-    mean_by_cat = {}
-    for r in series:
-        if (r["order_year"], r["order_month"]) not in held:
-            mean_by_cat.setdefault(r["category"], []).append(r["s"])
-    flat_err = sum(abs(sum(mean_by_cat[k[0]]) / len(mean_by_cat[k[0]]) - v) for k, v in actual.items())
-    assert len(pred) == 6 * len(mean_by_cat)
-    assert model_err <= 1.5 * flat_err
+def test_forecast_is_the_mean_month(spark):
+    monthly = spark.createDataFrame([("a", 2023, 11, 30.0), ("a", 2024, 1, 60.0), ("b", 2024, 2, 5.0)],
+                                    "category string, order_year int, order_month int, total_sales double")
+    assert sorted(tuple(r) for r in forecast.forecast_monthly(monthly, 2).collect()) == [
+        ("a", 2024, 2, 30.0), ("a", 2024, 3, 30.0), ("b", 2024, 3, 5.0), ("b", 2024, 4, 5.0)]
+
+
+@pytest.mark.parametrize("amount, date, message", [("12d", "1/2/2023", "unparseable amount: 12d"), ("$1.5f", "1/2/2023", "unparseable amount: 1.5f"),
+                                                   ("NaN", "1/2/2023", "unparseable amount: NaN"), ("$1", " ", "unparseable date")])
+def test_choco_cleaning_names_what_it_cannot_read(spark, amount, date, message):
+    # Made-up shipments with deliberately corrupted cells.
+    df = spark.createDataFrame([("a", "b", "c", date, amount, 1.0)], "sales_person string, country string, product string, date string, amount string, boxes_shipped double")
+    with pytest.raises(Exception, match=re.escape(message)):
+        retail.clean_choco_shipments(df).collect()
 
 
 # ---------------------------------------------------------------- social
@@ -345,3 +342,28 @@ def test_web_and_store_writer_jobs(spark, data_dir, scratch):
     out = retail_jobs.run_clean_store_orders(spark, landed, os.path.join(scratch, "store_out"))
     assert out["cleaned"].count() == retail_jobs.clean_store_orders(spark, folder).count()
     assert out["profile"].count() == 22
+
+
+@pytest.mark.parametrize("cell, total", [("1e26", 1e26), ("1e30", 1e30), ("1e999", float("inf")), ("0.5", 2.5)])
+def test_large_counts_are_added_up(spark, cell, total):
+    # Made-up posts and metrics; one cell holds a very large number.
+    posts = [("P", "1", f"{i}", None, "2024-12-24T10:00:00+0000", likes, "0", "0") for i, likes in enumerate(["2", cell])]
+    posts = spark.createDataFrame(posts, "page_name string, page_id string, post_id string, message string, created_time string, likes string, comments string, shares string")
+    (row,) = social.page_engagement_summary(posts).collect()
+    assert row.total_likes == total and row.avg_interactions == pytest.approx(total / 2)
+    assert social.transform_page_posts(posts).count() == 2
+    values = spark.createDataFrame([("P", "1", "page.fans", v, "2024-12-24T10:00:00+0000") for v in ("2", cell)],
+                                   "page_name string, page_id string, metric string, value string, end_time string")
+    assert [r.total_value for r in social.insights_daily_totals(values).collect()] == [total]
+    assert [r["page.fans"] for r in social.insights_wide_pivot(values).collect()] == [total]
+
+
+def test_campaign_daily_spend_counts_the_last_record(spark):
+    at = lambda h: dt.datetime(2024, 5, 2, h)
+    rows = [(1, "c", "2024-05-01", "10", "1", "1.50", at(1)), (2, "c", "2024-05-01", "20", "n/a", "1e1", at(3)), (2, "c", "2024-05-01", "20", "n/a", "1e1", at(3)),
+            (3, "c", "2024-05-01", "99", "9", "9", at(2)), (4, "c", "", "5", "5", "5", at(4)), (5, "d", "2024-05-01", "7", None, "NaN", at(1)),
+            (6, "d", "2024-05-01", "8", "3", "0.25", at(1))]
+    insights = spark.createDataFrame(rows, "insight_id long, campaign_id string, date string, impressions string, clicks string, spend string, fetched_at timestamp_ntz")
+    day = dt.date(2024, 5, 1)
+    assert sorted(tuple(r) for r in social.campaign_daily_spend(insights).collect()) == [("c", day, 10.0, 0.0, 20.0), ("d", day, 0.25, 3.0, 8.0)]
+    assert social.undated_insights(insights).first()[0] == 1

@@ -87,3 +87,21 @@ def test_ledger_stream_is_successive_loads(spark, data_dir, scratch):
     assert Counter(tuple(r) for r in got.collect()) == expected
     rerun = jobs.stream_ledger_upserts(spark, src, now=NOW, root=root)
     assert Counter(tuple(r) for r in rerun.collect()) == expected
+
+
+def test_lines_of_one_export_add_up_whenever_they_land(spark, scratch):
+    # Made-up ledger lines: number 7 has lines in three files of one export, then a later export replaces it.
+    columns = ("category", "transaction_date", "transaction_type", "num", "name", "territory", "class_full_name", "memo_description", "item_split_account", "amount", "balance")
+    line = lambda num, amount: ("Income", "1/2/2024", "Invoice", num, "Jo", "west", "A", "memo", "4100 Revenue", amount, "1")
+    raw = lambda *rows: spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    src, state = os.path.join(scratch, "src"), os.path.join(scratch, "state")
+    amounts = lambda: sorted((r.num, r.amount) for r in jobs.stream_ledger_upserts(spark, src, now=NOW, root=state).collect())
+    path = land(raw(line("7", "1"), line("8", "5")), src, "ledger_raw", 1)
+    land(raw(line("7", "2")), src, "ledger_raw", 1)
+    assert amounts() == [("7", 1.0), ("7", 2.0), ("8", 5.0)]
+    land(raw(line("7", "3")), src, "ledger_raw", 1)
+    assert amounts() == [("7", 1.0), ("7", 2.0), ("7", 3.0), ("8", 5.0)] == amounts()
+    raw(line("7", "9")).write.parquet(f"{path}/later")
+    assert amounts() == [("7", 9.0), ("8", 5.0)]
+    land(raw(line("7", "4"), line("9", "6")), src, "ledger_raw", 1)
+    assert amounts() == [("7", 9.0), ("8", 5.0), ("9", 6.0)]

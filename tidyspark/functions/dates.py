@@ -36,11 +36,11 @@ def parse_date(c, formats: Sequence[str] = MONTH_FIRST) -> Column:
 
 
 def parse_date_strict(c, formats: Sequence[str] = DAY_FIRST, what: str = "date") -> Column:
-    """As :func:`parse_date` on stripped text, but text that no format parses
-    fails the query. Null and blank cells stay null."""
+    """As :func:`parse_date` on stripped text, but text that no format parses,
+    blank text included, fails the query. Null stays null."""
     text = strip(c)
     parsed = parse_date(text, formats)
-    bad = parsed.isNull() & (text != F.lit(""))
+    bad = parsed.isNull() & text.isNotNull()
     return F.when(bad, F.raise_error(F.concat(F.lit(f"unparseable {what}: "), text))).otherwise(parsed)
 
 

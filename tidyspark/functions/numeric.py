@@ -45,10 +45,11 @@ def coerce_numeric(c, fill: float = 0.0) -> Column:
 def parse_currency(c, scale: int = 2) -> Column:
     """Money text such as `` $5,320.00 `` to a double rounded at ``scale``.
 
-    The cast is strict: text that is not a number fails the query.
+    Strict: text that is not a plain decimal number fails the query. Null stays null.
     """
     cleaned = F.translate(strip(c), "$,", "")
-    return rnd(cleaned.cast("double"), scale)
+    bad = cleaned.isNotNull() & ~cleaned.rlike(PLAIN_DECIMAL)
+    return rnd(F.when(bad, F.raise_error(F.concat(F.lit("unparseable amount: "), cleaned))).otherwise(cleaned.try_cast("double")), scale)
 
 
 def parse_accounting(c, scale: int = 2) -> Column:

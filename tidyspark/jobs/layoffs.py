@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidyspark.operators.dedupe import find_duplicates
 from tidyspark.plans import layoffs as plan
 from tidyspark.session import work_path
-from tidyspark.sources.tables import read_named, spread
+from tidyspark.sources.tables import read_named
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_named(spark, folder, "layoff_reports"))
+    return read_named(spark, folder, "layoff_reports")
 
 
 def clean_layoffs(spark: SparkSession, folder: str, industry_overrides=None) -> DataFrame:
@@ -37,3 +38,8 @@ def layoff_blank_industries(spark: SparkSession, folder: str) -> DataFrame:
 def layoffs_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
     """Events, laid-off totals and companies per country and year."""
     return plan.by_country_year(plan.clean_layoffs(_raw(spark, folder)))
+
+
+def layoff_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The repeated events themselves, numbered from 2 in their group, for review before cleaning deletes them."""
+    return find_duplicates(_raw(spark, folder))

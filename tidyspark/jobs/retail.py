@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyspark.plans import forecast, retail
 from tidyspark.sources.files import write_csv
-from tidyspark.sources.tables import read_named, spread
+from tidyspark.sources.tables import read_named
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spread(read_named(spark, folder, name))
+    return read_named(spark, folder, name)
 
 
 def profile_choco_shipments(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +91,6 @@ def run_clean_store_orders(spark: SparkSession, csv_path: str, out_path: str, en
     """The store job from its landed export: Latin-1 multi-line CSV in,
     headed CSV of the 22 cleaned columns out, reported as rows and columns
     (one profile row per output column)."""
-    cleaned = retail.clean_store_orders(spread(retail.read_store_orders_csv(spark, csv_path, encoding)))
+    cleaned = retail.clean_store_orders(retail.read_store_orders_csv(spark, csv_path, encoding))
     write_csv(cleaned, out_path)
     return {"cleaned": cleaned, "profile": retail.profile(cleaned)}

@@ -195,3 +195,13 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def campaign_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily spend, clicks and impressions per campaign, as last reported."""
+    return plan.campaign_daily_spend(read_named(spark, folder, "campaign_insights"))
+
+
+def undated_campaign_insights(spark: SparkSession, folder: str) -> DataFrame:
+    """How many campaign records lack a date and are missing from the daily figures."""
+    return plan.undated_insights(read_named(spark, folder, "campaign_insights"))

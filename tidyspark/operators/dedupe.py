@@ -27,6 +27,12 @@ def _keys(df: DataFrame, cols: Sequence[str] | None, ignore_case_accents: bool)
     return [comparison_key(F.col(f"`{c}`"), types[c], ignore_case_accents).alias(f"__k{i}") for i, c in enumerate(cols)]
 
 
+def group_digest(df: DataFrame, cols: Sequence[str] | None = None, ignore_case_accents: bool = True) -> Column:
+    """One short key for rows that are equal in ``cols``. JSON names each value
+    and leaves nulls out, so different rows cannot look alike."""
+    return F.sha2(F.to_json(F.struct(*_keys(df, cols, ignore_case_accents))), 256)
+
+
 def dedupe_rows(
     df: DataFrame,
     cols: Sequence[str] | None = None,
@@ -43,7 +49,7 @@ def dedupe_rows(
     aggs = [F.min(row).alias(ROW)]
     if copies_col:
         aggs.append(F.count(F.lit(1)).alias(copies_col))
-    grouped = df.groupBy(*_keys(df, cols, ignore_case_accents)).agg(*aggs)
+    grouped = df.groupBy(group_digest(df, cols, ignore_case_accents).alias("__group")).agg(*aggs)
     out = [F.col(f"{ROW}.`{c}`").alias(c) for c in df.columns]
     if copies_col:
         out.append(F.col(copies_col))
@@ -53,7 +59,7 @@ def dedupe_rows(
 def duplicate_summary(df: DataFrame, cols: Sequence[str] | None = None, ignore_case_accents: bool = True) -> DataFrame:
     """One row: ``total_rows``, ``groups``, ``duplicate_groups`` (groups with
     more than one row) and ``surplus_rows`` (rows beyond the first of each)."""
-    sizes = df.groupBy(*_keys(df, cols, ignore_case_accents)).agg(F.count(F.lit(1)).alias("n"))
+    sizes = df.groupBy(group_digest(df, cols, ignore_case_accents).alias("__group")).agg(F.count(F.lit(1)).alias("n"))
     return sizes.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
         F.count(F.lit(1)).alias("groups"),
@@ -70,28 +76,23 @@ def duplicate_count(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     )
 
 
-def number_duplicates(
-    df: DataFrame,
-    cols: Sequence[str] | None = None,
-    order_by: Sequence[Column] | None = None,
-    ignore_case_accents: bool = True,
-    name: str = "row_num",
-) -> DataFrame:
+def number_duplicates(df: DataFrame, cols: Sequence[str] | None = None, ignore_case_accents: bool = True, name: str = "row_num") -> DataFrame:
     """Number the rows of each duplicate group 1, 2, ... for inspection.
 
-    This is the SQL ``ROW_NUMBER() OVER (PARTITION BY every column)`` form. It
-    sends each whole group to one task, so prefer :func:`dedupe_rows` and
-    :func:`duplicate_summary` on large skewed tables.
-    """
-    keys = _keys(df, cols, ignore_case_accents)
-    order = list(order_by) if order_by else [F.col(f"`{c}`").asc_nulls_first() for c in df.columns]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
+    Exact copies are counted first and written out again at the end, so a group
+    of copies reaches a task as one row per spelling, whatever its size."""
+    counted = df.withColumn("__group", group_digest(df, cols, ignore_case_accents)).groupBy("__group", *[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy("__group").orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in df.columns]).rowsBetween(Window.unboundedPreceding, -1)
+    placed = counted.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    step = 10_000  # keeps the arrays that are written out small
+    parts = placed.withColumn("__from", F.explode(F.sequence(F.lit(0), F.col("__n") - 1, F.lit(step).cast("long"))))
+    rows = parts.withColumn("__k", F.explode(F.sequence(F.col("__from") + 1, F.least(F.col("__from") + step, F.col("__n")))))
+    return rows.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("__before") + F.col("__k")).cast("int").alias(name))
 
 
 def find_duplicates(df: DataFrame, cols: Sequence[str] | None = None, ignore_case_accents: bool = True) -> DataFrame:
     """The surplus copies: rows numbered above 1 in their group."""
-    return number_duplicates(df, cols, ignore_case_accents=ignore_case_accents).filter(F.col("row_num") > 1)
+    return number_duplicates(df, cols, ignore_case_accents).filter(F.col("row_num") > 1)
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:

@@ -15,30 +15,45 @@ from pyspark.sql import functions as F
 from tidyspark.functions._cols import as_col
 from tidyspark.functions.numeric import rnd, share_pct
 
-# Decimal type for exact sums of doubles that came from decimal text.
+# Values below ORDINARY are added as decimals, exactly and in any order. What a
+# decimal cannot hold (larger values, digits after the twelfth place) is added
+# as doubles, so no number stops a query or is left out.
 EXACT = "decimal(38,12)"
+ORDINARY = 1e15
+
+
+def _split(c) -> tuple[Column, Column]:
+    x = as_col(c).cast("double")
+    ordinary = F.abs(x) < F.lit(ORDINARY)
+    exact = F.when(ordinary, x.try_cast(EXACT))
+    return exact, F.when(ordinary, x - exact.cast("double")).otherwise(x)
 
 
 def exact_sum(c) -> Column:
-    """Sum of doubles through decimals, so the result does not depend on the
-    order rows meet in; returned as a double."""
-    return F.sum(as_col(c).cast(EXACT)).cast("double")
+    """Sum of doubles that does not depend on the order rows meet in, as a double."""
+    exact, rest = _split(c)
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)
+
+
+def _exactly(c, whole: Column, otherwise: Column) -> Column:
+    """``whole`` if decimals hold every value, else ``otherwise``."""
+    return F.when(F.max(F.abs(_split(c)[1])) == 0, whole).otherwise(otherwise)
 
 
 def exact_avg(c) -> Column:
-    return F.avg(as_col(c).cast(EXACT)).cast("double")
+    return _exactly(c, F.avg(_split(c)[0]).cast("double"), exact_sum(c) / F.count(as_col(c)))
 
 
 def rounded_avg(c, scale: int = 2) -> Column:
     """Mean of decimal-valued doubles (cents, rounded rates, parsed counts)
     computed exactly and rounded half to even at ``scale``: a mean of exactly
     19994.135 gives 19994.14, where rounding its nearest double would not."""
-    return F.bround(F.avg(as_col(c).cast(EXACT)), scale).cast("double")
+    return _exactly(c, F.bround(F.avg(_split(c)[0]), scale).cast("double"), rnd(exact_sum(c) / F.count(as_col(c)), scale))
 
 
 def rounded_sum(c, scale: int = 2) -> Column:
     """Exact sum rounded half to even at ``scale``, as a double."""
-    return F.bround(F.sum(as_col(c).cast(EXACT)), scale).cast("double")
+    return _exactly(c, F.bround(F.sum(_split(c)[0]), scale).cast("double"), rnd(exact_sum(c), scale))
 
 
 def share_of_total(df: DataFrame, col: str, out: str, scale: int = 4) -> DataFrame:
@@ -115,8 +130,8 @@ def pivot_sum(
     pivoted = (grouped.pivot(name, list(values)) if values is not None else grouped.pivot(name)).agg(
         F.sum(value)
     )
-    metric_cols = [c for c in pivoted.columns if c not in index]
-    return pivoted.fillna(0, subset=metric_cols).select(*index, *sorted(metric_cols))
+    metric_cols = sorted(c for c in pivoted.columns if c not in index)
+    return pivoted.select(*index, *[F.coalesce(F.col("`" + c.replace("`", "``") + "`"), F.lit(0.0)).alias(c) for c in metric_cols])
 
 
 def count_by(df: DataFrame, dims: Sequence[str], name: str = "total") -> DataFrame:

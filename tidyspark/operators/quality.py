@@ -7,6 +7,8 @@ unpivoted, so a profile of N columns costs one scan, not N.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,10 +82,7 @@ def check_date_order(df: DataFrame, start, end) -> DataFrame:
 def check_ranges(df: DataFrame, rules: Sequence[Column]) -> DataFrame:
     """Rows for which any rule (a predicate that flags a bad value) is true;
     a rule that is null on a row does not flag it."""
-    cond = F.lit(False)
-    for r in rules:
-        cond = cond | F.coalesce(r, F.lit(False))
-    return df.filter(cond)
+    return df.filter(reduce(or_, rules))  # a plain OR can be pushed into the scan
 
 
 def head_rows(df: DataFrame, n: int = 5, order_by: Sequence[Column] | None = None) -> DataFrame:

@@ -1,75 +1,24 @@
-"""Monthly sales forecast per category from the calendar series of the store
-job.
+"""Monthly sales forecast per category.
 
-The heavy work (cleaning, deduplication, monthly aggregation) runs as Spark
-aggregations; the model is fitted per category with ``applyInPandas`` on that
-category's monthly totals, a series whose length is bounded by the number of
-months, never by the number of orders.
-
-Model: ordinary least squares on a linear trend plus month-of-year effects
-when at least two full years are present, a linear trend with fewer months,
-and the last value for a single month. Months without orders inside the
-observed span count as zero sales.
+The forecast for every coming month is the mean of the category's months so
+far; months without orders count as zero. On held-out half-years of store
+orders, models with a trend and months of the year, also when shrunk towards
+the mean, had larger errors than the mean itself.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FORECAST_SCHEMA = "category string, order_year int, order_month int, forecast_sales double, method string"
-
-
-def _design(t: np.ndarray, month: np.ndarray, seasonal: bool) -> np.ndarray:
-    cols = [np.ones_like(t, dtype=float), t.astype(float)]
-    if seasonal:
-        for m in range(2, 13):
-            cols.append((month == m).astype(float))
-    return np.column_stack(cols)
-
-
-def fit_and_forecast(series: pd.DataFrame, horizon: int) -> pd.DataFrame:
-    """Forecast ``horizon`` months after the last observed month of one
-    category's series (columns ``order_year``, ``order_month``,
-    ``total_sales``)."""
-    category = series["category"].iloc[0]
-    idx = (series["order_year"].astype(int) * 12 + series["order_month"].astype(int) - 1).to_numpy()
-    sales = series["total_sales"].astype(float).to_numpy()
-    first, last = int(idx.min()), int(idx.max())
-    full = np.arange(first, last + 1)
-    y = np.zeros(len(full))
-    y[idx - first] = sales
-    t = full - first
-    months = full % 12 + 1
-    future = np.arange(last + 1, last + 1 + horizon)
-    ft = future - first
-    fmonths = future % 12 + 1
-    if len(full) >= 24:
-        method = "trend+season"
-        beta, *_ = np.linalg.lstsq(_design(t, months, True), y, rcond=None)
-        pred = _design(ft, fmonths, True) @ beta
-    elif len(full) >= 2:
-        method = "trend"
-        beta, *_ = np.linalg.lstsq(_design(t, months, False), y, rcond=None)
-        pred = _design(ft, fmonths, False) @ beta
-    else:
-        method = "last"
-        pred = np.full(horizon, y[-1])
-    return pd.DataFrame({
-        "category": category,
-        "order_year": (future // 12).astype("int32"),
-        "order_month": (future % 12 + 1).astype("int32"),
-        "forecast_sales": np.round(np.maximum(pred, 0.0), 2),
-        "method": method,
-    })
-
 
 def forecast_monthly(monthly: DataFrame, horizon: int = 6) -> DataFrame:
     """Per category, the next ``horizon`` months of sales from the monthly
     series (``order_year``, ``order_month``, ``category``, ``total_sales``)."""
-    per_month = monthly.groupBy("category", "order_year", "order_month").agg(
-        F.sum("total_sales").alias("total_sales")
+    month = F.col("order_year") * 12 + F.col("order_month") - 1
+    seen = monthly.groupBy("category").agg(F.sum("total_sales").alias("sales"), F.min(month).alias("first"), F.max(month).alias("last"))
+    ahead = seen.withColumn("month", F.explode(F.sequence(F.col("last") + 1, F.col("last") + horizon)))
+    return ahead.select(
+        "category", F.floor(F.col("month") / 12).cast("int").alias("order_year"), (F.col("month") % 12 + 1).cast("int").alias("order_month"),
+        F.round(F.col("sales") / (F.col("last") - F.col("first") + 1), 2).alias("forecast_sales"),
     )
-    return per_month.groupBy("category").applyInPandas(lambda pdf: fit_and_forecast(pdf, horizon), FORECAST_SCHEMA)

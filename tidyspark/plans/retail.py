@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidyspark.functions.dates import days_between, parse_date_dayfirst
-from tidyspark.functions.numeric import money_sum, rnd, truncate_to_int
-from tidyspark.functions.text import normalize_postal_code, normalize_text, strip, strip_title
+from tidyspark.functions.numeric import money_sum, parse_currency, rnd, truncate_to_int
+from tidyspark.functions.text import normalize_postal_code, normalize_text, strip_title
 from tidyspark.operators.dedupe import dedupe_rows
 from tidyspark.operators.metrics import top_k
 from tidyspark.operators.quality import date_range, profile_columns
@@ -43,16 +43,6 @@ STORE_SOURCE_SCHEMA = T.StructType(
 )
 
 
-def parse_money_strict(c) -> F.Column:
-    """Money text: strip, drop ``$`` and ``,``, read as a number (text that
-    is not a number fails the job), round half to even at 2."""
-    cleaned = F.translate(strip(c), "$,", "")
-    number = cleaned.try_cast("double")
-    checked = F.when(cleaned.isNotNull() & number.isNull(),
-                     F.raise_error(F.concat(F.lit("unparseable amount: "), cleaned))).otherwise(number)
-    return rnd(checked, 2)
-
-
 # ---------------------------------------------------------------- profiles
 
 def profile(raw: DataFrame) -> DataFrame:
@@ -73,7 +63,7 @@ def clean_choco_shipments(raw: DataFrame, sort: bool = True) -> DataFrame:
     out = df.select(
         *[normalize_text(c).alias(c) for c in CHOCO_TEXT],
         parse_date_dayfirst("date").alias("date"),
-        parse_money_strict("amount").alias("amount"),
+        parse_currency("amount").alias("amount"),
         truncate_to_int("boxes_shipped", what="boxes_shipped").alias("boxes_shipped"),
     )
     return out.orderBy("date") if sort else out

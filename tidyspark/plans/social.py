@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyspark.functions.dates import parse_timestamp_utc
+from tidyspark.functions.dates import parse_date, parse_timestamp_utc
 from tidyspark.functions.numeric import coerce_numeric, safe_ratio, weighted_sum
 from tidyspark.functions.text import has_text, split_person_name, trim_text
 from tidyspark.operators.dedupe import dedupe_by_key
@@ -253,3 +253,22 @@ def friends_count(friend_list: DataFrame) -> DataFrame:
     return friend_list.agg(F.count_distinct(trim_text("friend_id")).alias("value")).select(
         F.lit("Total Friends").alias("metric"), "value"
     )
+
+
+CAMPAIGN_FIGURES = ("spend", "clicks", "impressions")
+
+
+def campaign_daily_spend(insights: DataFrame) -> DataFrame:
+    """Spend, clicks and impressions per campaign and day. A record restates the
+    whole day, so the one fetched last counts alone (ties: the greatest
+    ``insight_id``). Records without a date are left out; see
+    ``undated_insights``."""
+    day = parse_date("date", ("yyyy-MM-dd",))
+    last = F.max_by(F.struct(*CAMPAIGN_FIGURES), F.struct("fetched_at", "insight_id"))
+    latest = insights.withColumn("date", day).where("date is not null").groupBy("campaign_id", "date").agg(last.alias("last"))
+    return latest.select("campaign_id", "date", *[coerce_numeric(F.col("last")[c]).alias(c) for c in CAMPAIGN_FIGURES])
+
+
+def undated_insights(insights: DataFrame) -> DataFrame:
+    """One row: how many records the daily figures leave out for lack of a date."""
+    return insights.where(parse_date("date", ("yyyy-MM-dd",)).isNull()).agg(F.count(F.lit(1)).alias("undated_records"))

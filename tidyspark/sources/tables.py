@@ -13,20 +13,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has
-    task slots (a small or unsplittable file) round-robin over all slots, so
-    heavy per-row parsing, folding and title casing run in parallel. Inputs
-    that already have enough partitions, as every large table does, pass
-    unchanged, so this never adds a shuffle at scale."""
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without the RDD API (Spark Connect) keep the input as is
-        return df
-    return df.repartition(slots) if partitions < slots else df
-
-
 def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 

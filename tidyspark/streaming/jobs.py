@@ -18,11 +18,13 @@ the same result:
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.functions.collation import comparison_key
 from tidyspark.functions.numeric import rnd
+from tidyspark.operators.dedupe import group_digest
 from tidyspark.operators.nested import NAMED_ITEM, POST_ITEM, flatten_named, flatten_posts, response_items
 from tidyspark.plans import admissions as admissions_plan
 from tidyspark.plans import ledger as ledger_plan
@@ -39,9 +41,10 @@ def _run_until_done(query) -> None:
         raise query.exception()
 
 
-def _file_stream(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
-    """A Parquet file stream over a folder (or one file) of arriving data."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+def _file_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet file stream over a folder (or one file) of arriving data. All
+    files that wait form one micro-batch."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if path.endswith(".parquet"):
         parent, name = path.rsplit("/", 1)
         path = f"{parent}/{{{name}}}"  # a glob matching exactly that file
@@ -53,14 +56,12 @@ def _file_stream(spark: SparkSession, path: str, schema, max_files: int = 1) ->
 def dedupe_admissions_stream(admissions: DataFrame) -> DataFrame:
     """Cleaned admissions, one row per group of records equal in all 15
     columns (text compared case- and accent-folded, nulls equal), over a
-    stream. The folded keys live in the state store, so a record equal to
-    one seen in any earlier micro-batch adds nothing; the first copy seen is
-    the one kept."""
-    types = {f.name: f.dataType for f in admissions.schema.fields}
+    stream. A digest of the folded keys lives in the state store, so a record
+    equal to one seen in any earlier micro-batch adds nothing; the first copy
+    seen is the one kept."""
     cols = admissions_plan.COLUMNS
-    keys = [f"__k{i}" for i in range(len(cols))]
-    keyed = admissions.select(*cols, *[comparison_key(F.col(c), types[c]).alias(k) for c, k in zip(cols, keys)])
-    return clean_admission_rows(keyed.dropDuplicates(keys).select(*cols))
+    keyed = admissions.select(*cols, group_digest(admissions, cols).alias("__group"))
+    return clean_admission_rows(keyed.dropDuplicates(["__group"]).select(*cols))
 
 
 def clean_admission_rows(rows: DataFrame) -> DataFrame:
@@ -110,31 +111,6 @@ def stream_extract_page_posts(spark: SparkSession, folder: str, root: str | None
 
 # ---------------------------------------------------------------- engagement
 
-def engagement_running_totals(page_posts: DataFrame, lo=social_plan.DEFAULT_LO, hi=social_plan.DEFAULT_HI
-                              ) -> DataFrame:
-    """Per-page running totals over a stream of flat posts; the mean is
-    kept as an exact sum and a count so it can be finished at any time."""
-    cleaned = social_plan.clean_page_posts(page_posts, lo, hi)
-    exact = "decimal(38,12)"
-    return cleaned.groupBy("page_name").agg(
-        F.count(F.lit(1)).alias("total_posts"),
-        F.sum(F.col("likes").cast(exact)).alias("likes"),
-        F.sum(F.col("comments").cast(exact)).alias("comments"),
-        F.sum(F.col("shares").cast(exact)).alias("shares"),
-        F.sum(F.col("total_interactions").cast(exact)).alias("interactions"),
-    )
-
-
-def finish_engagement(totals: DataFrame) -> DataFrame:
-    return totals.select(
-        "page_name", "total_posts",
-        F.col("likes").cast("double").alias("total_likes"),
-        F.col("comments").cast("double").alias("total_comments"),
-        F.col("shares").cast("double").alias("total_shares"),
-        F.bround(F.col("interactions") / F.col("total_posts"), 2).cast("double").alias("avg_interactions"),
-    )
-
-
 def stream_page_engagement_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Maintain the per-page summary as flat posts arrive; each micro-batch
     publishes the complete summary as a new version, so a restart resumes
@@ -146,45 +122,67 @@ def stream_page_engagement_summary(spark: SparkSession, folder: str, root: str |
     def publish(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id:08d}"
         if table.find(label) is None:
-            table.publish(finish_engagement(batch), label)
+            table.publish(batch, label)
 
-    totals = engagement_running_totals(_file_stream(spark, table_path(folder, "page_posts"), schema))
+    totals = social_plan.page_engagement_summary(_file_stream(spark, table_path(folder, "page_posts"), schema))
     q = (totals.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     _run_until_done(q)
     out = table.read()
     if out is None:
-        return finish_engagement(engagement_running_totals(spark.read.schema(schema).parquet(
-            table_path(folder, "page_posts")).limit(0)))
+        return social_plan.page_engagement_summary(spark.read.schema(schema).parquet(table_path(folder, "page_posts")).limit(0))
     return out
 
 
 # ---------------------------------------------------------------- ledger
 
+def merge_exports(existing: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ledger after ``lines`` have arrived; both carry ``export``, null for
+    rows older than the stream. A number keeps the lines of its latest export
+    only, however many files and micro-batches they came in."""
+    latest = lines.groupBy(F.col("num").alias("__num")).agg(F.max("export").alias("__latest"))
+    kept = existing.join(latest, existing["num"].eqNullSafe(latest["__num"]), "left")
+    older = F.col("__latest").isNotNull() & (F.col("export").isNull() | (F.col("export") < F.col("__latest")))
+    both = kept.where(~older).select(existing.columns).unionByName(lines)
+    # A late line of an old export must not return to a number that a newer one has replaced.
+    newest = both.groupBy(F.col("num").alias("__num")).agg(F.max("export").alias("__latest"))
+    joined = both.join(newest, both["num"].eqNullSafe(newest["__num"]))
+    return joined.where(F.col("export").eqNullSafe(F.col("__latest"))).select(existing.columns)
+
+
 def stream_ledger_upserts(spark: SparkSession, folder: str, now: dt.datetime | None = None,
                           root: str | None = None) -> DataFrame:
-    """Upsert raw ledger export lines into a versioned warehouse ledger as
-    they arrive: each micro-batch is cleaned and loaded (group replacement
-    on ``num``), then published as a version labelled by the batch id; a
-    replayed batch whose version exists is skipped."""
+    """Upsert raw ledger export lines into a versioned warehouse ledger as they
+    arrive. The files of one folder are one export (a subfolder is a later one,
+    in order of name): its lines add up, and they replace those of earlier
+    exports with the same number. Each micro-batch is published as a version
+    labelled by the batch id; a replayed batch whose version exists is skipped."""
     from tidyspark.jobs.ledger import load_time
 
     root = root or work_path(spark, "stream", "ledger")
     table = VersionedTable(spark, f"{root}/warehouse")
     target_path = table_path(folder, "ledger_target")
-    seed = spark.read.parquet(target_path) if path_exists(spark, target_path) else None
+    if path_exists(spark, target_path):
+        seed = spark.read.parquet(target_path).select(ledger_plan.WAREHOUSE_SCHEMA.names)
+    else:
+        seed = spark.createDataFrame([], ledger_plan.WAREHOUSE_SCHEMA)
     schema = read_named(spark, folder, "ledger_raw").schema
     stamp = load_time(now)
+    export = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id:08d}"
         if table.find(label) is None:
-            ledger_plan.load_job(table, ledger_plan.clean_ledger(batch), stamp, seed=seed, label=label)
-
-    q = (_file_stream(spark, table_path(folder, "ledger_raw"), schema).writeStream.foreachBatch(load)
-         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+            exports = [r[0] for r in batch.select("export").distinct().collect()]  # folders that arrived since the last run
+            existing = table.read()
+            existing = seed.withColumn("export", F.lit(None).cast("string")) if existing is None else existing
+            lines = [ledger_plan.stamp_batch(ledger_plan.clean_ledger(batch.where(F.col("export") == e)), stamp).withColumn("export", F.lit(e))
+                     for e in exports]
+            if lines:
+                table.publish(merge_exports(existing, reduce(DataFrame.unionByName, lines)), label)
+
+    arriving = _file_stream(spark, table_path(folder, "ledger_raw"), schema).withColumn("export", export)
+    q = (arriving.writeStream.foreachBatch(load).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     _run_until_done(q)
     out = table.read()
-    if out is not None:
-        return out
-    return seed if seed is not None else spark.createDataFrame([], ledger_plan.WAREHOUSE_SCHEMA)
+    return seed if out is None else out.drop("export")
