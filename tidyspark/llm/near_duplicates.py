@@ -5,7 +5,7 @@
    differences, so some part must be equal in both. Sets of a size band that
    agree in a part are candidates; unrelated documents practically never do.
 3. Candidate groups are compared with their most central set. Only what is not
-   similar to it is compared further, in tiles of size-sorted blocks. Counts of
+   similar to it is compared further, in tiles of blocks of like size. Counts of
    differing bits in hashed bitmaps bound the overlap from above; pairs that
    pass get the exact intersection.
 4. Links that pass give the components.
@@ -21,7 +21,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyspark.llm.components import components
@@ -35,7 +35,8 @@ PARTS = 48
 # matched by their least shingles as well.
 FEW_PARTS = 24
 BITS = 4096
-BLOCK = 256  # sets on each side of a tile
+BLOCK = 256  # sets on each side of a tile, on average at most
+SIZE_BANDS = 10  # per factor e of set size
 
 
 def _number(x: int) -> np.uint64:
@@ -189,8 +190,11 @@ def _links(sets: DataFrame, central: DataFrame, percent: int) -> DataFrame:
 
     # What is not similar to the centre meets the rest of its cluster in tiles.
     open_ = compared.join(compared.where("not linked").select("cluster").distinct(), "cluster", "left_semi")
-    by_size = Window.partitionBy("cluster", "linked").orderBy("size", "node")
-    placed = written(open_.withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK)), "blocks")
+    # A tile side is a band of sizes, cut by hash into blocks if it is large.
+    banded = open_.withColumn("band", F.floor(F.log("size") * SIZE_BANDS))
+    counted = banded.groupBy("cluster", "linked", "band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    block = F.shiftleft("band", 40) + F.pmod(F.xxhash64("node"), "blocks")
+    placed = written(banded.join(counted, ["cluster", "linked", "band"]).select("cluster", "node", "linked", "size", block.alias("block")), "blocks")
     blocks = placed.groupBy("cluster", "linked", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     a, b = blocks.where("not linked").alias("a"), blocks.alias("b")
     near = (F.col("a.cluster") == F.col("b.cluster")) & (F.col("b.linked") | (F.col("b.block") >= F.col("a.block"))) \
@@ -227,10 +231,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     no shingles and stay alone. Other columns are not read."""
     keyed = docs.select(row_key(id_column, text_column).alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     sketch = written(_sketch(keyed, words, percent), "sketches")
-    same_key = Window.partitionBy("key")
-    met = (sketch.select("node", F.explode("keys").alias("key")).withColumn("hub", F.min("node").over(same_key))
-           .withColumn("sets", F.count("*").over(same_key)).where("sets > 1").groupBy("node", "hub").agg(F.sum("sets").alias("weight")))
-    met = written(met, "candidates")
+    keys = sketch.select("node", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("sets")).where("sets > 1")
+    met = written(keys.join(shared, "key").groupBy("node", "hub").agg(F.sum("sets").alias("weight")), "candidates")
     clusters = components(met.select(F.col("node").alias("a"), F.col("hub").alias("b")))
     placed = written(clusters.select(F.col("id").alias("node"), F.col("component").alias("cluster")).join(met.groupBy("node").agg(F.sum("weight").alias("weight")), "node", "left"), "clusters")
     central = placed.groupBy("cluster").agg(F.max_by("node", F.struct(F.coalesce("weight", F.lit(0)), "node")).alias("centre"))
