@@ -9,6 +9,7 @@ counts of all other blocks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,12 +51,13 @@ def _counted(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return keys, own, index[: len(words)], index[len(words) :], first
 
 
-def _ratios(pair: np.ndarray, context: np.ndarray, word: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray]:
-    """The context's bucket, and how many times likelier a word is after its
-    predecessor than anywhere, as a rounded logarithm."""
+def _ratios(pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The context's bucket, and the rounded logarithm of the pair's frequency
+    after the context over the word's count. Times the size of the corpus, that
+    is how much likelier the word is after its predecessor than anywhere."""
     bucket = np.ceil(np.log2(context + 1.0)).astype(np.uint8)
     with np.errstate(divide="ignore", invalid="ignore"):
-        ratio = np.log10(pair / context * scale / (word + 1.0)) * PRECISION
+        ratio = np.log10(pair / context / (word + 1.0)) * PRECISION
     return bucket, np.where(pair > 0, np.rint(ratio), UNSEEN).astype("<i2")
 
 
@@ -68,11 +70,14 @@ def _read(column: pa.Array, sizes: pa.Array, kind: str) -> list[np.ndarray]:
     return [np.frombuffer(pa.decompress(b, n * width, "zstd", asbytes=True), kind) for b, n in zip(column.to_pylist(), sizes.to_pylist())]
 
 
-def learn_weights(buckets: np.ndarray, ratios: np.ndarray, times: np.ndarray) -> np.ndarray:
+def _likelier(ratios: np.ndarray, scale: float) -> np.ndarray:
+    return np.where(ratios == UNSEEN, 0.0, scale * 10.0 ** (ratios / PRECISION))
+
+
+def learn_weights(buckets: np.ndarray, likelier: np.ndarray, times: np.ndarray) -> np.ndarray:
     """For each bucket of contexts, the weight of the pair frequency that makes
     the held-out tokens likeliest."""
     weights = np.full(BUCKETS, 0.5)
-    likelier = np.where(ratios == UNSEEN, 0.0, 10.0 ** (ratios / PRECISION))
     total = np.bincount(buckets, times, BUCKETS)
     for _ in range(ROUNDS):
         part = weights[buckets] * likelier
@@ -101,7 +106,7 @@ def score(docs: DataFrame, trains: Column, id_column: str = "doc_id", text_colum
         return questions(block.column("block")[0].as_py(), n, keys, own)
 
     def totals(n_keys: int, index: np.ndarray, own: np.ndarray) -> np.ndarray:
-        return np.bincount(index, own, n_keys).astype("<u4")[index]
+        return np.bincount(index, own, n_keys).astype("<u8")[index]
 
     def size(keys: np.ndarray, index: np.ndarray, own: np.ndarray) -> list[int]:
         """Training tokens and distinct ones."""
@@ -110,23 +115,22 @@ def score(docs: DataFrame, trains: Column, id_column: str = "doc_id", text_colum
 
     def predict(block: pa.Table, replies: pa.Table) -> pa.Table:
         _, own, word, pair, first = _counted(block)
-        total, (train_tokens, distinct) = read_answers(replies, "<u4", 2)
+        total, sizes = read_answers(replies, "<u8", 2)
         total, own = total.astype(np.int64), own.astype(np.int64)
-        scale = float(train_tokens + distinct + 1)
         context = np.roll(word, 1)
         closing = word[first[1:] - 1]
         context[first[:-1]] = closing
-        bucket, ratio = _ratios(total[pair], total[context], total[word], scale)
+        bucket, ratio = _ratios(total[pair], total[context], total[word])
         other = total - own
         trains = np.repeat(block.column("trains").to_numpy(), np.diff(first))
-        held = _ratios(other[pair[trains]], other[context[trains]], other[word[trains]], scale)
+        held = _ratios(other[pair[trains]], other[context[trains]], other[word[trains]])
         cells, times = np.unique(held[0].astype(np.int64) << 16 | (held[1].astype(np.int64) - UNSEEN), return_counts=True)
         per_text = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[first])
         m = block.num_rows
         columns = {
             "doc_id": block.column("doc_id").combine_chunks(), "trains": block.column("trains").combine_chunks(), "n_tokens": pa.array(np.diff(first), pa.int64()),
-            "n_known": pa.array(per_text(total[word] > 0), pa.int64()), "train_tokens": pa.array([int(train_tokens)] * m, pa.int64()),
-            "base_score": pa.array([float(np.sum(np.log10((total[word[a:b]] + 1) / scale))) for a, b in zip(first, first[1:])], pa.float64()),
+            "n_known": pa.array(per_text(total[word] > 0), pa.int64()), "sizes": pa.array([sizes.tolist()] + [None] * (m - 1), pa.list_(pa.int64())),
+            "word_counts": pa.array([float(np.sum(np.log10(total[word[a:b]] + 1.0))) for a, b in zip(first, first[1:])], pa.float64()),
             "buckets": pa.array([_zstd(bucket[a:b]) for a, b in zip(first, first[1:])], pa.binary()),
             "ratios": pa.array([_zstd(ratio[a:b]) for a, b in zip(first, first[1:])], pa.binary()),
             "held_out": pa.array([[{"cell": c, "times": t} for c, t in zip(cells.tolist(), times.tolist())]] + [None] * (m - 1), _CELLS)}
@@ -134,19 +138,22 @@ def score(docs: DataFrame, trains: Column, id_column: str = "doc_id", text_colum
 
     counts = answered(blocks.groupBy("block").applyInArrow(ask, QUESTION), "<u4", totals, size)
     told = written(blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
-        predict, f"doc_id {id_type}, trains boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "
+        predict, f"doc_id {id_type}, trains boolean, n_tokens bigint, n_known bigint, sizes array<bigint>, word_counts double, "
                  "buckets binary, ratios binary, held_out array<struct<cell:bigint,times:bigint>>"), "predictions")
+    train_tokens, distinct = (n or 0 for n in told.agg(F.sum(F.col("sizes")[0]), F.sum(F.col("sizes")[1])).first())
+    scale = float(train_tokens + distinct + 1)
     # At most 48 buckets times the rounded ratios, whatever the size of the corpus.
     cells = np.array(told.select(F.explode("held_out").alias("c")).groupBy("c.cell").agg(F.sum("c.times")).collect(), np.int64).reshape(-1, 2)
-    weights = learn_weights(cells[:, 0] >> 16, (cells[:, 0] & 0xFFFF) + UNSEEN, cells[:, 1])
+    weights = learn_weights(cells[:, 0] >> 16, _likelier((cells[:, 0] & 0xFFFF) + UNSEEN, scale), cells[:, 1])
 
     def add(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for sizes, buckets, ratios in batches:
             gains = []
             for b, r in zip(_read(buckets, sizes, "u1"), _read(ratios, sizes, "<i2")):
-                likelier = np.where(r == UNSEEN, 0.0, 10.0 ** (r / PRECISION))
-                gains.append(float(np.sum(np.log10(weights[b] * likelier + 1 - weights[b]))))
+                gains.append(float(np.sum(np.log10(weights[b] * _likelier(r, scale) + 1 - weights[b]))))
             yield pa.array(gains, pa.float64())
 
     gain = F.arrow_udf(add, "double")("n_tokens", "buckets", "ratios")
-    return told.withColumn("score", F.col("base_score") + gain).drop("buckets", "ratios", "held_out")
+    base = F.col("word_counts") - F.col("n_tokens") * F.lit(math.log10(scale))
+    return (told.select("*", F.lit(train_tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + gain).alias("score"))
+            .select("doc_id", "trains", "n_tokens", "n_known", "train_tokens", "base_score", "score"))

@@ -8,7 +8,8 @@ packed array, and gets back one value per key, in the same order.
 
 Documents fall into blocks by a hash of their content, so no source, language
 or group of copies can fill one; keys are distinct per block, so a frequent key
-costs a shard one entry per block.
+costs a shard one entry per block. A block only writes to shards it has keys
+for, so messages never outnumber keys, however many blocks and shards there are.
 """
 
 from __future__ import annotations
@@ -53,10 +54,12 @@ def in_blocks(docs: DataFrame, text_column: str = "text") -> tuple[DataFrame, in
 
 
 def questions(block: int, shards: int, keys: np.ndarray, facts: np.ndarray) -> pa.Table:
-    """One row per shard with its part of the sorted ``keys`` and of ``facts``."""
-    cuts = np.searchsorted(keys, np.array([(s << 64) // shards for s in range(1, shards)], np.uint64))
-    parts = list(zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)]))
-    return pa.table({"block": pa.array([block] * shards, pa.int64()), "shard": pa.array(range(shards), pa.int64()),
+    """One row for each shard that some of the sorted ``keys`` fall in, with
+    those keys and their ``facts``; a block without keys writes one empty row."""
+    half = np.uint64(32)
+    shard, first = np.unique((keys >> half) * np.uint64(shards) >> half, return_index=True) if len(keys) else ([0], [0])
+    parts = list(zip(first, [*first[1:], len(keys)]))
+    return pa.table({"block": pa.array([block] * len(parts), pa.int64()), "shard": pa.array(np.asarray(shard, np.int64)),
                      "keys": pa.array([pack_keys(keys[a:b]) for a, b in parts], pa.binary()),
                      "facts": pa.array([pack(facts[a:b]) for a, b in parts], pa.binary())})
 
@@ -68,17 +71,20 @@ def answered(asked: DataFrame, fact_type: str, answer: Callable[[int, np.ndarray
     ``answer`` gets the number of distinct keys and, for each entry, the index
     of its key and its fact. It returns a value per entry; a block that gets
     true or false receives the keys that are true. ``summary`` gets the distinct
-    keys, too, and may add whole numbers about the shard for every block."""
+    keys, too, and gives whole numbers about the shard. They go to its first
+    block, and zeros to the others, so the sums over all blocks are those over
+    all shards."""
 
     def reply(shard: pa.Table) -> pa.Table:
         keys = [unpack_keys(k.as_py()) for k in shard.column("keys")]
         distinct, index = np.unique(np.concatenate(keys), return_inverse=True)
         facts = np.concatenate([unpack(f.as_py(), fact_type) for f in shard.column("facts")])
         values = answer(len(distinct), index, facts)
-        head = np.array(summary(distinct, index, facts) if summary else [], "<i8").tobytes()
+        told = np.array(summary(distinct, index, facts) if summary else [], "<i8")
+        first = int(np.argmin(shard.column("block").to_numpy()))  # the same one if the task runs again
         ends = np.cumsum([len(k) for k in keys])
         parts = [values[e - len(k) : e] for k, e in zip(keys, ends)]
-        replies = [head + (pack_keys(k[v]) if v.dtype == bool else pack(v)) for k, v in zip(keys, parts)]
+        replies = [(told * (i == first)).tobytes() + (pack_keys(k[v]) if v.dtype == bool else pack(v)) for i, (k, v) in enumerate(zip(keys, parts))]
         return pa.table({"block": shard.column("block"), "shard": shard.column("shard"), "facts": pa.array(replies, pa.binary())})
 
     return asked.groupBy("shard").applyInArrow(reply, ANSWER)
