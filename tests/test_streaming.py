@@ -55,6 +55,14 @@ def test_page_posts_stream_waits_for_late_listings(spark, data_dir, scratch):
     got = jobs.stream_extract_page_posts(spark, src, state)
     expected = social.extract_page_posts(responses)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
+    # Made up: a listed page gets a second name, which all its posts show as well.
+    page = expected.first().page_id
+    body = f'{{"data": [{{"id": "{page}", "name": "Second name"}}]}}'
+    renamed = responses.filter(F.col("endpoint") == "pages").limit(1).withColumn("body", F.lit(body))
+    land(renamed, src, "api_pages", 1)
+    expected = Counter(tuple(r) for r in social.extract_page_posts(responses.unionByName(renamed)).collect())
+    for _ in range(2):  # the second run is a restart without new files
+        assert Counter(tuple(r) for r in jobs.stream_extract_page_posts(spark, src, state).collect()) == expected
 
 
 def test_engagement_stream_equals_batch(spark, data_dir, scratch):

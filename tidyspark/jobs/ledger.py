@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyspark.plans import ledger as plan
 from tidyspark.session import work_path
-from tidyspark.sources.files import path_exists
-from tidyspark.sources.tables import FILE_ORDER, read_named, read_named_ordered, table_path
+from tidyspark.sources.files import path_exists, write_csv
+from tidyspark.sources.tables import FILE_ORDER, read_landed, read_named, read_named_ordered, table_path
 from tidyspark.sources.versioned import VersionedTable
 
 
@@ -126,3 +126,17 @@ def ledger_replay_by_month(spark: SparkSession, folder: str, now: dt.datetime |
     final = plan.replay_by_month(spark, _batch(spark, folder), table, load_time(now), _existing(spark, folder),
                                  f"{root}/batches")
     return final if final is not None else spark.createDataFrame([], plan.WAREHOUSE_SCHEMA)
+
+
+def run_clean_ledger(spark: SparkSession, folder: str, out_dir: str, keyed: bool = False) -> dict[str, DataFrame]:
+    """The cleaning job: clean the landed export (Parquet or headed CSV) and
+    write the cleaned lines, their null audit and their summary as headed CSV.
+    ``keyed`` keeps the first line of each number. A missing export fails."""
+    raw = read_landed(spark, folder, "ledger_raw", ordered=keyed)
+    if raw is None:
+        raise FileNotFoundError(f"no ledger_raw export in {folder}")
+    out = out_dir.rstrip("/")
+    found = plan.clean_job(spark, raw, f"{out}/cleaned", keyed, FILE_ORDER)
+    for name in ("null_audit", "summary"):
+        write_csv(found[name], f"{out}/{name}")
+    return found

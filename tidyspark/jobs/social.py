@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidyspark.plans import social as plan
 from tidyspark.operators.quality import step_audit
 from tidyspark.sources.files import path_exists, write_csv
-from tidyspark.sources.tables import FILE_ORDER, read_named, read_named_ordered, table_path, with_file_order
+from tidyspark.sources.tables import FILE_ORDER, read_named, read_landed, read_named_ordered, table_path
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,43 +143,39 @@ def run_extract(spark: SparkSession, folder: str, out_dir: str) -> dict[str, Dat
 
 def run_transform(spark: SparkSession, folder: str, out_dir: str, lo=plan.DEFAULT_LO, hi=plan.DEFAULT_HI
                   ) -> dict[str, DataFrame]:
-    """The transform job over the flat extracts: every detail and summary
+    """The transform job over the flat extracts (Parquet or headed CSV): every detail and summary
     table written as headed CSV (an empty input still writes its header),
     plus an audit of the rows each filter removed. A missing input table
     skips its part of the job."""
     out: dict[str, DataFrame] = {}
     audits = []
 
-    def optional(name: str) -> DataFrame | None:
-        path = table_path(folder, name)
-        return spark.read.parquet(path) if path_exists(spark, path) else None
-
-    posts = optional("page_posts")
+    posts = read_landed(spark, folder, "page_posts")
     if posts is not None:
         out["page_posts_transformed"] = plan.transform_page_posts(posts, lo, hi)
         out["page_posts_summary"] = plan.page_engagement_summary(posts, lo, hi)
         audits.append(step_audit(posts, plan.clean_page_posts(posts, lo, hi), "page_posts date filter"))
-    responses = optional("api_pages")
+    responses = _responses(spark, folder) if path_exists(spark, table_path(folder, "api_pages")) else None
     if responses is not None:
         own = plan.extract_own_posts(responses)
         detail = plan.transform_own_posts(own, lo, hi)
         out["my_posts_transformed"] = detail
         out["my_posts_daily_summary"] = plan.own_posts_daily_summary(detail)
         audits.append(step_audit(own, detail, "my_posts date filter"))
-    insights = optional("page_insights")
+    insights = read_landed(spark, folder, "page_insights")
     if insights is not None:
         out["page_insights_transformed"] = plan.transform_insights(insights, lo, hi)
         out["page_insights_pivot"] = plan.insights_wide_pivot(insights, lo, hi)
         out["page_insights_daily"] = plan.insights_daily_totals(insights, lo, hi)
-    campaigns = optional("ad_campaigns")
+    campaigns = read_landed(spark, folder, "ad_campaigns")
     if campaigns is not None:
         detail = plan.transform_campaigns(campaigns, lo, hi)
         out["campaigns_transformed"] = detail
         out["campaigns_by_objective"] = plan.campaigns_by_objective(detail)
         out["campaigns_by_account"] = plan.campaigns_by_account(detail)
-    friends = optional("friend_list")
+    friends = read_landed(spark, folder, "friend_list", ordered=True)
     if friends is not None:
-        contacts = plan.transform_friends(with_file_order(friends), FILE_ORDER)
+        contacts = plan.transform_friends(friends, FILE_ORDER)
         out["friends_transformed"] = contacts
         out["friends_summary"] = plan.friends_count(friends)
         audits.append(step_audit(friends, contacts, "friends duplicates"))

@@ -76,7 +76,7 @@ def read_csv_as_text(
 
 def mask_null_tokens(df: DataFrame, null_tokens: Iterable[str] = LEDGER_NULL_TOKENS) -> DataFrame:
     tokens = list(null_tokens)
-    return df.select(*[mask_tokens_of(c, tokens).alias(c) for c in df.columns])
+    return df.select(*[mask_tokens_of(c, tokens).alias(c) for c in df.columns]) if tokens else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -7,8 +7,8 @@ the same result:
 
 * admissions dedupe: ``dropDuplicates`` on the case- and accent-folded keys,
   held in the state store, appending new groups to a Parquet sink;
-* page posts: a stream-stream inner join of post items with the deduplicated
-  page listings; Spark holds posts in join state until their page is listed;
+* page posts: each micro-batch joins new posts with all known pages and
+  earlier posts with new pages, so nothing waits in memory;
 * engagement summary: a streaming aggregation in complete mode, published as
   a new table version per micro-batch;
 * ledger upserts: each micro-batch is one ledger load, published as a table
@@ -22,6 +22,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidyspark.functions.numeric import rnd
 from tidyspark.operators.dedupe import group_digest
@@ -84,29 +85,53 @@ def stream_admissions_dedupe(spark: SparkSession, folder: str, root: str | None
 
 # ---------------------------------------------------------------- page posts
 
-def page_posts_stream(responses: DataFrame) -> DataFrame:
-    """Flat page posts joined to page listings, over a stream of landed
-    responses. Listings are deduplicated on ``(id, name)`` so a page listed
-    twice does not repeat its posts; posts wait in join state for their
-    page, and listings wait for later posts."""
-    items = response_items(responses, "page_posts", POST_ITEM).withColumnRenamed("parent_id", "page_id")
-    posts = flatten_posts(items, keep=["page_id"])
-    pages = flatten_named(response_items(responses, "pages", NAMED_ITEM, keep=())).dropDuplicates(["id", "name"])
-    joined = posts.join(pages, posts["page_id"] == pages["id"], "inner")
-    return joined.select(F.col("name").alias("page_name"), "page_id", "post_id", "message", "created_time",
-                         *social_plan.POST_COUNTS)
+def _parts(table: VersionedTable, schema: T.StructType, since: str = "", before: str = "~") -> DataFrame:
+    """The parts of a table that micro-batches added, from the label ``since`` on and before the label ``before``."""
+    paths = [v.path for v in table.versions() if since <= v.label < before]
+    return table.spark.read.schema(schema).parquet(*paths) if paths else table.spark.createDataFrame([], schema)
+
+
+def _named(posts: DataFrame, pages: DataFrame) -> DataFrame:
+    return posts.join(pages, posts["page_id"] == pages["id"]).select(
+        F.col("name").alias("page_name"), "page_id", "post_id", "message", "created_time", *social_plan.POST_COUNTS)
 
 
 def stream_extract_page_posts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Page posts flattened continuously as responses land; posts wait for their page."""
+    """Page posts flattened continuously as responses land; posts wait for their page.
+
+    Posts and page listings are kept in tables, one part per micro-batch. Each
+    micro-batch joins its posts with all pages known by then, and the posts of
+    earlier ones with the pages it lists for the first time. A part that exists
+    is not written again, so a restart adds nothing."""
     root = root or work_path(spark, "stream", "page_posts")
-    schema = read_named(spark, folder, "api_pages").schema
-    responses = _file_stream(spark, table_path(folder, "api_pages"), schema)
-    q = (page_posts_stream(responses).writeStream.format("parquet").outputMode("append")
-         .option("path", f"{root}/sink").option("checkpointLocation", f"{root}/checkpoint")
-         .trigger(availableNow=True).start())
+    posts, pages, found = (VersionedTable(spark, f"{root}/{name}") for name in ("posts", "pages", "found"))
+    responses = read_named(spark, folder, "api_pages")
+
+    def flat(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        items = response_items(landed, "page_posts", POST_ITEM).withColumnRenamed("parent_id", "page_id")
+        listed = flatten_named(response_items(landed, "pages", NAMED_ITEM, keep=())).select("id", "name").distinct()
+        return flatten_posts(items, keep=["page_id"]), listed
+
+    post_schema, page_schema = (df.schema for df in flat(responses))
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id:08d}"
+        if found.find(label):
+            return
+        new_posts, listed = flat(batch)
+        if not posts.find(label):
+            posts.publish(new_posts, label)
+        if not pages.find(label):
+            known = _parts(pages, page_schema).select(F.col("id").alias("__id"), F.col("name").alias("__name"))
+            pages.publish(listed.join(known, F.col("id").eqNullSafe(F.col("__id")) & F.col("name").eqNullSafe(F.col("__name")), "left_anti"), label)
+        fresh = _named(_parts(posts, post_schema, since=label), _parts(pages, page_schema))
+        earlier = _parts(posts, post_schema, before=label)
+        found.publish(fresh.unionByName(_named(earlier, _parts(pages, page_schema, since=label))), label)
+
+    arriving = _file_stream(spark, table_path(folder, "api_pages"), responses.schema)
+    q = (arriving.writeStream.foreachBatch(land).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     _run_until_done(q)
-    return spark.read.parquet(f"{root}/sink")
+    return _parts(found, _named(*flat(responses)).schema)
 
 
 # ---------------------------------------------------------------- engagement
