@@ -74,7 +74,12 @@ def test_replay_by_month_matches_brute_force_and_resumes(spark, data_dir, scratc
     root = os.path.join(scratch, "replay")
     got = ledger_jobs.ledger_replay_by_month(spark, folder, now=NOW, table_root=root)
     assert Counter(tuple(r) for r in got.collect()) == Counter(expected)
-    versions = VersionedTable(spark, f"{root}/table").versions()
+    table = VersionedTable(spark, f"{root}/table")
+    versions = table.versions()
+    # A load writes its own lines only, and the ledger after it stays readable.
+    assert sum(spark.read.parquet(v.path).count() for v in versions) == len(batch)
+    first = Counter(tuple(r) for r in ledger.loaded(table, read_named(spark, folder, "ledger_target"), versions[0].label).collect())
+    assert first == _brute_load(state, next(g for g in groups if g), NOW)
     resumed = ledger_jobs.ledger_replay_by_month(spark, folder, now=NOW, table_root=root)
     assert len(VersionedTable(spark, f"{root}/table").versions()) == len(versions)
     assert Counter(tuple(r) for r in resumed.collect()) == Counter(expected)

@@ -1,9 +1,9 @@
 """Ledger jobs over ``ledger_raw.parquet`` (one raw export, all text) and
 ``ledger_target.parquet`` (the warehouse ledger).
 
-Loads publish versions of the warehouse ledger under the shared folder named
-by ``spark.checkpoint.dir``; the given target table is the starting version
-and is never written to.
+Loads publish their lines under the shared folder named by
+``spark.checkpoint.dir``; the given target table is what the first load starts
+from and is never written to.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyspark.plans import ledger as plan
 from tidyspark.session import work_path
-from tidyspark.sources.files import path_exists, write_csv
+from tidyspark.sources.files import path_exists, stage_table, write_csv
 from tidyspark.sources.tables import FILE_ORDER, read_landed, read_named, read_named_ordered, table_path
 from tidyspark.sources.versioned import VersionedTable
 
@@ -97,15 +97,15 @@ def ledger_rows_to_insert(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_ledger(spark: SparkSession, folder: str, now: dt.datetime | None = None,
                 table_root: str | None = None) -> DataFrame:
-    """Clean the raw export, stamp it and upsert it into a versioned copy of
-    the warehouse ledger; return the published version."""
+    """Clean the raw export, stamp it and upsert it into the warehouse ledger;
+    return the ledger after the load. The target table is not written to: the
+    load keeps its lines beside it."""
     table = VersionedTable(spark, table_root or work_path(spark, "ledger", "warehouse"))
     seed = _existing(spark, folder)
-    plan.load_job(table, _batch(spark, folder), load_time(now), seed=seed)
-    out = table.read()
-    if out is not None:
-        return out
-    return seed if seed is not None else spark.createDataFrame([], plan.WAREHOUSE_SCHEMA)
+    batch = stage_table(_batch(spark, folder), work_path(spark, "ledger", "batch"))  # counting and stamping read it again
+    plan.load_job(table, batch, load_time(now), seed=seed)
+    out = plan.loaded(table, seed)
+    return out if out is not None else spark.createDataFrame([], plan.WAREHOUSE_SCHEMA)
 
 
 def export_ledger(spark: SparkSession, folder: str, export_folder: str | None = None, name: str = "ledger",
@@ -118,9 +118,9 @@ def export_ledger(spark: SparkSession, folder: str, export_folder: str | None =
 
 def ledger_replay_by_month(spark: SparkSession, folder: str, now: dt.datetime | None = None,
                            table_root: str | None = None) -> DataFrame:
-    """Replay the cleaned export month by month into a versioned copy of the
-    warehouse ledger; rerunning with the same ``table_root`` resumes after
-    the last published month."""
+    """Replay the cleaned export month by month into the warehouse ledger;
+    rerunning with the same ``table_root`` resumes after the last published
+    month."""
     root = table_root or work_path(spark, "ledger", "replay")
     table = VersionedTable(spark, f"{root}/table")
     final = plan.replay_by_month(spark, _batch(spark, folder), table, load_time(now), _existing(spark, folder),

@@ -4,8 +4,9 @@ warehouse ledger by transaction number.
 Cleaning is row-local (one projection and two filters), so it streams
 through the scan without a shuffle. Loading is group replacement: every
 warehouse row whose ``num`` arrives in the batch is removed and every batch
-row is appended, with null numbers forming one group. Each load is written
-as a new table version and published only once the write commits.
+row is appended, with null numbers forming one group. A load writes only its
+own lines, as a new part that counts once its write commits. The ledger is the
+starting table plus, for each number, the lines of its latest load.
 """
 
 from __future__ import annotations
@@ -251,6 +252,34 @@ def load_counts(batch: DataFrame, existing: DataFrame | None) -> DataFrame:
     )
 
 
+def with_latest(seed: DataFrame | None, lines: DataFrame, order_col: str) -> DataFrame:
+    """The ledger after all ``lines`` have arrived: each number keeps those
+    with its greatest ``order_col``, and rows of ``seed`` only if none arrived."""
+    latest = lines.groupBy(F.col(KEYS[0]).alias("__num")).agg(F.max(order_col).alias("__latest"))
+    same = F.col(KEYS[0]).eqNullSafe(F.col("__num")) & (F.col(order_col) == F.col("__latest"))
+    newest = lines.join(latest, same, "left_semi").select(*WAREHOUSE_SCHEMA.names)
+    if seed is None:
+        return newest
+    return append_rows(rows_with_new_key(seed.select(*WAREHOUSE_SCHEMA.names), lines, KEYS), newest)
+
+
+def loaded(table: VersionedTable, seed: DataFrame | None, upto: str | None = None) -> DataFrame | None:
+    """The warehouse ledger after all published loads, or after the one
+    labelled ``upto``. Without any load it is ``seed``, the table that the
+    first load started from; that table must stay as it was."""
+    parts = table.versions()
+    if upto is not None:
+        last = table.find(upto)
+        if last is None:
+            raise ValueError(f"no load is labelled {upto}")
+        parts = [v for v in parts if v.number <= last.number]
+    if not parts:
+        return seed
+    number = F.regexp_extract("_metadata.file_path", r"/v(\d{8})[^/]*/[^/]*$", 1).cast("int")
+    lines = table.spark.read.schema(WAREHOUSE_SCHEMA).parquet(*[v.path for v in parts]).withColumn("load", number)
+    return with_latest(seed, lines, "load")
+
+
 @dataclass
 class LoadReport:
     version: str
@@ -260,25 +289,20 @@ class LoadReport:
 
 def load_job(table: VersionedTable, batch: DataFrame, now: dt.datetime, seed: DataFrame | None = None,
              label: str | None = None, report: bool = True) -> LoadReport:
-    """Load ``batch`` into the versioned warehouse ledger and publish the
-    result as a new version; the previous version stays readable if the
-    write fails. Without a published version, ``seed`` (if any) is the
-    existing table; otherwise this is a first load. An empty batch publishes
+    """Load ``batch`` into the warehouse ledger by publishing its stamped lines
+    as the next part (see :func:`loaded`); a failed write changes nothing. The
+    batch is read more than once, so pass a stored one. An empty batch publishes
     nothing. Reports update and insert row counts; with ``report`` off the
     counting pass is skipped (for batches known to be non-empty) and the
     counts are -1."""
-    existing = table.read()
-    if existing is None:
-        existing = seed
-    if not report:
-        version = table.publish(load(existing, batch, now), label)
-        return LoadReport(version.path, -1, -1)
-    counts = load_counts(batch, existing).first()
-    if counts["batch_rows"] == 0:
-        current = table.current()
-        return LoadReport(current.path if current else "", 0, 0)
-    version = table.publish(load(existing, batch, now), label)
-    return LoadReport(version.path, counts["update_rows"], counts["insert_rows"])
+    updates = inserts = -1
+    if report:
+        counts = load_counts(batch, loaded(table, seed)).first()
+        updates, inserts = counts["update_rows"], counts["insert_rows"]
+        if counts["batch_rows"] == 0:
+            current = table.current()
+            return LoadReport(current.path if current else "", 0, 0)
+    return LoadReport(table.publish(stamp_batch(batch, now), label).path, updates, inserts)
 
 
 def export_table(spark: SparkSession, table: DataFrame, folder: str, name: str, query: str | None = None,
@@ -306,10 +330,11 @@ def _batch_key() -> Column:
 def replay_by_month(spark: SparkSession, cleaned: DataFrame, table: VersionedTable, now: dt.datetime,
                     seed: DataFrame | None, stage_path: str) -> DataFrame:
     """Apply the cleaned export month by month (ascending, then the undated
-    rows) as successive loads, publishing a version after each batch.
+    rows) as successive loads. Each writes its own lines only, and the ledger
+    after any of them stays readable by its label (see :func:`loaded`).
 
     The cleaned rows are staged once, partitioned by batch, so each batch
-    reads only its own partition. Versions are labelled by batch; a rerun
+    reads only its own partition. Loads are labelled by batch; a rerun
     skips every batch already published and resumes after the last one.
     Returns the final table.
     """
@@ -325,8 +350,7 @@ def replay_by_month(spark: SparkSession, cleaned: DataFrame, table: VersionedTab
             continue
         batch = staged.filter(F.col("batch") == F.lit(key)).select(*COLUMNS)
         load_job(table, batch, now, seed=seed, label=label, report=False)
-    final = table.read()
-    return final if final is not None else seed
+    return loaded(table, seed)
 
 
 def clean_job(spark: SparkSession, raw: DataFrame, out_path: str, keyed: bool = False,

@@ -11,8 +11,8 @@ the same result:
   earlier posts with new pages, so nothing waits in memory;
 * engagement summary: a streaming aggregation in complete mode, published as
   a new table version per micro-batch;
-* ledger upserts: each micro-batch is one ledger load, published as a table
-  version labelled by the batch id and skipped if already published.
+* ledger upserts: each micro-batch publishes its cleaned lines, labelled by the
+  batch id and skipped if already published; reading picks the latest export.
 """
 
 from __future__ import annotations
@@ -161,27 +161,13 @@ def stream_page_engagement_summary(spark: SparkSession, folder: str, root: str |
 
 # ---------------------------------------------------------------- ledger
 
-def merge_exports(existing: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ledger after ``lines`` have arrived; both carry ``export``, null for
-    rows older than the stream. A number keeps the lines of its latest export
-    only, however many files and micro-batches they came in."""
-    latest = lines.groupBy(F.col("num").alias("__num")).agg(F.max("export").alias("__latest"))
-    kept = existing.join(latest, existing["num"].eqNullSafe(latest["__num"]), "left")
-    older = F.col("__latest").isNotNull() & (F.col("export").isNull() | (F.col("export") < F.col("__latest")))
-    both = kept.where(~older).select(existing.columns).unionByName(lines)
-    # A late line of an old export must not return to a number that a newer one has replaced.
-    newest = both.groupBy(F.col("num").alias("__num")).agg(F.max("export").alias("__latest"))
-    joined = both.join(newest, both["num"].eqNullSafe(newest["__num"]))
-    return joined.where(F.col("export").eqNullSafe(F.col("__latest"))).select(existing.columns)
-
-
 def stream_ledger_upserts(spark: SparkSession, folder: str, now: dt.datetime | None = None,
                           root: str | None = None) -> DataFrame:
-    """Upsert raw ledger export lines into a versioned warehouse ledger as they
-    arrive. The files of one folder are one export (a subfolder is a later one,
-    in order of name): its lines add up, and they replace those of earlier
-    exports with the same number. Each micro-batch is published as a version
-    labelled by the batch id; a replayed batch whose version exists is skipped."""
+    """Upsert raw ledger export lines into the warehouse ledger as they arrive.
+    The files of one folder are one export (a subfolder is a later one, in order
+    of name): its lines add up, and they replace those of earlier exports with
+    the same number, whatever order they land in. A micro-batch writes only its
+    own lines, labelled by the batch id; a replayed one that exists is skipped."""
     from tidyspark.jobs.ledger import load_time
 
     root = root or work_path(spark, "stream", "ledger")
@@ -199,15 +185,13 @@ def stream_ledger_upserts(spark: SparkSession, folder: str, now: dt.datetime | N
         label = f"batch-{batch_id:08d}"
         if table.find(label) is None:
             exports = [r[0] for r in batch.select("export").distinct().collect()]  # folders that arrived since the last run
-            existing = table.read()
-            existing = seed.withColumn("export", F.lit(None).cast("string")) if existing is None else existing
             lines = [ledger_plan.stamp_batch(ledger_plan.clean_ledger(batch.where(F.col("export") == e)), stamp).withColumn("export", F.lit(e))
                      for e in exports]
             if lines:
-                table.publish(merge_exports(existing, reduce(DataFrame.unionByName, lines)), label)
+                table.publish(reduce(DataFrame.unionByName, lines), label)
 
     arriving = _file_stream(spark, table_path(folder, "ledger_raw"), schema).withColumn("export", export)
     q = (arriving.writeStream.foreachBatch(load).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     _run_until_done(q)
-    out = table.read()
-    return seed if out is None else out.drop("export")
+    landed = T.StructType([*ledger_plan.WAREHOUSE_SCHEMA.fields, T.StructField("export", T.StringType())])
+    return ledger_plan.with_latest(seed, _parts(table, landed), "export")
