@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tidyspark.llm.personal_data import find_plain, find_spans, personal_data, redacted
+from tidyspark.llm.personal_data import find_plain, find_spans, may_be_disguised, normalise, personal_data, redacted
 
 
 def by_pattern(text):
@@ -33,13 +33,20 @@ def test_plain_search_equals_patterns(text):
     ("jо@exаmple.com", "email"), ("jo@exam​ple.com", "email"), ("jo＠example．com", "email"),
     ("plus one five five five one two three four five six seven", "phone"), ("+1 five five five one two three four five six seven", "phone"),
     ("four one one one one one one one one one one one one one one one", "card"), ("192 dot 168 dot 1 dot 20", "ip"),
-    ("１９２.168.1.20", "ip")])
+    ("１９２.168.1.20", "ip"), ("jo@example dot com", "email"), ("jo@ example.com", "email"), ("jo@ example dot com", "email"),
+    ("plus 49 170 1234567", "phone")])
 def test_disguises_map_back(hidden, kind):
     text = f"Please write, é to {hidden}, thanks"
     spans = [(k, text[s:e]) for k, s, e, plain in find_spans(text)]
     assert (kind, hidden) in spans
 
 
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.sampled_from([*" @.-([<)]>a1", " at ", " dot ", "At", "dot", "one", "Two", "ſix", "plus ", "PLUS", "\u200b", "о", "é"]), max_size=9).map("".join))
+def test_every_disguise_is_looked_at(text):
+    assert may_be_disguised(text) or normalise(text)[0] == text
+
+
 def test_ordinary_text_has_no_spans():
     text = "She sat at home. One two three dots at the end, arrived at noon. Look: dot by dot (at least) 3 + 4 = 7."
     assert find_spans(text) == []
@@ -47,6 +54,7 @@ def test_ordinary_text_has_no_spans():
 
 def test_long_runs_are_quick():
     assert find_plain("a" * 300_000 + " 1" * 100_000 + "1" * 300_000 + "@") == []
+    assert find_spans("a" + " " * 300_000 + "b") == []
 
 
 def test_columns(spark):

@@ -72,19 +72,18 @@ _strange = re.compile(f"[{_INVISIBLE}{''.join(map(re.escape, map(chr, _LOOKS_LIK
 _DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
            "seven": "7", "eight": "8", "nine": "9"}
 _digit = "(?:zero|oh|one|two|three|four|five|six|seven|eight|nine)"
-_spelled = re.compile(rf"(?<![a-z0-9])(?:{_digit}(?:[ .-]| dot )){{2}}", re.I).search
-_bracketed = re.compile(r"[(\[{<] ?(?:at|dot|@|\.) ?[)\]}>]", re.I).search
-_spaced = re.compile(r"[a-z0-9] (?:@|at) ?[a-z0-9-]+ ?(?:\.| dot )", re.I).search
-_dotted = re.compile(r"[0-9] dot [0-9]", re.I).search
 
 # What one step of the transducer reads, by group: at, dot, digits in words, plus, nothing.
+# Spaces are only read from the start of a run, which keeps the search linear.
 _disguises = re.compile(
-    r"(?P<at> *[(\[{<] ?(?:at|@) ?[)\]}>] *|(?<=[a-z0-9]) (?:at|@) (?=[a-z0-9-]+(?: dot | ?[(\[{<] ?(?:dot|\.) ?[)\]}>] ?)[a-z0-9])"
-    r"|(?<=[a-z0-9]) @ ?(?=[a-z0-9])|(?<=[a-z0-9])@ (?=[a-z0-9-]+\.[a-z0-9]))"
-    r"|(?P<dot> *[(\[{<] ?(?:dot|\.) ?[)\]}>] *|(?<=[a-z0-9]) dot (?=[a-z0-9]))"
+    r"(?P<at>(?:(?<! ) ++)?[(\[{<] ?(?:at|@) ?[)\]}>] *|(?<=[a-z0-9]) (?:at|@) (?=[a-z0-9-]+(?: dot | ?[(\[{<] ?(?:dot|\.) ?[)\]}>] ?)[a-z0-9])"
+    r"|(?<=[a-z0-9]) @ ?(?=[a-z0-9])|(?<=[a-z0-9])@ (?=[a-z0-9-]+(?:\.| dot )[a-z0-9]))"
+    r"|(?P<dot>(?:(?<! ) ++)?[(\[{<] ?(?:dot|\.) ?[)\]}>] *|(?<=[a-z0-9]) dot (?=[a-z0-9]))"
     rf"|(?P<digits>(?<![a-z0-9]){_digit}(?:[ -]{_digit}){{2,}}(?![a-z0-9])|(?<![a-z0-9]){_digit}(?= dot )|(?<= dot ){_digit}(?![a-z0-9]))"
     rf"|(?P<plus>(?<![a-z0-9])plus (?={_digit}|[0-9]))"
-    rf"|(?P<nothing>[{_INVISIBLE}]+)", re.I)
+    rf"|(?P<nothing>[{_INVISIBLE}]+)", re.I | re.A)
+# Something that every disguise in plain letters holds, except for a plus; quick to search, as it starts with few characters.
+_hint = re.compile(rf"[@ (\[{{<-](?:(?<=@) |(?<= )@|(?<= )dot |(?<=[(\[{{<]) ?(?:at|dot|@|\.) ?[)\]}}>]|(?<=[ -]){_digit}[ -]{_digit})", re.I | re.A).search
 _digit_word = re.compile(_digit, re.I)
 
 
@@ -116,6 +115,11 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
     return "".join(out), starts, ends
 
 
+def may_be_disguised(text: str) -> bool:
+    """False only if the normalised reading is the text itself."""
+    return bool((not text.isascii() and _strange(text)) or "plus " in text.lower() or _hint(text))
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     """All identifiers of a text as (kind, start, end, plain), by start and
     then kind; ``plain`` tells those that needed no normalising. A disguised
@@ -125,7 +129,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
         return []
     plain = find_plain(text)
     found = {(s, k, e): True for s, k, e in plain}
-    if (not text.isascii() and _strange(text)) or _bracketed(text) or _dotted(text) or _spelled(text) or _spaced(text):
+    if may_be_disguised(text):
         reading, starts, ends = normalise(text)
         for s, kind, e in find_plain(reading):
             a, b = starts[s], ends[e - 1]
