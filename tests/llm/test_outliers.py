@@ -37,6 +37,15 @@ def test_rejects_junk_and_keeps_ordinary_texts(spark):
     assert outliers.judge(docs.where("false")).collect() == []
 
 
+def test_rejects_junk_that_fills_a_third_of_a_source(spark):
+    # The texts are made up: random words, and the same with symbols added.
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(500)]
+    texts = [" ".join(w + "#" * (i >= 650) for w in rng.choices(words, k=100)) for i in range(1000)]
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in outliers.judge(docs).collect() if r.kept} == set(range(650))
+
+
 def test_repeated_words_fail_the_limits(spark):
     docs = spark.createDataFrame([(1, "one two three four five six " * 4, "en", "a"), (1, "one two three four five six " * 4, "en", "a")],
                                  "doc_id long, text string, lang string, source string")

@@ -2,8 +2,9 @@
 
 Each text gives a few counts. Their transformed rates are compared with the
 usual rates of the text's language and source, estimated from the most
-concentrated share of the group (minimum covariance determinant), so junk does
-not widen the limits that should reject it.
+concentrated half of the group (minimum covariance determinant), so junk does
+not widen the limits that should reject it. The half is sought from several
+starts, and the one with the least determinant is taken.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 RATES = ("symbols", "capitals", "repeats", "repeated_lines", "word_length")
 # Spread that every rate is granted, however alike a group's texts are.
 LEAST_SPREAD = (0.05, 0.05, 0.05, 0.08, 0.12)
-CORE_SHARE = 0.75  # of a group's texts, those that its centre and covariance come from
-STEPS = 3
+CORE_SHARE = 0.5  # of a group's texts, those that its centre and covariance come from
+CORE_SPREAD = 1.92  # variance of normal data with five rates over that of its inner half
+QUARTILES = (0.25, 0.5, 0.75)
+MOST_STEPS = 20
+SETTLED = 0.02  # fall of all log determinants together in a step that is too small to go on
 BORROWED = 100.0  # texts' worth of weight of the parent group (language, then all) in a group's estimates
 GREATEST_DISTANCE = 4.25  # of normal data with five rates, 0.3% lie farther out
 
@@ -97,15 +101,33 @@ def _rates(counts: str) -> Column:
                    c.n_dup_lines / (c.n_lines + F.lit(10.0)), F.log((c.word_chars + F.lit(275.0)) / n))
 
 
+GROUP = ("lang", "source", "start")
 _PAIRS = [(i, j) for i in range(len(RATES)) for j in range(i, len(RATES))]
 
 
-def _moments(rows: DataFrame) -> DataFrame:
-    """Per language and source, the number of texts and the sums and sums of
-    products of their rates."""
+def _moments(rows: DataFrame, counts: Column) -> DataFrame:
+    """Per language, source and start, the number of texts that count and the
+    sums and sums of products of their rates."""
+    one = F.when(counts, 1.0).otherwise(0.0)
     x = [F.col("rates")[i] for i in range(len(RATES))]
-    sums = [F.sum(v) for v in x] + [F.sum(x[i] * x[j]) for i, j in _PAIRS]
-    return rows.groupBy("lang", "source").agg(F.count("*").cast("double").alias("n"), F.array(*sums).alias("sums"))
+    sums = [F.sum(one * v) for v in x] + [F.sum(one * x[i] * x[j]) for i, j in _PAIRS]
+    return rows.groupBy(*GROUP).agg(F.sum(one).alias("n"), F.array(*sums).alias("sums"))
+
+
+def _starts(sound: DataFrame) -> DataFrame:
+    """Moments to start from: those of all texts, and those of uncorrelated
+    rates around each quartile, as wide as the quartiles are apart."""
+    q = [F.percentile_approx(F.col("rates")[i], list(QUARTILES), 1000).alias(f"q{i}") for i in range(len(RATES))]
+    quartiles = sound.groupBy("lang", "source").agg(F.count("*").cast("double").alias("n"), *q)
+
+    def around(k: int) -> Column:
+        x = [F.col(f"q{i}")[k] for i in range(len(RATES))]
+        spread = [(F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349 for i in range(len(RATES))]
+        products = [x[i] * x[j] + (spread[i] * spread[i] if i == j else 0.0) for i, j in _PAIRS]
+        return F.struct(F.lit(k + 1).alias("start"), F.array(*[F.col("n") * v for v in [*x, *products]]).alias("sums"))
+
+    apart = quartiles.select("lang", "source", "n", F.inline(F.array(*[around(k) for k in range(len(QUARTILES))])))
+    return _moments(sound.withColumn("start", F.lit(0)), F.lit(True)).unionByName(apart)
 
 
 def _added(groups: DataFrame, *keys: str) -> DataFrame:
@@ -113,17 +135,18 @@ def _added(groups: DataFrame, *keys: str) -> DataFrame:
     return groups.groupBy(*keys).agg(F.sum("n").alias("up_n"), F.array(*[F.sum(F.col("sums")[i]) for i in range(n)]).alias("up_sums"))
 
 
-def _estimates(groups: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each group. Groups of few texts borrow
+def _estimates(groups: DataFrame, widened: float = CORE_SPREAD) -> DataFrame:
+    """Centre, inverse covariance and the covariance's log determinant of each
+    group and start, with the moments they come from. Groups of few texts borrow
     from their language, and languages of few texts from all."""
-    by_lang = _added(groups, "lang").withColumnsRenamed({"up_n": "lang_n", "up_sums": "lang_sums"})
-    everything = _added(groups).withColumnsRenamed({"up_n": "all_n", "up_sums": "all_sums"})
-    joined = groups.join(by_lang, "lang").crossJoin(F.broadcast(everything))  # one row
+    by_lang = _added(groups, "lang", "start").withColumnsRenamed({"up_n": "lang_n", "up_sums": "lang_sums"})
+    everything = _added(groups, "start").withColumnsRenamed({"up_n": "all_n", "up_sums": "all_sums"})
+    joined = groups.join(by_lang, ["lang", "start"]).join(F.broadcast(everything), "start")  # a row per start
     d = len(RATES)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            centres, inverses = [], []
+            centres, inverses, sizes = [], [], []
             for row in batch.to_pylist():
                 means = np.array(row["all_sums"]) / row["all_n"]
                 for level in ("lang_", ""):
@@ -131,18 +154,53 @@ def _estimates(groups: DataFrame) -> DataFrame:
                 cov = np.zeros((d, d))
                 for (i, j), m in zip(_PAIRS, means[d:]):
                     cov[i, j] = cov[j, i] = m - means[i] * means[j]
+                cov = widened * cov + np.diag(np.square(LEAST_SPREAD))
                 centres.append(means[:d].tolist())
-                inverses.append(np.linalg.inv(cov + np.diag(np.square(LEAST_SPREAD))).ravel().tolist())
-            yield pa.record_batch([batch.column("lang"), batch.column("source"), pa.array(centres, pa.list_(pa.float64())),
-                                   pa.array(inverses, pa.list_(pa.float64()))], ["lang", "source", "centre", "inverse"])
+                inverses.append(np.linalg.inv(cov).ravel().tolist())
+                sizes.append(float(np.linalg.slogdet(cov)[1]))
+            yield pa.record_batch([*(batch.column(c) for c in (*GROUP, "n", "sums")), pa.array(centres, pa.list_(pa.float64())),
+                                   pa.array(inverses, pa.list_(pa.float64())), pa.array(sizes, pa.float64())],
+                                  [*GROUP, "n", "sums", "centre", "inverse", "log_det"])
 
-    return joined.mapInArrow(solve, "lang string, source string, centre array<double>, inverse array<double>")
+    return joined.mapInArrow(solve, "lang string, source string, start int, n double, sums array<double>, "
+                                    "centre array<double>, inverse array<double>, log_det double")
 
 
 def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+    """A row per text and start, with the text's distance from its group."""
     gap = [F.col("rates")[i] - F.col("centre")[i] for i in range(len(RATES))]
     square = sum((gap[i] * gap[j] * F.col("inverse")[i * len(RATES) + j] * (1 if i == j else 2) for i, j in _PAIRS), F.lit(0.0))
-    return rows.join(estimates, ["lang", "source"]).withColumn("distance", F.sqrt(F.greatest(square, F.lit(0.0)))).drop("centre", "inverse")
+    near = rows.join(estimates.select(*GROUP, "centre", "inverse"), ["lang", "source"])
+    return near.withColumn("distance", F.sqrt(F.greatest(square, F.lit(0.0)))).drop("centre", "inverse")
+
+
+def _edges(near: DataFrame) -> DataFrame:
+    """The distance within which a group's texts are its core. A group of few
+    texts borrows it too, or a single text would always be a core of its own."""
+    def edge(keys: list[str], n: str, name: str) -> DataFrame:
+        return near.groupBy(*keys).agg(F.count("*").alias(n), F.percentile_approx("distance", CORE_SHARE, 1000).alias(name))
+
+    def leaning(n: str, own: Column, up: Column) -> Column:
+        return (F.col(n) * own + BORROWED * up) / (F.col(n) + BORROWED)
+
+    joined = edge(list(GROUP), "n", "own").join(edge(["lang", "start"], "lang_n", "by_lang"), ["lang", "start"])
+    joined = joined.join(F.broadcast(edge(["start"], "all_n", "of_all")), "start")  # a row per start
+    return joined.select(*GROUP, leaning("n", F.col("own"), leaning("lang_n", F.col("by_lang"), F.col("of_all"))).alias("edge"))
+
+
+def _usual(sound: DataFrame) -> DataFrame:
+    """The estimates of each group's most concentrated half."""
+    estimates, before = written(_estimates(_starts(sound), 1.0), "text_rates"), float("inf")
+    for _ in range(MOST_STEPS):
+        near = _with_distance(sound, estimates)
+        moments = _moments(near.join(_edges(near), list(GROUP)), F.col("distance") <= F.col("edge"))
+        estimates = written(_estimates(moments), "text_rates")
+        size = estimates.agg(F.sum("log_det")).first()[0] or 0.0
+        if abs(before - size) <= SETTLED:
+            break
+        before = size
+    least = estimates.groupBy("lang", "source").agg(F.min_by(F.struct("n", "sums"), F.struct("log_det", "start")).alias("least"))
+    return written(_estimates(least.select("lang", "source", F.lit(0).alias("start"), "least.*")), "text_rates")
 
 
 def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -158,12 +216,6 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                                   text_counts(F.col(text_column)).alias("counts")), "text_counts")
     rows = counted.withColumn("fails_limits", fails_limits("counts")).withColumn("rates", _rates("counts"))
     sound = rows.where(~F.col("fails_limits"))
-    estimates = written(_estimates(_moments(sound)), "text_rates")
-    for _ in range(STEPS):
-        near = _with_distance(sound, estimates)
-        edges = near.groupBy("lang", "source").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("edge"))
-        core = near.join(edges, ["lang", "source"]).where("distance <= edge")
-        estimates = written(_estimates(_moments(core)), "text_rates")
-    far = _with_distance(sound, estimates).withColumn("kept", F.col("distance") <= GREATEST_DISTANCE)
+    far = _with_distance(sound, _usual(sound)).drop("start").withColumn("kept", F.col("distance") <= GREATEST_DISTANCE)
     failed = rows.where("fails_limits").withColumn("distance", F.lit(None).cast("double")).withColumn("kept", F.lit(False))
     return far.unionByName(failed).select("doc_id", "counts", "fails_limits", "distance", "kept")
