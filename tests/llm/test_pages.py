@@ -17,7 +17,9 @@ AROUND = ("<html><head><title>T</title><style>p{}</style></head><body><header>Si
 
 
 @pytest.mark.parametrize("around", ["<article><h1>A title</h1>{}</article>", "<main><header><h1>A title</h1></header>{}</main>", "<div class=content><h1>A title</h1>{}</div>",
-                                    "<article><h1>A title</h1>{}", "<div><div class='ad'>Buy this fine product now</div><h1>A title</h1>{}</div>"])
+                                    "<article><h1>A title</h1>{}", "<div><div class='ad'>Buy this fine product now</div><h1>A title</h1>{}</div>",
+                                    "<div class='has-sidebar'><article><h1>A title</h1>{}</article><div class=comments><article>I agree with it</article></div></div>",
+                                    "<div class='content-sidebar-wrap'><main><h1>A title</h1>{}</main></div>"])
 def test_extract(around):
     assert extract(AROUND.replace("{}", around.replace("{}", PARTS))) == "\n\n".join(PLAIN)
 

@@ -43,6 +43,7 @@ class Line:
     region: int
     article: bool
     aside: bool
+    marks: int  # elements around the article that are named as something else
 
 
 class _Lines(HTMLParser):
@@ -51,15 +52,16 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]  # tag, region, article, aside, unseen
+        # tag, region, article, aside by tag, unseen, elements named as something else, and how many of those are around the article
+        self.open: list[tuple[str, int, bool, bool, bool, int, int]] = [("", 0, False, False, False, 0, 0)]
         self.parts: list[str] = []
         self.letters = self.tags = self.regions = self.links = 0
 
     def finish_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, region, article, aside, _ = self.open[-1]
-            self.lines.append(Line(text, self.letters, self.tags, region, article, aside))
+            _, region, article, aside, _, named, around = self.open[-1]
+            self.lines.append(Line(text, self.letters, self.tags, region, article, aside or named > around, around))
         self.parts.clear()
         self.letters = self.tags = 0
 
@@ -73,16 +75,18 @@ class _Lines(HTMLParser):
         elif tag == "br":
             self.parts.append(" ")
         elif tag in _STACKED:
-            _, region, article, aside, unseen = self.open[-1]
+            _, region, article, aside, unseen, named, around = self.open[-1]
             given = dict(attrs)
             names = {w.lower() for a in ("class", "id", "role") for w in _words(given.get(a) or "")}
             # An article's own header holds its title; any other header is the page's.
-            aside |= tag in ASIDE or (tag == "header" and not article) or "hidden" in given or (
-                tag not in ("body", "article", "main") and bool(names & NAMES or (names & {"header"} and not article)))
+            aside |= tag in ASIDE or (tag == "header" and not article) or "hidden" in given
+            named += tag not in ("body", "article", "main") and bool(names & NAMES or (names & {"header"} and not article))
+            if tag in ("article", "main") and not article:  # a wrapper may be named after what stands beside the article
+                around = named
             if tag in REGIONS:
                 self.regions += 1
                 region = self.regions
-            self.open.append((tag, region, article or tag in ("article", "main"), aside, unseen or tag in UNSEEN))
+            self.open.append((tag, region, article or tag in ("article", "main"), aside, unseen or tag in UNSEEN, named, around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -128,8 +132,11 @@ def smooth(ratios: np.ndarray) -> np.ndarray:
 def extract(html: str | None) -> str:
     """The main text: blocks in page order, joined by an empty line."""
     lines = [x for x in page_lines(html) if not x.aside]
-    if any(x.article for x in lines):
-        lines = [x for x in lines if x.article]
+    articles, others = [x for x in lines if x.article], [x for x in lines if not x.article]
+    if articles:
+        least = min(x.marks for x in articles)  # comments and teasers can be articles too, deeper in named parts
+        articles = [x for x in articles if x.marks == least]
+        lines = articles if not least or sum(x.letters for x in articles) >= sum(x.letters for x in others) else others
     if not lines:
         return ""
     scores = smooth(np.array([x.letters / max(x.tags, 1) for x in lines]))
