@@ -3,11 +3,14 @@ table and with the settings used in production."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.llm import (benchmark_overlap, curve_packing, language_model, main_text, near_duplicates, outliers, personal_data,
-                           repeated_passages, tokens)
+from tidyspark.llm import (benchmark_overlap, common_lines, curve_packing, language_model, main_text, near_duplicates, outliers, personal_data,
+                           repeated_passages, tokens, vector_codes, whitening)
+from tidyspark.llm.staging import written
 from tidyspark.sources.tables import read_named
 
 
@@ -79,3 +82,30 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document in passages of 50 words that an earlier document has, and a digest of the others."""
     cleaned = repeated_passages.without_repeats(read_named(spark, folder, "documents"), passage=50)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def common_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document, how many of them stand in ten documents or more, and a digest of the others."""
+    cleaned = common_lines.without_common_lines(read_named(spark, folder, "documents").select("doc_id", "text"), min_documents=10)
+    return cleaned.select("doc_id", F.col("lines.total").alias("n_lines"), F.col("lines.dropped").alias("n_dropped"),
+                          F.sha2("lines.kept", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for each embedding, its error, the error of all embeddings with its label, and a digest of the codebooks."""
+    found, books = vector_codes.encode(read_named(spark, folder, "embeddings").select("vec_id", "label", "embedding"), parts=4, entries=256, rounds=4)
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    coded = written(found.select("about.vec_id", "about.label", code.alias("code"), "error"), "embedding_codes")
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 principal components of each embedding, scaled to equal variance, with the figures of the fit."""
+    found, fit = whitening.whiten(read_named(spark, folder, "embeddings").select("vec_id", "embedding"), components=16)
+    explained = F.get(F.array(*map(F.lit, fit["explained"])).cast("array<double>"), F.col("component") - 1)
+    rows = found.select("about.vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.withColumn("component", F.col("place") + 1).select(
+        "vec_id", "component", F.lit(fit["n"]).cast("long").alias("n"), F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened",
+        explained.alias("explained"), F.lit(fit["identity_error"]).alias("identity_error"))
