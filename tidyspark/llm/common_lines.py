@@ -40,7 +40,8 @@ def without_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: in
     text = F.col(f"`{text_column}`")
     common = (docs.select(F.explode(F.array_distinct(_keys(text, min_chars))).alias("key")).where("key is not null")
               .groupBy("key").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents))
-    placed = docs.select(F.md5(text).alias("text_key"), F.posexplode(_keys(text, min_chars)).alias("place", "key"))
+    keyed = docs.select(F.md5(text).alias("text_key"), _keys(text, min_chars).alias("keys"))  # first, or each line would hash its whole text
+    placed = keyed.select("text_key", F.posexplode("keys").alias("place", "key"))
     found = placed.join(common, "key").groupBy("text_key").agg(F.collect_set("place").alias("places"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.md5(text).alias("text_key")).join(found, "text_key", "left")
 
