@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyspark.llm.staging import written
+
 SPACE = " \t\n\x0b\x0c\r"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -37,9 +39,10 @@ def without_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: in
     lines, and the ``kept`` text. Null and empty texts have one empty line. Each
     row is a document of its own, also where rows or ids repeat. A text of any
     length stays whole within one row. An empty table stays empty."""
-    text = F.col(f"`{text_column}`")
-    common = (docs.select(F.explode(F.array_distinct(_keys(text, min_chars))).alias("key")).where("key is not null")
-              .groupBy("key").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents))
+    text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
+    counted = docs.select(F.explode(F.array_distinct(_keys(text, min_chars))).alias("key")).where("key is not null").groupBy("key").agg(F.count("*").alias("documents"))
+    # Written, so that Spark knows its size and can split the places of a very common line over tasks.
+    common = written(counted.where(F.col("documents") >= min_documents).select("key"), "common_lines")
     keyed = docs.select(F.md5(text).alias("text_key"), _keys(text, min_chars).alias("keys"))  # first, or each line would hash its whole text
     placed = keyed.select("text_key", F.posexplode("keys").alias("place", "key"))
     found = placed.join(common, "key").groupBy("text_key").agg(F.collect_set("place").alias("places"))
