@@ -10,7 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tidyspark.operators.dedupe import dedupe_by_key, dedupe_rows, duplicate_count, duplicate_summary
-from tidyspark.operators.metrics import group_share, pivot_sum, rank_groups, share_of_total, top_k
+from tidyspark.operators.metrics import group_share, pivot_sum, rank_groups, rounded_sum, share_of_total, top_k
 from tidyspark.operators.quality import check_ranges, null_audit, profile_columns
 from tidyspark.operators.rows import (
     delete_where,
@@ -197,3 +197,23 @@ def test_projection_and_inspection_operators(spark):
     assert sorted(r["row_num"] for r in numbered.collect()) == [1, 1, 2]
     assert find_duplicates(df, ["b c", "n"]).count() == 1
     assert [r["a"] for r in head_rows(df, 2, [F.col("a").desc()]).collect()] == ["3", "2"]
+
+
+def test_rows_that_only_look_alike_are_no_duplicates(spark):
+    at = dt.datetime(2024, 1, 1, 12, 0, 0, 1)
+    kind = "at timestamp, n double, x string, y string, z array<string>"
+    rows = [(at, 0.0, "a", "b1:c", ["a", None]), (at, -0.0, "A", "b1:c", ["a", None]), (at + dt.timedelta(microseconds=1), 0.0, "a", "b1:c", ["a", None]),
+            (at, 0.0, "a1:b", "c", ["a", None]), (at, 0.0, None, "b1:c", ["a", None]), (at, 0.0, "-", "b1:c", ["a", None]), (at, 0.0, "a", "b1:c", ["a-"]), (at, 0.0, "a", "b1:c", None)]
+    df = spark.createDataFrame(rows, kind)
+    assert dedupe_rows(df).count() == 7
+    assert duplicate_count(df).first().duplicate_rows == 0
+    assert duplicate_count(df, ["at", "n"]).first().duplicate_rows == 6
+
+
+def test_sums_take_any_amount_and_metrics_any_name(spark):
+    df = spark.createDataFrame([("p", "date", 1.0), ("p", "date", 2.0), ("p", "Fans", 1e37), ("q", "date", 0.1)], "date string, metric string, value double")
+    wide = pivot_sum(df, ["date"], "metric", "value")
+    assert wide.columns == ["date", "Fans", "date"]
+    assert sorted(tuple(r) for r in wide.collect()) == [("p", 1e37, 3.0), ("q", 0.0, 0.1)]
+    total = df.groupBy("date").agg(rounded_sum("value").alias("total")).orderBy("date").collect()
+    assert [r.total for r in total] == [1e37, 0.1]

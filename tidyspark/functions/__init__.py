@@ -12,7 +12,6 @@ from tidyspark.functions.dates import (
 from tidyspark.functions.numeric import (
     bucketize,
     coerce_numeric,
-    money_sum,
     parse_accounting,
     parse_currency,
     rnd,
@@ -39,7 +38,7 @@ from tidyspark.functions.text import (
 
 __all__ = [
     "blank_to_null", "bucketize", "canonicalize_prefix", "capitalize_first", "coerce_numeric", "fold",
-    "comparison_key", "date_parts", "days_between", "has_text", "initcap_trim", "money_sum",
+    "comparison_key", "date_parts", "days_between", "has_text", "initcap_trim",
     "normalize_postal_code", "normalize_text", "override_by_key", "parse_accounting", "parse_currency",
     "parse_date", "parse_date_dayfirst", "parse_date_strict", "parse_timestamp_utc", "rnd", "safe_ratio",
     "share_pct", "split_hierarchy", "split_person_name", "strip", "title", "trim_spaces", "trim_text",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from tidyspark.functions._cols import as_col
+from tidyspark.functions.text import strip
 
 
 def _accent_table() -> tuple[str, str]:
@@ -54,6 +55,12 @@ def fold(c) -> Column:
     return F.when(F.length(low) == F.octet_length(low), low).otherwise(F.translate(low, _FOLD_FROM, _FOLD_TO))
 
 
+def plain_upper(c) -> Column:
+    """A name in its plainest spelling: no white space at the ends, no accents,
+    upper case."""
+    return F.upper(fold(strip(c)))
+
+
 def fold_text(value: str) -> str:
     """The same folding for a Python string (a literal compared with keys)."""
     return "".join(

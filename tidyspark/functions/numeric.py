@@ -133,12 +133,3 @@ def bucketize(c, ranges=AGE_BRACKETS, default: str = AGE_BRACKET_DEFAULT) -> Col
         cond = col.between(lo, hi)
         out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
     return out.otherwise(F.lit(default))
-
-
-def money_sum(c, scale: int = 2) -> Column:
-    """Exact sum of cent-rounded doubles, returned as a double at ``scale``.
-
-    Summing decimals makes the total independent of partitioning and row
-    order, which a double sum is not.
-    """
-    return F.sum(as_col(c).cast(f"decimal(38,{scale})")).cast("double")

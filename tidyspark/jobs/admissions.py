@@ -154,3 +154,8 @@ def run_dashboard(spark: SparkSession, folder: str, out_dir: str) -> dict[str, D
         measure(prepared).write.mode("overwrite").parquet(path)
         out[name] = spark.read.parquet(path)
     return out
+
+
+def hospital_daily_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients in each hospital on each day."""
+    return plan.daily_census(_prepared(spark, folder))

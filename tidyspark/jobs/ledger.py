@@ -140,3 +140,35 @@ def run_clean_ledger(spark: SparkSession, folder: str, out_dir: str, keyed: bool
     for name in ("null_audit", "summary"):
         write_csv(found[name], f"{out}/{name}")
     return found
+
+
+def ledger_restated_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions whose lines or total the new export would change, for review before loading it."""
+    existing = _existing(spark, folder)
+    return plan.restated_transactions(spark.createDataFrame([], plan.WAREHOUSE_SCHEMA) if existing is None else existing, _batch(spark, folder))
+
+
+def merge_ledger_loads(spark: SparkSession, folder: str, now: dt.datetime | None = None, table_root: str | None = None) -> DataFrame:
+    """Replay the cleaned export month by month and merge its loads into a
+    snapshot halfway and at the end; return the ledger as read from the last."""
+    root = table_root or work_path(spark, "ledger", "merged")
+    final = plan.replay_by_month(spark, _batch(spark, folder), VersionedTable(spark, f"{root}/table"), load_time(now) if now else None,
+                                 _existing(spark, folder), f"{root}/batches", merges=2)
+    return final if final is not None else spark.createDataFrame([], plan.WAREHOUSE_SCHEMA)
+
+
+def run_csv_to_warehouse(spark: SparkSession, folder: str, out_dir: str, export_folder: str | None = None, now: dt.datetime | None = None,
+                         table_root: str | None = None) -> plan.FlowReport:
+    """The whole ledger job: take the export ``ledger_raw.csv`` as it landed in
+    ``export_folder`` (by default ``folder``), clean it, load it into the
+    warehouse ledger of ``folder``, and export the result. Writes the cleaned
+    stage, its null audit and summary, and the ledger as headed CSV."""
+    landed = read_landed(spark, export_folder or folder, "ledger_raw")
+    if landed is None:
+        raise FileNotFoundError(f"no ledger_raw export in {export_folder or folder}")
+    out = out_dir.rstrip("/")
+    table = VersionedTable(spark, table_root or f"{out}/warehouse")
+    report = plan.csv_to_warehouse(spark, landed, table, _existing(spark, folder), load_time(now), out)
+    write_csv(report.null_audit, f"{out}/null_audit")
+    write_csv(report.summary, f"{out}/summary")
+    return report

@@ -62,6 +62,11 @@ def store_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     return retail.store_monthly_sales(retail.clean_store_orders(_table(spark, folder, "store_orders")))
 
 
+def store_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohorts of store customers: how many order again, and their sales."""
+    return retail.customer_retention(retail.clean_store_orders(_table(spark, folder, "store_orders")))
+
+
 def store_sales_forecast(spark: SparkSession, folder: str, horizon: int = 6) -> DataFrame:
     """Forecast monthly store sales per category for the next months."""
     monthly = retail.store_monthly_sales(retail.clean_store_orders(_table(spark, folder, "store_orders")))

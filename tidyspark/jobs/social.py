@@ -201,3 +201,8 @@ def campaign_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
 def undated_campaign_insights(spark: SparkSession, folder: str) -> DataFrame:
     """How many campaign records lack a date and are missing from the daily figures."""
     return plan.undated_insights(read_named(spark, folder, "campaign_insights"))
+
+
+def campaign_budget_pacing(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily and running spend of each campaign against its budgets."""
+    return plan.campaign_budget_pacing(campaign_daily_spend(spark, folder), read_named(spark, folder, "ad_campaigns"))

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidyspark.functions.collation import comparison_key
 
@@ -24,13 +25,35 @@ ROW = "__row"
 def _keys(df: DataFrame, cols: Sequence[str] | None, ignore_case_accents: bool) -> list[Column]:
     cols = list(cols or df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
-    return [comparison_key(F.col(f"`{c}`"), types[c], ignore_case_accents).alias(f"__k{i}") for i, c in enumerate(cols)]
+    return [comparison_key(F.col(f"`{c}`"), types[c], ignore_case_accents) for c in cols]
+
+
+def exact_text(c: Column, kind: T.DataType) -> Column:
+    """A value as text that no other value of its type has. Null has its own,
+    other texts begin with their length, and -0.0 reads as 0.0, its equal."""
+    if isinstance(kind, T.ArrayType):
+        plain = F.array_join(F.transform(c, lambda x: exact_text(x, kind.elementType)), "")
+    elif isinstance(kind, T.StructType):
+        plain = F.when(c.isNotNull(), F.concat(F.lit(""), *[exact_text(c[f.name], f.dataType) for f in kind.fields]))
+    elif isinstance(kind, T.MapType):  # entries in any order are equal
+        entries = F.transform(F.map_entries(c), lambda e: F.concat(exact_text(e["key"], kind.keyType), exact_text(e["value"], kind.valueType)))
+        plain = F.array_join(F.array_sort(entries), "")
+    elif isinstance(kind, T.BinaryType):
+        plain = F.hex(c)
+    elif isinstance(kind, T.TimestampType):
+        plain = F.unix_micros(c).cast("string")
+    elif isinstance(kind, (T.FloatType, T.DoubleType)):
+        plain = (c + F.lit(0.0).cast(kind)).cast("string")
+    else:
+        plain = c.cast("string")
+    return F.coalesce(F.concat(F.length(plain).cast("string"), F.lit(":"), plain), F.lit("-"))
 
 
 def group_digest(df: DataFrame, cols: Sequence[str] | None = None, ignore_case_accents: bool = True) -> Column:
-    """One short key for rows that are equal in ``cols``. JSON names each value
-    and leaves nulls out, so different rows cannot look alike."""
-    return F.sha2(F.to_json(F.struct(*_keys(df, cols, ignore_case_accents))), 256)
+    """One short key for rows that are equal in ``cols``."""
+    cols = list(cols or df.columns)
+    values = [exact_text(k, df.schema[c].dataType) for k, c in zip(_keys(df, cols, ignore_case_accents), cols)]
+    return F.sha2(F.concat(*values), 256)
 
 
 def dedupe_rows(

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from tidyspark.functions._cols import as_col
 from tidyspark.functions.numeric import rnd, share_pct
@@ -35,6 +36,12 @@ def exact_sum(c) -> Column:
     return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)
 
 
+def running_sum(c, window: WindowSpec) -> Column:
+    """:func:`exact_sum` over the rows of a window frame."""
+    exact, rest = _split(c)
+    return F.coalesce(F.sum(exact).over(window).cast("double"), F.lit(0.0)) + F.sum(rest).over(window)
+
+
 def _exactly(c, whole: Column, otherwise: Column) -> Column:
     """``whole`` if decimals hold every value, else ``otherwise``."""
     return F.when(F.max(F.abs(_split(c)[1])) == 0, whole).otherwise(otherwise)
@@ -125,13 +132,17 @@ def pivot_sum(
 ) -> DataFrame:
     """One row per ``index`` tuple and one summed column per value of
     ``name`` in ascending order; missing combinations are 0. Passing
-    ``values`` skips the job that discovers them."""
+    ``values`` skips the job that discovers them. A value may be named like
+    an index column; both columns are then in the result."""
     grouped = df.groupBy(*index)
     pivoted = (grouped.pivot(name, list(values)) if values is not None else grouped.pivot(name)).agg(
         F.sum(value)
     )
-    metric_cols = sorted(c for c in pivoted.columns if c not in index)
-    return pivoted.select(*index, *[F.coalesce(F.col("`" + c.replace("`", "``") + "`"), F.lit(0.0)).alias(c) for c in metric_cols])
+    names = pivoted.columns[len(index):]
+    placed = pivoted.toDF(*[f"c{i}" for i in range(len(pivoted.columns))])  # told apart by position
+    metrics = sorted(range(len(names)), key=names.__getitem__)
+    return placed.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(index)],
+                         *[F.coalesce(F.col(f"c{len(index) + i}"), F.lit(0.0)).alias(names[i]) for i in metrics])
 
 
 def count_by(df: DataFrame, dims: Sequence[str], name: str = "total") -> DataFrame:

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyspark.functions.collation import plain_upper
 from tidyspark.functions.dates import MONTH_FIRST, days_between, parse_date
 from tidyspark.functions.numeric import bucketize, rnd, share_pct
 from tidyspark.functions.text import initcap_trim
@@ -213,3 +214,21 @@ def by_hospital(prepared: DataFrame) -> DataFrame:
         F.avg("admission_days").cast("double").alias("avg_stay_days"),
         _fraction(_is("test_results", "Abnormal")).alias("abnormal_rate"),
     )
+
+
+def daily_census(prepared: DataFrame) -> DataFrame:
+    """Patients in each hospital on each day with at least one.
+
+    A stay lasts from its admission to the day before its discharge; stays
+    without both dates, or discharged no later than admitted, are left out.
+    Each stay only adds one on its first day and takes one off on its last, so a
+    long stay costs no more than a short one; the running sum over a hospital's
+    days of change gives the patients until the next change."""
+    stays = prepared.where(F.col("discharge_date") > F.col("date_of_admission"))
+    change = F.inline(F.array(F.struct(F.col("date_of_admission").alias("date"), F.lit(1).alias("change")),
+                              F.struct(F.col("discharge_date").alias("date"), F.lit(-1).alias("change"))))
+    changes = stays.select(plain_upper("hospital").alias("hospital"), change).groupBy("hospital", "date").agg(F.sum("change").alias("change"))
+    by_day = Window.partitionBy("hospital").orderBy("date")
+    levels = changes.select("hospital", "date", F.sum("change").over(by_day).alias("patients"), F.lead("date").over(by_day).alias("next"))
+    occupied = levels.where("patients > 0")  # the last change leaves nobody, so each of these has a next one
+    return occupied.select("hospital", F.explode(F.sequence("date", F.date_sub("next", 1))).alias("date"), "patients")

@@ -6,7 +6,8 @@ through the scan without a shuffle. Loading is group replacement: every
 warehouse row whose ``num`` arrives in the batch is removed and every batch
 row is appended, with null numbers forming one group. A load writes only its
 own lines, as a new part that counts once its write commits. The ledger is the
-starting table plus, for each number, the lines of its latest load.
+starting table plus, for each number, the lines of its latest load. Merging
+writes that ledger as a snapshot, which later reads start from instead.
 """
 
 from __future__ import annotations
@@ -19,15 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidyspark.functions.dates import MONTH_FIRST_OR_ISO, parse_date
-from tidyspark.functions.numeric import money_sum, parse_accounting
+from tidyspark.functions.numeric import parse_accounting, rnd
 from tidyspark.functions.text import blank_to_null, split_hierarchy, strip, title
 from tidyspark.operators.dedupe import dedupe_by_key
+from tidyspark.operators.metrics import rounded_sum
 from tidyspark.operators.quality import null_audit
 from tidyspark.operators.rows import normalized_name
 from tidyspark.operators.upsert import append_rows, rows_with_existing_key, rows_with_new_key
 from tidyspark.functions.text import mask_tokens_of
 from tidyspark.sources.files import LEDGER_NULL_TOKENS, read_written_csv, write_csv
-from tidyspark.sources.versioned import VersionedTable
+from tidyspark.sources.versioned import Version, VersionedTable
 
 COLUMNS = [
     "category", "transaction_date", "transaction_type", "num", "name", "territory", "class_full_name",
@@ -149,7 +151,7 @@ def summary(cleaned: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_rows"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
-        F.coalesce(money_sum("amount"), F.lit(0.0)).alias("total_amount"),
+        F.coalesce(rounded_sum("amount"), F.lit(0.0)).alias("total_amount"),
         F.count_distinct("category").alias("categories"),
         F.count_distinct("item_split_account").alias("accounts"),
         F.count_distinct("territory").alias("territories"),
@@ -168,7 +170,7 @@ def approx_summary(cleaned: DataFrame, lg_config_k: int = 14) -> DataFrame:
         F.count(F.lit(1)).alias("total_rows"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
-        F.coalesce(money_sum("amount"), F.lit(0.0)).alias("total_amount"),
+        F.coalesce(rounded_sum("amount"), F.lit(0.0)).alias("total_amount"),
         est("category").alias("categories_est"),
         est("item_split_account").alias("accounts_est"),
         est("territory").alias("territories_est"),
@@ -182,7 +184,7 @@ def monthly_totals(cleaned: DataFrame) -> DataFrame:
     territory: the profit-and-loss view."""
     return cleaned.groupBy(
         F.trunc("transaction_date", "month").alias("month"), "category", "territory"
-    ).agg(F.count(F.lit(1)).alias("lines"), F.coalesce(money_sum("amount"), F.lit(0.0)).alias("total_amount"))
+    ).agg(F.count(F.lit(1)).alias("lines"), F.coalesce(rounded_sum("amount"), F.lit(0.0)).alias("total_amount"))
 
 
 # ---------------------------------------------------------------- loading
@@ -225,6 +227,29 @@ def rows_to_insert(batch: DataFrame, existing: DataFrame | None) -> DataFrame:
     return rows_with_new_key(batch, existing, KEYS)
 
 
+def restated_transactions(existing: DataFrame, batch: DataFrame) -> DataFrame:
+    """Transactions that loading ``batch`` would restate: numbers on both sides
+    whose count of lines or total amount differs.
+
+    Lines without a number form one transaction. Both tables go through one
+    grouping that keeps only counts, sums and dates per number, so neither a
+    large transaction nor the ledger itself has to meet in one task. Missing
+    amounts add nothing. The dates span both sides."""
+    cents = rnd("amount")
+    old = existing.select("num", "transaction_date", cents.alias("amount"), F.lit(False).alias("new"))
+    lines = old.unionByName(batch.select("num", "transaction_date", cents.alias("amount"), F.lit(True).alias("new")))
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(rounded_sum(amount), F.lit(0.0))
+
+    found = lines.groupBy("num").agg(
+        F.count_if(~F.col("new")).alias("old_lines"), F.count_if("new").alias("new_lines"),
+        total(F.when(~F.col("new"), F.col("amount"))).alias("old_amount"), total(F.when(F.col("new"), F.col("amount"))).alias("new_amount"),
+        total(F.when(F.col("new"), F.col("amount")).otherwise(-F.col("amount"))).alias("amount_change"),
+        F.min("transaction_date").alias("first_date"), F.max("transaction_date").alias("last_date"))
+    return found.where("old_lines > 0 and new_lines > 0 and (old_lines != new_lines or amount_change != 0)")
+
+
 def load_counts(batch: DataFrame, existing: DataFrame | None) -> DataFrame:
     """How a batch splits into updates and inserts, in one row.
 
@@ -263,16 +288,30 @@ def with_latest(seed: DataFrame | None, lines: DataFrame, order_col: str) -> Dat
     return append_rows(rows_with_new_key(seed.select(*WAREHOUSE_SCHEMA.names), lines, KEYS), newest)
 
 
+SNAPSHOT = "snapshot"
+
+
+def _since_snapshot(parts: list[Version]) -> tuple[Version | None, list[Version]]:
+    """The newest snapshot among the parts of a ledger, and the loads after it."""
+    merged = [i for i, v in enumerate(parts) if v.label == SNAPSHOT]
+    return (parts[merged[-1]], parts[merged[-1] + 1 :]) if merged else (None, parts)
+
+
 def loaded(table: VersionedTable, seed: DataFrame | None, upto: str | None = None) -> DataFrame | None:
     """The warehouse ledger after all published loads, or after the one
-    labelled ``upto``. Without any load it is ``seed``, the table that the
-    first load started from; that table must stay as it was."""
+    labelled ``upto``. It is read from the newest snapshot (see
+    :func:`merge_loads`) and the loads after it. Before any snapshot it starts
+    from ``seed``, the table that the first load started from; that table must
+    stay as it was until then."""
     parts = table.versions()
     if upto is not None:
         last = table.find(upto)
         if last is None:
             raise ValueError(f"no load is labelled {upto}")
         parts = [v for v in parts if v.number <= last.number]
+    snapshot, parts = _since_snapshot(parts)
+    if snapshot is not None:
+        seed = table.spark.read.schema(WAREHOUSE_SCHEMA).parquet(snapshot.path)
     if not parts:
         return seed
     number = F.regexp_extract("_metadata.file_path", r"/v(\d{8})[^/]*/[^/]*$", 1).cast("int")
@@ -280,6 +319,27 @@ def loaded(table: VersionedTable, seed: DataFrame | None, upto: str | None = Non
     return with_latest(seed, lines, "load")
 
 
+@dataclass
+class MergeReport:
+    version: str
+    loads: int
+    rows: int
+
+
+def merge_loads(table: VersionedTable, seed: DataFrame | None) -> MergeReport:
+    """Merge the newest snapshot and all loads after it into a new snapshot, and
+    report how many loads went into it and how many lines it holds.
+
+    Values and stamps stay as they are. Until its write commits, readers go on
+    with the snapshot before. Without new loads nothing is written. Older parts
+    stay in place, so the ledger after any earlier load can still be read."""
+    snapshot, loads = _since_snapshot(table.versions())
+    if not loads:
+        return MergeReport(snapshot.path if snapshot else "", 0, 0)
+    merged = table.publish(loaded(table, seed), SNAPSHOT)
+    return MergeReport(merged.path, len(loads), table.spark.read.parquet(merged.path).count())
+
+
 @dataclass
 class LoadReport:
     version: str
@@ -327,8 +387,8 @@ def _batch_key() -> Column:
     return F.coalesce(F.date_format("transaction_date", "yyyy-MM"), F.lit(UNDATED))
 
 
-def replay_by_month(spark: SparkSession, cleaned: DataFrame, table: VersionedTable, now: dt.datetime,
-                    seed: DataFrame | None, stage_path: str) -> DataFrame:
+def replay_by_month(spark: SparkSession, cleaned: DataFrame, table: VersionedTable, now: dt.datetime | None,
+                    seed: DataFrame | None, stage_path: str, merges: int = 0) -> DataFrame:
     """Apply the cleaned export month by month (ascending, then the undated
     rows) as successive loads. Each writes its own lines only, and the ledger
     after any of them stays readable by its label (see :func:`loaded`).
@@ -336,7 +396,9 @@ def replay_by_month(spark: SparkSession, cleaned: DataFrame, table: VersionedTab
     The cleaned rows are staged once, partitioned by batch, so each batch
     reads only its own partition. Loads are labelled by batch; a rerun
     skips every batch already published and resumes after the last one.
-    Returns the final table.
+    Without ``now``, each load is stamped with the time it begins. ``merges``
+    snapshots are made on the way, evenly spread, the last one at the end (see
+    :func:`merge_loads`). Returns the final table.
     """
     staged_writer = cleaned.select(*COLUMNS).withColumn("batch", _batch_key())
     staged_writer.write.mode("overwrite").partitionBy("batch").parquet(stage_path)
@@ -344,12 +406,14 @@ def replay_by_month(spark: SparkSession, cleaned: DataFrame, table: VersionedTab
     keys = sorted(r["batch"] for r in staged.select("batch").distinct().collect())
     order = [k for k in keys if k != UNDATED] + ([UNDATED] if UNDATED in keys else [])
     done = {v.label for v in table.versions()}
-    for key in order:
+    merge_after = {-(-len(order) * i // merges) for i in range(1, merges + 1)}
+    for i, key in enumerate(order, 1):
         label = f"batch-{key}"
-        if label in done:
-            continue
-        batch = staged.filter(F.col("batch") == F.lit(key)).select(*COLUMNS)
-        load_job(table, batch, now, seed=seed, label=label, report=False)
+        if label not in done:
+            batch = staged.filter(F.col("batch") == F.lit(key)).select(*COLUMNS)
+            load_job(table, batch, now or dt.datetime.now(dt.UTC).replace(microsecond=0), seed=seed, label=label, report=False)
+        if i in merge_after:
+            merge_loads(table, seed)
     return loaded(table, seed)
 
 
@@ -362,3 +426,31 @@ def clean_job(spark: SparkSession, raw: DataFrame, out_path: str, keyed: bool =
     written = read_written_csv(spark, out_path, cleaned.schema)
     return {"cleaned": written, "null_audit": null_audit_of(written), "summary": summary(written)}
 
+
+@dataclass
+class FlowReport:
+    """What a run from export to warehouse did: the ledger as exported, the
+    checks of the cleaned batch, and how the batch split."""
+
+    ledger: DataFrame
+    null_audit: DataFrame
+    summary: DataFrame
+    load: LoadReport
+
+
+def csv_to_warehouse(spark: SparkSession, landed: DataFrame, table: VersionedTable, seed: DataFrame | None, now: dt.datetime, out: str) -> FlowReport:
+    """The whole flow of one export: clean it into a CSV stage, load the stage
+    into the warehouse ledger, and export that ledger as CSV.
+
+    ``landed`` is the export as read, every column text. The stage and the
+    ledger are written to ``cleaned`` and ``ledger`` in the folder ``out``. Both
+    keep nulls apart from text such as ``None``, so each step sees the values
+    that the one before it wrote."""
+    # One task reads a CSV file whose cells hold line breaks; its rows are dealt out for the work after that.
+    cleaned = clean_job(spark, landed.repartition(spark.sparkContext.defaultParallelism), f"{out}/cleaned")
+    report = load_job(table, cleaned["cleaned"], now, seed=seed)
+    ledger = loaded(table, seed)
+    if ledger is None:
+        ledger = spark.createDataFrame([], WAREHOUSE_SCHEMA)
+    exported = export_table(spark, ledger, out, "ledger")
+    return FlowReport(exported, cleaned["null_audit"], cleaned["summary"], report)

@@ -9,15 +9,15 @@ the job instead of silently producing rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidyspark.functions.dates import days_between, parse_date_dayfirst
-from tidyspark.functions.numeric import money_sum, parse_currency, rnd, truncate_to_int
+from tidyspark.functions.numeric import parse_currency, rnd, truncate_to_int
 from tidyspark.functions.text import normalize_postal_code, normalize_text, strip_title
 from tidyspark.operators.dedupe import dedupe_rows
-from tidyspark.operators.metrics import top_k
+from tidyspark.operators.metrics import exact_sum, rounded_sum, top_k
 from tidyspark.operators.quality import date_range, profile_columns
 from tidyspark.operators.rows import drop_missing, normalize_column_names
 from tidyspark.sources.files import read_csv
@@ -97,8 +97,8 @@ def web_sales_trend_monthly(cleaned: DataFrame) -> DataFrame:
     return cleaned.groupBy(F.trunc("order_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("order_lines"),
         F.sum("quantity").alias("total_quantity"),
-        money_sum("sales").alias("total_sales"),
-        money_sum("profit").alias("total_profit"),
+        rounded_sum("sales").alias("total_sales"),
+        rounded_sum("profit").alias("total_profit"),
     )
 
 
@@ -106,15 +106,15 @@ def web_sales_by_region_category(cleaned: DataFrame) -> DataFrame:
     return cleaned.groupBy("region", "category").agg(
         F.count(F.lit(1)).alias("order_lines"),
         F.sum("quantity").alias("total_quantity"),
-        money_sum("sales").alias("total_sales"),
-        money_sum("profit").alias("total_profit"),
+        rounded_sum("sales").alias("total_sales"),
+        rounded_sum("profit").alias("total_profit"),
     )
 
 
 def top_web_products(cleaned: DataFrame, k: int = 10) -> DataFrame:
     measures = {
-        "total_sales": money_sum("sales"),
-        "total_profit": money_sum("profit"),
+        "total_sales": rounded_sum("sales"),
+        "total_profit": rounded_sum("profit"),
         "total_quantity": F.sum("quantity"),
     }
     out = top_k(cleaned, "product_name", measures, "total_sales", k, "sales_rank")
@@ -156,13 +156,30 @@ def store_monthly_sales(cleaned: DataFrame) -> DataFrame:
     return cleaned.groupBy("order_year", "order_month", "category").agg(
         F.count(F.lit(1)).alias("order_lines"),
         F.count_distinct("order_id").alias("orders"),
-        money_sum("sales").alias("total_sales"),
+        rounded_sum("sales").alias("total_sales"),
         F.avg("days_to_ship").cast("double").alias("avg_days_to_ship"),
     )
 
 
+def customer_retention(cleaned: DataFrame) -> DataFrame:
+    """How many customers of each month's newcomers order again later, and for how much.
+
+    Customers belong to the month of their first order. There is a row for each
+    later month in which any of them orders; ``retention`` is their share of the
+    cohort. Orders are reduced to a row per customer and month first, so neither
+    a large customer nor a large month reaches one task whole."""
+    months = cleaned.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(exact_sum("sales").alias("sales"))
+    first = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    since = (12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")).alias("months_since")
+    active = first.groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("active_customers"), rounded_sum("sales").alias("total_sales"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))  # a row per month
+    return active.withColumn("cohort_customers", size).select(
+        "cohort_month", "months_since", "cohort_customers", "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"), "total_sales")
+
+
 __all__ = [
-    "clean_choco_shipments", "clean_store_orders", "clean_web_orders", "cleaning_report", "profile",
+    "clean_choco_shipments", "clean_store_orders", "clean_web_orders", "cleaning_report", "customer_retention", "profile",
     "read_store_orders_csv", "sample", "store_monthly_sales", "top_web_products", "web_sales_by_region_category",
     "web_sales_trend_monthly",
 ]

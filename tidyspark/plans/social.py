@@ -10,14 +10,14 @@ with partial aggregation; whole-table totals are one-row broadcasts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyspark.functions.dates import parse_date, parse_timestamp_utc
-from tidyspark.functions.numeric import coerce_numeric, safe_ratio, weighted_sum
+from tidyspark.functions.numeric import coerce_numeric, parse_number, safe_ratio, weighted_sum
 from tidyspark.functions.text import has_text, split_person_name, trim_text
 from tidyspark.operators.dedupe import dedupe_by_key
-from tidyspark.operators.metrics import exact_avg, exact_sum, pivot_sum, rounded_avg, rounded_sum, share_of_total
+from tidyspark.operators.metrics import exact_avg, exact_sum, pivot_sum, rounded_avg, rounded_sum, running_sum, share_of_total
 from tidyspark.operators.nested import (
     CAMPAIGN_ITEM,
     INSIGHT_ITEM,
@@ -272,3 +272,22 @@ def campaign_daily_spend(insights: DataFrame) -> DataFrame:
 def undated_insights(insights: DataFrame) -> DataFrame:
     """One row: how many records the daily figures leave out for lack of a date."""
     return insights.where(parse_date("date", ("yyyy-MM-dd",)).isNull()).agg(F.count(F.lit(1)).alias("undated_records"))
+
+
+def campaign_budget_pacing(daily: DataFrame, ad_campaigns: DataFrame) -> DataFrame:
+    """Each campaign's spend per day and so far, against its budgets.
+
+    ``daily`` is the result of :func:`campaign_daily_spend`. Budgets are stored
+    in hundredths of the currency unit; text that is no number above 0 means
+    that there is none. Paces are fractions of a budget, above 1 when it is
+    overspent, and null without one. Campaigns that are not listed stay, with
+    nulls for what only the list knows."""
+    def budget(c: str) -> Column:
+        amount = parse_number(c) / F.lit(100.0)
+        return F.when(amount > 0, amount).alias(c)
+
+    listed = ad_campaigns.select("campaign_id", trim_text("campaign_name").alias("campaign_name"), budget("daily_budget"), budget("lifetime_budget"))
+    so_far = running_sum("spend", Window.partitionBy("campaign_id").orderBy("date"))  # a row per day
+    paced = daily.withColumn("spend_to_date", so_far).join(listed.dropDuplicates(["campaign_id"]), "campaign_id", "left")
+    return paced.select("campaign_id", "date", "campaign_name", "spend", "spend_to_date", "daily_budget", "lifetime_budget",
+                        (F.col("spend") / F.col("daily_budget")).alias("daily_pace"), (F.col("spend_to_date") / F.col("lifetime_budget")).alias("lifetime_pace"))
