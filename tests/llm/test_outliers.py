@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -46,6 +47,22 @@ def test_rejects_junk_that_fills_a_third_of_a_source(spark):
     assert {r.doc_id for r in outliers.judge(docs).collect() if r.kept} == set(range(650))
 
 
+def test_cells_find_the_same_outliers_as_single_texts():
+    rng = np.random.default_rng(3)
+    clean = rng.normal([0.02, 0.04, 0.0, 0.0, 1.7], [0.01, 0.02, 0.01, 0.01, 0.1], (2000, 5))
+    junk = rng.normal([0.6, 0.04, 0.0, 0.0, 2.6], 0.02, (1100, 5))
+    x = np.abs(np.concatenate([clean, junk]))
+    sums = np.array([[*v, *(v[i] * v[j] for i in range(5) for j in range(i, 5))] for v in x])
+    _, cell = np.unique(np.floor(x / outliers.LEAST_SPREAD), axis=0, return_inverse=True)
+    n = np.bincount(cell).astype(float)
+    grouped = np.stack([np.bincount(cell, weights=c) for c in sums.T], axis=1)
+    for size, total, _ in (outliers.concentrated(np.ones(len(x)), sums), outliers.concentrated(n, grouped)):
+        centre, inverse, _ = outliers.shape(total / size)
+        gap = x - centre
+        kept = np.sqrt(((gap @ inverse) * gap).sum(axis=1)) <= outliers.GREATEST_DISTANCE
+        assert kept.tolist() == [True] * 2000 + [False] * 1100
+
+
 def test_repeated_words_fail_the_limits(spark):
     docs = spark.createDataFrame([(1, "one two three four five six " * 4, "en", "a"), (1, "one two three four five six " * 4, "en", "a")],
                                  "doc_id long, text string, lang string, source string")

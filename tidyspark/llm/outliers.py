@@ -3,8 +3,9 @@
 Each text gives a few counts. Their transformed rates are compared with the
 usual rates of the text's language and source, estimated from the most
 concentrated half of the group (minimum covariance determinant), so junk does
-not widen the limits that should reject it. The half is sought from several
-starts, and the one with the least determinant is taken.
+not widen the limits that should reject it. Texts with nearly equal rates are
+added up first; what is left of a group is small whatever its size, and the half
+is sought there, from several starts.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ LEAST_SPREAD = (0.05, 0.05, 0.05, 0.08, 0.12)
 CORE_SHARE = 0.5  # of a group's texts, those that its centre and covariance come from
 CORE_SPREAD = 1.92  # variance of normal data with five rates over that of its inner half
 QUARTILES = (0.25, 0.5, 0.75)
-MOST_STEPS = 20
-SETTLED = 0.02  # fall of all log determinants together in a step that is too small to go on
+MOST_PLACES = 40  # cells along a rate; what lies beyond shares the last one
+SETTLED = 1e-6  # fall of the log determinant in a step that is too small to go on
 BORROWED = 100.0  # texts' worth of weight of the parent group (language, then all) in a group's estimates
 GREATEST_DISTANCE = 4.25  # of normal data with five rates, 0.3% lie farther out
 
@@ -101,106 +102,110 @@ def _rates(counts: str) -> Column:
                    c.n_dup_lines / (c.n_lines + F.lit(10.0)), F.log((c.word_chars + F.lit(275.0)) / n))
 
 
-GROUP = ("lang", "source", "start")
 _PAIRS = [(i, j) for i in range(len(RATES)) for j in range(i, len(RATES))]
+N_MOMENTS = len(RATES) + len(_PAIRS)  # means of the rates and of their products
 
 
-def _moments(rows: DataFrame, counts: Column) -> DataFrame:
-    """Per language, source and start, the number of texts that count and the
-    sums and sums of products of their rates."""
-    one = F.when(counts, 1.0).otherwise(0.0)
+def _cells(sound: DataFrame) -> DataFrame:
+    """Texts of a language and source with nearly equal rates, added up: how many
+    there are, and the sums of their rates and products. Cells are as wide as the
+    least spread, so a group has at most about two million, mostly hundreds, however
+    many texts it holds."""
     x = [F.col("rates")[i] for i in range(len(RATES))]
-    sums = [F.sum(one * v) for v in x] + [F.sum(one * x[i] * x[j]) for i, j in _PAIRS]
-    return rows.groupBy(*GROUP).agg(F.sum(one).alias("n"), F.array(*sums).alias("sums"))
+    place = [F.least(F.floor(v / F.lit(step)), F.lit(MOST_PLACES)).alias(f"c{i}") for i, (v, step) in enumerate(zip(x, LEAST_SPREAD))]
+    sums = [F.sum(v) for v in x] + [F.sum(x[i] * x[j]) for i, j in _PAIRS]
+    return sound.groupBy("lang", "source", *place).agg(F.count("*").cast("double").alias("n"), F.array(*sums).alias("sums")).select("lang", "source", "n", "sums")
 
 
-def _starts(sound: DataFrame) -> DataFrame:
+def shape(means: np.ndarray, widened: float = CORE_SPREAD) -> tuple[np.ndarray, np.ndarray, float]:
+    """Centre, inverse covariance and the covariance's log determinant."""
+    d = len(RATES)
+    cov = np.zeros((d, d))
+    for (i, j), m in zip(_PAIRS, means[d:]):
+        cov[i, j] = cov[j, i] = m - means[i] * means[j]
+    cov = widened * cov + np.diag(np.square(LEAST_SPREAD))
+    return means[:d], np.linalg.inv(cov), float(np.linalg.slogdet(cov)[1])
+
+
+def _reach(values: np.ndarray, n: np.ndarray, share: float) -> float:
+    """The value that a share of all texts does not exceed."""
+    order = np.argsort(values)
+    return float(values[order][np.searchsorted(np.cumsum(n[order]), share * n.sum())])
+
+
+def _starts(n: np.ndarray, centres: np.ndarray, sums: np.ndarray) -> Iterator[np.ndarray]:
     """Moments to start from: those of all texts, and those of uncorrelated
     rates around each quartile, as wide as the quartiles are apart."""
-    q = [F.percentile_approx(F.col("rates")[i], list(QUARTILES), 1000).alias(f"q{i}") for i in range(len(RATES))]
-    quartiles = sound.groupBy("lang", "source").agg(F.count("*").cast("double").alias("n"), *q)
-
-    def around(k: int) -> Column:
-        x = [F.col(f"q{i}")[k] for i in range(len(RATES))]
-        spread = [(F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349 for i in range(len(RATES))]
-        products = [x[i] * x[j] + (spread[i] * spread[i] if i == j else 0.0) for i, j in _PAIRS]
-        return F.struct(F.lit(k + 1).alias("start"), F.array(*[F.col("n") * v for v in [*x, *products]]).alias("sums"))
+    yield sums.sum(axis=0) / n.sum()
+    quartiles = np.array([[_reach(c, n, q) for c in centres.T] for q in QUARTILES])
+    spread = (quartiles[2] - quartiles[0]) / 1.349
+    for x in quartiles:
+        yield np.array([*x, *(x[i] * x[j] + (spread[i] ** 2 if i == j else 0.0) for i, j in _PAIRS)])
+
+
+def concentrated(n: np.ndarray, sums: np.ndarray, borrowed: float = 0.0, usual: np.ndarray | float = 0.0, usual_edge: float = 0.0
+                 ) -> tuple[float, np.ndarray, float]:
+    """The most concentrated half of a group (minimum covariance determinant):
+    its number of texts, the sums of their moments, and how far it reaches.
+
+    From each start, the nearest half gives the next estimate until the
+    determinant falls no more; the least one wins. A group of few texts leans
+    towards the moments and the reach of a larger one, which count as
+    ``borrowed`` texts, or a single text would always be a core of its own."""
+    centres, best = sums[:, : len(RATES)] / n[:, None], None
+    for means in _starts(n, centres, sums):
+        (centre, inverse, _), before = shape(means, 1.0), np.inf
+        while True:
+            gap = centres - centre
+            distance = np.sqrt(np.maximum(((gap @ inverse) * gap).sum(axis=1), 0))
+            edge = (n.sum() * _reach(distance, n, CORE_SHARE) + borrowed * usual_edge) / (n.sum() + borrowed)
+            core = distance <= edge
+            size, total = float(n[core].sum()), sums[core].sum(axis=0)
+            centre, inverse, log_det = shape((total + borrowed * usual) / (size + borrowed))
+            if best is None or log_det < best[0]:
+                best = log_det, size, total, edge
+            if log_det > before - SETTLED:
+                break
+            before = log_det
+    return best[1:]
+
+
+def _columns(cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return cells.column("n").to_numpy(), np.array(cells.column("sums").to_pylist())
 
-    apart = quartiles.select("lang", "source", "n", F.inline(F.array(*[around(k) for k in range(len(QUARTILES))])))
-    return _moments(sound.withColumn("start", F.lit(0)), F.lit(True)).unionByName(apart)
 
+def _usual(sound: DataFrame) -> DataFrame:
+    """Centre and inverse covariance of the rates of each language and source."""
+    cells = written(_cells(sound), "rate_cells")
 
-def _added(groups: DataFrame, *keys: str) -> DataFrame:
-    n = len(RATES) + len(_PAIRS)
-    return groups.groupBy(*keys).agg(F.sum("n").alias("up_n"), F.array(*[F.sum(F.col("sums")[i]) for i in range(n)]).alias("up_sums"))
+    def of_language(group: pa.Table) -> pa.Table:
+        size, total, edge = concentrated(*_columns(group))
+        return pa.table({"lang": group.column("lang").slice(0, 1), "size": [size], "total": pa.array([total], pa.list_(pa.float64())), "edge": [edge]})
 
+    # The same rates in several sources of a language stay cells of their own; that changes no sum.
+    languages = written(cells.groupBy("lang").applyInArrow(of_language, "lang string, size double, total array<double>, edge double"), "language_rates")
+    moments = [F.col("total")[i] for i in range(N_MOMENTS)]
+    everything = languages.agg(F.array(*[F.sum(m) / F.sum("size") for m in moments]).alias("of_all"))  # one row
+    leaning = F.zip_with("total", "of_all", lambda own, all_: (own + BORROWED * all_) / (F.col("size") + BORROWED))
+    parents = languages.crossJoin(F.broadcast(everything)).select("lang", leaning.alias("usual"), "edge")
 
-def _estimates(groups: DataFrame, widened: float = CORE_SPREAD) -> DataFrame:
-    """Centre, inverse covariance and the covariance's log determinant of each
-    group and start, with the moments they come from. Groups of few texts borrow
-    from their language, and languages of few texts from all."""
-    by_lang = _added(groups, "lang", "start").withColumnsRenamed({"up_n": "lang_n", "up_sums": "lang_sums"})
-    everything = _added(groups, "start").withColumnsRenamed({"up_n": "all_n", "up_sums": "all_sums"})
-    joined = groups.join(by_lang, ["lang", "start"]).join(F.broadcast(everything), "start")  # a row per start
-    d = len(RATES)
+    def of_source(group: pa.Table) -> pa.Table:
+        usual, edge = np.array(group.column("usual")[0].as_py()), group.column("edge")[0].as_py()
+        size, total, _ = concentrated(*_columns(group), BORROWED, usual, edge)
+        centre, inverse, _ = shape((total + BORROWED * usual) / (size + BORROWED))
+        kind = pa.list_(pa.float64())
+        return pa.table({"lang": group.column("lang").slice(0, 1), "source": group.column("source").slice(0, 1),
+                         "centre": pa.array([centre], kind), "inverse": pa.array([inverse.ravel()], kind)})
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            centres, inverses, sizes = [], [], []
-            for row in batch.to_pylist():
-                means = np.array(row["all_sums"]) / row["all_n"]
-                for level in ("lang_", ""):
-                    means = (np.array(row[level + "sums"]) + BORROWED * means) / (row[level + "n"] + BORROWED)
-                cov = np.zeros((d, d))
-                for (i, j), m in zip(_PAIRS, means[d:]):
-                    cov[i, j] = cov[j, i] = m - means[i] * means[j]
-                cov = widened * cov + np.diag(np.square(LEAST_SPREAD))
-                centres.append(means[:d].tolist())
-                inverses.append(np.linalg.inv(cov).ravel().tolist())
-                sizes.append(float(np.linalg.slogdet(cov)[1]))
-            yield pa.record_batch([*(batch.column(c) for c in (*GROUP, "n", "sums")), pa.array(centres, pa.list_(pa.float64())),
-                                   pa.array(inverses, pa.list_(pa.float64())), pa.array(sizes, pa.float64())],
-                                  [*GROUP, "n", "sums", "centre", "inverse", "log_det"])
-
-    return joined.mapInArrow(solve, "lang string, source string, start int, n double, sums array<double>, "
-                                    "centre array<double>, inverse array<double>, log_det double")
+    estimates = cells.join(parents, "lang").groupBy("lang", "source").applyInArrow(of_source, "lang string, source string, centre array<double>, inverse array<double>")
+    return written(estimates, "text_rates")
 
 
 def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """A row per text and start, with the text's distance from its group."""
+    """Each text's distance from its language and source."""
     gap = [F.col("rates")[i] - F.col("centre")[i] for i in range(len(RATES))]
     square = sum((gap[i] * gap[j] * F.col("inverse")[i * len(RATES) + j] * (1 if i == j else 2) for i, j in _PAIRS), F.lit(0.0))
-    near = rows.join(estimates.select(*GROUP, "centre", "inverse"), ["lang", "source"])
-    return near.withColumn("distance", F.sqrt(F.greatest(square, F.lit(0.0)))).drop("centre", "inverse")
-
-
-def _edges(near: DataFrame) -> DataFrame:
-    """The distance within which a group's texts are its core. A group of few
-    texts borrows it too, or a single text would always be a core of its own."""
-    def edge(keys: list[str], n: str, name: str) -> DataFrame:
-        return near.groupBy(*keys).agg(F.count("*").alias(n), F.percentile_approx("distance", CORE_SHARE, 1000).alias(name))
-
-    def leaning(n: str, own: Column, up: Column) -> Column:
-        return (F.col(n) * own + BORROWED * up) / (F.col(n) + BORROWED)
-
-    joined = edge(list(GROUP), "n", "own").join(edge(["lang", "start"], "lang_n", "by_lang"), ["lang", "start"])
-    joined = joined.join(F.broadcast(edge(["start"], "all_n", "of_all")), "start")  # a row per start
-    return joined.select(*GROUP, leaning("n", F.col("own"), leaning("lang_n", F.col("by_lang"), F.col("of_all"))).alias("edge"))
-
-
-def _usual(sound: DataFrame) -> DataFrame:
-    """The estimates of each group's most concentrated half."""
-    estimates, before = written(_estimates(_starts(sound), 1.0), "text_rates"), float("inf")
-    for _ in range(MOST_STEPS):
-        near = _with_distance(sound, estimates)
-        moments = _moments(near.join(_edges(near), list(GROUP)), F.col("distance") <= F.col("edge"))
-        estimates = written(_estimates(moments), "text_rates")
-        size = estimates.agg(F.sum("log_det")).first()[0] or 0.0
-        if abs(before - size) <= SETTLED:
-            break
-        before = size
-    least = estimates.groupBy("lang", "source").agg(F.min_by(F.struct("n", "sums"), F.struct("log_det", "start")).alias("least"))
-    return written(_estimates(least.select("lang", "source", F.lit(0).alias("start"), "least.*")), "text_rates")
+    return rows.join(estimates, ["lang", "source"]).withColumn("distance", F.sqrt(F.greatest(square, F.lit(0.0)))).drop("centre", "inverse")
 
 
 def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -216,6 +221,6 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                                   text_counts(F.col(text_column)).alias("counts")), "text_counts")
     rows = counted.withColumn("fails_limits", fails_limits("counts")).withColumn("rates", _rates("counts"))
     sound = rows.where(~F.col("fails_limits"))
-    far = _with_distance(sound, _usual(sound)).drop("start").withColumn("kept", F.col("distance") <= GREATEST_DISTANCE)
+    far = _with_distance(sound, _usual(sound)).withColumn("kept", F.col("distance") <= GREATEST_DISTANCE)
     failed = rows.where("fails_limits").withColumn("distance", F.lit(None).cast("double")).withColumn("kept", F.lit(False))
     return far.unionByName(failed).select("doc_id", "counts", "fails_limits", "distance", "kept")
