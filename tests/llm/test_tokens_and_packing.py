@@ -31,6 +31,13 @@ def test_pieces_encode_like_the_whole(file, text):
     assert np.frombuffer(b"".join(found), "<u4").tolist() == whole
 
 
+def test_byte_level_ids_take_any_run_of_white_space():
+    assert isinstance(tokens.id_encoder(BYTE), tokens.ByteEncoder) and isinstance(tokens.id_encoder(WORD), tokens.PieceEncoder)
+    for text in ["a" + " " * 600_000 + "b<|endoftext|> c", "\n " * 400_000]:
+        (found,) = tokens.id_encoder(BYTE)([text])
+        assert np.frombuffer(b"".join(found), "<u4").tolist() == tokenizer(BYTE).encode(text, add_special_tokens=False).ids
+
+
 def test_long_texts_are_cut_safely(monkeypatch):
     monkeypatch.setattr(tokens, "PART_CHARS", 7)
     text = "one  two three\nfour, five " * 9

@@ -3,11 +3,13 @@
 A byte-pair tokenizer first splits a text into words and never merges across
 them, so a text may be cut wherever a word is followed by white space without
 changing its ids. Texts are cut there, repeated pieces are encoded once per
-worker, and the rest goes to the tokenizer in batches.
+worker, and the rest goes to the tokenizer in batches. Where ids are wanted and
+the tokenizer works on bytes, tiktoken gives the same ids in half the time.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -75,12 +77,62 @@ def length_encoder(file: str) -> PieceEncoder:
     return PieceEncoder(file, len)
 
 
+# How byte-level tokenizers split a text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_ranks(tokenizer: dict) -> dict[bytes, int] | None:
+    """The vocabulary by bytes, if a tokenizer's JSON describes plain byte-level
+    pairs merged in the order of their ids; otherwise None."""
+    model, split = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
+    options = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if (tokenizer["normalizer"] or model["type"] != "BPE" or any(model.get(o) for o in options)
+            or (split["type"], split.get("add_prefix_space"), split.get("use_regex")) != ("ByteLevel", False, True)
+            or any(t[o] for t in tokenizer["added_tokens"] for o in ("single_word", "lstrip", "rstrip", "normalized"))):
+        return None
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]  # these bytes stand for themselves, the others for U+0100 on
+    byte_of = {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(sorted(set(range(256)) - set(visible)))}
+    added = {t["content"] for t in tokenizer["added_tokens"]}
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(set(merged)):
+        return None
+    return {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if token not in added}
+
+
+class ByteEncoder:
+    """Ids of whole texts by a byte-level tokenizer, in the form of ``PieceEncoder``."""
+
+    def __init__(self, tokenizer: dict, ranks: dict[bytes, int], otherwise: Callable[[], PieceEncoder]):
+        import tiktoken
+
+        special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
+        self.encoding = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+        self.otherwise = otherwise
+
+    def __call__(self, texts: list[str]) -> list[list[bytes]]:
+        return [self._ids(t) for t in texts]
+
+    def _ids(self, text: str) -> list[bytes]:
+        try:
+            return [self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()]
+        except ValueError:  # hundreds of thousands of white space characters in a row
+            return self.otherwise()([text])[0]
+
+
 @cache
-def id_encoder(file: str) -> PieceEncoder:
-    """Keeps ids as little-endian unsigned 32-bit numbers."""
+def _piece_ids(file: str) -> PieceEncoder:
     return PieceEncoder(file, lambda e: np.array(e.ids, "<u4").tobytes())
 
 
+@cache
+def id_encoder(file: str) -> PieceEncoder | ByteEncoder:
+    """Keeps ids as little-endian unsigned 32-bit numbers."""
+    with open(tokenizer_path(file), encoding="utf-8") as f:
+        tokenizer = json.load(f)
+    ranks = byte_ranks(tokenizer)
+    return _piece_ids(file) if ranks is None else ByteEncoder(tokenizer, ranks, lambda: _piece_ids(file))
+
+
 def token_count(text: str | Column, tokenizer: str) -> Column:
     """How many tokens ``tokenizer`` (a ``tokenizers`` JSON file) makes of a
     text, without added special tokens; 0 for a null or empty text. Strings of
