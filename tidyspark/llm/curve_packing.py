@@ -16,7 +16,6 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyspark.llm.staging import written
 from tidyspark.llm.tokens import id_encoder, parts
 from tidyspark.llm.words import LOWER, slices, words_of
 
@@ -81,8 +80,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048,
     powers of two, so nothing is padded. A null text is an empty document, which
     still has its end token; repeated ids are separate documents. Other columns
     are not read."""
-    placed = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).withColumn("position", content_position("text"))
-    ordered = (written(placed, "curve_positions")  # the range sort reads its input twice
+    # The range sort samples its input first, so positions are computed twice; writing the texts once more costs more memory than that.
+    ordered = (docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+               .withColumn("position", content_position("text"))
                .repartitionByRange("position", "doc_id")
                .sortWithinPartitions("position", "doc_id", "text"))
     id_type = ordered.schema["doc_id"].dataType.simpleString()
