@@ -42,6 +42,45 @@ def test_scores(spark):
     assert score(docs.where("false"), F.lit(True)).collect() == []
 
 
+def made_up_texts(n):
+    rng = random.Random(4)
+    return [" ".join(rng.choices(["a b", "b c", "c", "d a"], k=rng.randint(0, 12))) for _ in range(n)]
+
+
+def test_scores_do_not_depend_on_partitions(spark):
+    docs = spark.createDataFrame(list(enumerate(made_up_texts(120))), "doc_id long, text string")
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for n in (1, 4, 64):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            found.append({r.doc_id: r.score for r in score(docs, F.col("doc_id") % 7 != 2).collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] == found[2]
+
+
+def test_weights_are_learned_from_each_text_held_out(spark, monkeypatch):
+    seen = []
+    learn = language_model.learn_weights
+    monkeypatch.setattr(language_model, "learn_weights", lambda *cells: seen.append(cells) or learn(*cells))
+    texts = made_up_texts(40)
+    score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.lit(True)).collect()
+    expected = Counter()
+    tokens = [split(t) for t in texts]
+    size = sum(map(len, tokens)) + len({w for t in tokens for w in t}) + 1
+    for i, held in enumerate(tokens):
+        others = [t for j, t in enumerate(tokens) if j != i]
+        words, pairs = Counter(w for t in others for w in t), Counter(p for t in others for p in zip([None, *t], t))
+        for before, word in zip([None, *held], held):
+            likelier = size * pairs[before, word] / words[before] / (words[word] + 1) if pairs[before, word] else 0.0
+            expected[math.ceil(math.log2(words[before] + 1)), round(likelier, 1)] += 1
+    (buckets, likelier, times), = seen
+    found = Counter()
+    for b, x, n in zip(buckets.tolist(), likelier.tolist(), times.tolist()):
+        found[b, round(x, 1)] += n
+    assert sum((expected - found).values()) <= 0.02 * sum(expected.values())  # ratios are rounded to a thousandth
+
+
 def test_mixture(spark, monkeypatch):
     """With given weights, every token has the mixed probability."""
     monkeypatch.setattr(language_model, "learn_weights", lambda *_: np.array([0.0] + [0.25] * (language_model.BUCKETS - 1)))

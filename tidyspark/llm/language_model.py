@@ -3,8 +3,8 @@
 The probability of a word mixes its relative frequency after the previous word
 with its frequency anywhere. How much the first counts depends on how often the
 previous word was seen; the weights are learned by expectation-maximisation on
-held-out counts: each block of training documents in turn is predicted from the
-counts of all other blocks.
+held-out counts: each training document in turn is predicted from the counts of
+all others, so scores do not depend on how documents are spread over tasks.
 """
 
 from __future__ import annotations
@@ -51,6 +51,20 @@ def _counted(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return keys, own, index[: len(words)], index[len(words) :], first
 
 
+def _in_text(index: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How often each token's key occurs in the token's own text."""
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    _, place, times = np.unique(text * (index.max(initial=0) + 1) + index, return_inverse=True, return_counts=True)
+    return times[place]
+
+
+def _previous(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The value of the token before; the first of a text follows its end."""
+    before = np.roll(values, 1)
+    before[first[:-1]] = values[first[1:] - 1]
+    return before
+
+
 def _ratios(pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The context's bucket, and the rounded logarithm of the pair's frequency
     after the context over the word's count. Times the size of the corpus, that
@@ -114,16 +128,13 @@ def score(docs: DataFrame, trains: Column, id_column: str = "doc_id", text_colum
         return [int(counts.sum()), int(np.count_nonzero(counts))]
 
     def predict(block: pa.Table, replies: pa.Table) -> pa.Table:
-        _, own, word, pair, first = _counted(block)
+        _, _, word, pair, first = _counted(block)
         total, sizes = read_answers(replies, "<u8", 2)
-        total, own = total.astype(np.int64), own.astype(np.int64)
-        context = np.roll(word, 1)
-        closing = word[first[1:] - 1]
-        context[first[:-1]] = closing
-        bucket, ratio = _ratios(total[pair], total[context], total[word])
-        other = total - own
+        total = total.astype(np.int64)
+        bucket, ratio = _ratios(total[pair], total[_previous(word, first)], total[word])
         trains = np.repeat(block.column("trains").to_numpy(), np.diff(first))
-        held = _ratios(other[pair[trains]], other[context[trains]], other[word[trains]])
+        other_words = total[word] - _in_text(word, first)
+        held = _ratios((total[pair] - _in_text(pair, first))[trains], _previous(other_words, first)[trains], other_words[trains])
         cells, times = np.unique(held[0].astype(np.int64) << 16 | (held[1].astype(np.int64) - UNSEEN), return_counts=True)
         per_text = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[first])
         m = block.num_rows
@@ -143,7 +154,7 @@ def score(docs: DataFrame, trains: Column, id_column: str = "doc_id", text_colum
     train_tokens, distinct = (n or 0 for n in told.agg(F.sum(F.col("sizes")[0]), F.sum(F.col("sizes")[1])).first())
     scale = float(train_tokens + distinct + 1)
     # At most 48 buckets times the rounded ratios, whatever the size of the corpus.
-    cells = np.array(told.select(F.explode("held_out").alias("c")).groupBy("c.cell").agg(F.sum("c.times")).collect(), np.int64).reshape(-1, 2)
+    cells = np.array(told.select(F.explode("held_out").alias("c")).groupBy("c.cell").agg(F.sum("c.times")).orderBy("cell").collect(), np.int64).reshape(-1, 2)
     weights = learn_weights(cells[:, 0] >> 16, _likelier((cells[:, 0] & 0xFFFF) + UNSEEN, scale), cells[:, 1])
 
     def add(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
