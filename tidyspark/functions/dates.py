@@ -73,3 +73,8 @@ def days_between(start, end) -> Column:
 def timestamp_bound(value) -> Column:
     """A date or date-time bound as ``timestamp_ntz``; a date means midnight."""
     return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def ntz_micros(c) -> Column:
+    """Microseconds from the epoch to a ``timestamp_ntz``, whatever the session's time zone."""
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), as_col(c))

@@ -159,3 +159,8 @@ def run_dashboard(spark: SparkSession, folder: str, out_dir: str) -> dict[str, D
 def hospital_daily_census(spark: SparkSession, folder: str) -> DataFrame:
     """Patients in each hospital on each day."""
     return plan.daily_census(_prepared(spark, folder))
+
+
+def hospital_readmissions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many patients of each condition are back in a hospital within 30 days."""
+    return plan.readmissions(_prepared(spark, folder))

@@ -43,3 +43,13 @@ def layoffs_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
 def layoff_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The repeated events themselves, numbered from 2 in their group, for review before cleaning deletes them."""
     return find_duplicates(_raw(spark, folder))
+
+
+def layoff_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Successive layoff days of each company, with the people let go so far."""
+    return plan.layoff_rounds(plan.clean_layoffs(_raw(spark, folder)))
+
+
+def layoff_company_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Company names one character apart, to review before totals per company are made."""
+    return plan.similar_companies(plan.clean_layoffs(_raw(spark, folder)))

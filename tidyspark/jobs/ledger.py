@@ -172,3 +172,8 @@ def run_csv_to_warehouse(spark: SparkSession, folder: str, out_dir: str, export_
     write_csv(report.null_audit, f"{out}/null_audit")
     write_csv(report.summary, f"{out}/summary")
     return report
+
+
+def ledger_account_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly profit and loss of the warehouse ledger with subtotals per account level and the year to date."""
+    return plan.account_rollup(_target(spark, folder))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyspark.plans import forecast, retail
-from tidyspark.sources.files import write_csv
+from tidyspark.session import work_path
+from tidyspark.sources.files import stage_table, write_csv
 from tidyspark.sources.tables import read_named
 
 
@@ -99,3 +100,9 @@ def run_clean_store_orders(spark: SparkSession, csv_path: str, out_path: str, en
     cleaned = retail.clean_store_orders(retail.read_store_orders_csv(spark, csv_path, encoding))
     write_csv(cleaned, out_path)
     return {"cleaned": cleaned, "profile": retail.profile(cleaned)}
+
+
+def store_products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products ordered together, and how much more often than by chance."""
+    baskets = retail.order_baskets(retail.clean_store_orders(_table(spark, folder, "store_orders")))
+    return retail.bought_together(stage_table(baskets, work_path(spark, "store", "baskets")))  # read five times

@@ -206,3 +206,14 @@ def undated_campaign_insights(spark: SparkSession, folder: str) -> DataFrame:
 def campaign_budget_pacing(spark: SparkSession, folder: str) -> DataFrame:
     """Daily and running spend of each campaign against its budgets."""
     return plan.campaign_budget_pacing(campaign_daily_spend(spark, folder), read_named(spark, folder, "ad_campaigns"))
+
+
+def page_engagement_by_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily interactions of each page against the people it reached."""
+    return plan.engagement_by_reach(plan.clean_page_posts(read_named(spark, folder, "page_posts")),
+                                    plan.clean_insights(read_named(spark, folder, "page_insights")))
+
+
+def page_post_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page post against the page's usual interactions of the 30 days before."""
+    return plan.post_performance(plan.clean_page_posts(read_named(spark, folder, "page_posts")))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidyspark.functions.collation import plain_upper
+from tidyspark.functions.collation import fold, plain_upper
 from tidyspark.functions.dates import MONTH_FIRST, days_between, parse_date
 from tidyspark.functions.numeric import bucketize, rnd, share_pct
 from tidyspark.functions.text import initcap_trim
@@ -232,3 +232,30 @@ def daily_census(prepared: DataFrame) -> DataFrame:
     levels = changes.select("hospital", "date", F.sum("change").over(by_day).alias("patients"), F.lead("date").over(by_day).alias("next"))
     occupied = levels.where("patients > 0")  # the last change leaves nobody, so each of these has a next one
     return occupied.select("hospital", F.explode(F.sequence("date", F.date_sub("next", 1))).alias("date"), "patients")
+
+
+def readmissions(prepared: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per condition, the stays after which the patient was back in a hospital,
+    any hospital, 1 to ``within_days`` days after discharge.
+
+    A patient is a name (ignoring case and accents), gender and blood type.
+    Stays are first added up per patient and day, so the window over a patient
+    holds at most a few rows per calendar day however many records share a
+    name, and no stay is paired with another."""
+    stays = prepared.where(F.col("discharge_date") >= F.col("date_of_admission"))
+    arrival = F.struct(F.unix_date("date_of_admission").alias("day"), F.lit(None).cast("string").alias("medical_condition"),
+                       F.lit(1).alias("arrived"), F.lit(0).alias("left"))
+    departure = F.struct(F.unix_date("discharge_date").alias("day"), F.col("medical_condition"), F.lit(0).alias("arrived"), F.lit(1).alias("left"))
+    patient = ["patient", "gender", "blood_type"]
+    days = (
+        stays.select(fold("name").alias("patient"), *patient[1:], F.inline(F.array(arrival, departure)))
+        .groupBy(*patient, "day", "medical_condition")
+        .agg(F.sum("arrived").alias("arrived"), F.sum("left").alias("left"))
+    )
+    soon = Window.partitionBy(*patient).orderBy("day").rangeBetween(1, within_days)
+    back = F.when(F.sum("arrived").over(soon) > 0, F.col("left")).otherwise(0)
+    return (
+        days.withColumn("back", back).where(F.col("left") > 0).groupBy("medical_condition")
+        .agg(F.sum("left").alias("stays"), F.sum("back").alias("readmitted"))
+        .withColumn("readmission_rate", F.col("readmitted") / F.col("stays"))
+    )

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tidyspark.functions.collation import canonicalize_prefix, override_by_key
+from tidyspark.functions.collation import canonicalize_prefix, override_by_key, plain_upper
 from tidyspark.functions.dates import MONTH_FIRST, parse_date
 from tidyspark.functions.text import trim_spaces
 from tidyspark.operators.dedupe import dedupe_rows, duplicate_summary
@@ -74,10 +75,44 @@ def blank_industries(cleaned: DataFrame) -> DataFrame:
 def by_country_year(cleaned: DataFrame) -> DataFrame:
     """Per country and year of the cleaned events: events, laid-off total
     (nulls ignored; null when none is known) and distinct companies."""
-    from pyspark.sql import functions as F
-
     return cleaned.groupBy("country", F.year("date").alias("year")).agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("total_laid_off").alias("total_laid_off"),
         F.count_distinct("company").alias("companies"),
     )
+
+
+def layoff_rounds(cleaned: DataFrame) -> DataFrame:
+    """The successive days on which each company laid people off.
+
+    Companies are told apart by their plainest spelling. Events are added up per
+    company and day before they are numbered, so a company's window holds one
+    row per day. Sums stay null as long as no event states a number."""
+    days = cleaned.where("date is not null").groupBy(plain_upper("company").alias("company"), "date").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("total_laid_off").alias("laid_off"))
+    in_order = Window.partitionBy("company").orderBy("date")
+    return days.select(
+        "company", "date", F.row_number().over(in_order).alias("round"),
+        F.datediff("date", F.lag("date").over(in_order)).alias("days_since_previous"),
+        "events", "laid_off", F.sum("laid_off").over(in_order).alias("laid_off_to_date"))
+
+
+def similar_companies(cleaned: DataFrame) -> DataFrame:
+    """Pairs of company names one typed character apart, for review.
+
+    Two names differ by one replaced character exactly if they are equal once
+    the character at the same place is left out of both, and by one added
+    character if the longer without it is the shorter. Both are joins on equal
+    keys, whose every match is a result; names are never compared all with all."""
+    names = cleaned.groupBy(plain_upper("company").alias("name")).agg(F.count(F.lit(1)).alias("events"))
+    name, size = F.col("name"), F.char_length("name")
+    entry = F.struct("name", "events")
+    places = F.when(size > 0, F.sequence(F.lit(1), size))
+    shorter = names.select("name", entry.alias("b"), F.explode(places).alias("place")).withColumn(
+        "rest", F.concat(F.substring(name, F.lit(1), F.col("place") - 1), F.substring(name, F.col("place") + 1, size)))
+    replaced = shorter.select("place", "rest", F.col("b").alias("a")).join(shorter, ["place", "rest"]).where("a.name < b.name")
+    # Leaving out either of two equal neighbours gives the same text: keep one.
+    added = names.select(name.alias("rest"), entry.alias("a")).join(shorter.dropDuplicates(["name", "rest"]), "rest")
+    first, second = F.least("a", "b"), F.greatest("a", "b")
+    return replaced.select("a", "b").unionByName(added.select("a", "b")).select(
+        first["name"].alias("name_a"), second["name"].alias("name_b"), first["events"].alias("events_a"), second["events"].alias("events_b"))

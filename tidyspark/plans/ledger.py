@@ -15,15 +15,15 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidyspark.functions.dates import MONTH_FIRST_OR_ISO, parse_date
 from tidyspark.functions.numeric import parse_accounting, rnd
-from tidyspark.functions.text import blank_to_null, split_hierarchy, strip, title
+from tidyspark.functions.text import blank_to_null, split_hierarchy, strip, title, upper_case
 from tidyspark.operators.dedupe import dedupe_by_key
-from tidyspark.operators.metrics import rounded_sum
+from tidyspark.operators.metrics import exact_sum, rounded_sum, running_sum
 from tidyspark.operators.quality import null_audit
 from tidyspark.operators.rows import normalized_name
 from tidyspark.operators.upsert import append_rows, rows_with_existing_key, rows_with_new_key
@@ -454,3 +454,27 @@ def csv_to_warehouse(spark: SparkSession, landed: DataFrame, table: VersionedTab
         ledger = spark.createDataFrame([], WAREHOUSE_SCHEMA)
     exported = export_table(spark, ledger, out, "ledger")
     return FlowReport(exported, cleaned["null_audit"], cleaned["summary"], report)
+
+
+def account_rollup(ledger: DataFrame) -> DataFrame:
+    """Lines, amount and year to date per month, category and account, with a
+    subtotal for every account above: ``A:B`` also counts in ``A``.
+
+    Level 0, without an account, is the whole category. Lines are added up per
+    account first, and only those sums are repeated for the levels above, so the
+    report shuffles no line more than once."""
+    month, category = F.trunc("transaction_date", "month").alias("month"), upper_case("category", strip_edges=True).alias("category")
+    cents = F.coalesce(rnd("amount", 2), F.lit(0.0))
+    measures = [F.sum("lines").alias("lines"), exact_sum("amount").alias("amount")]
+    accounts = (
+        ledger.where("transaction_date is not null and category is not null")
+        .select(month, category, F.col("item_split_account").alias("path"), F.lit(1).alias("lines"), cents.alias("amount"))
+        .groupBy("month", "category", "path").agg(*measures)
+    )
+    parts = F.split("path", ":")
+    above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.struct(F.array_join(F.slice(parts, 1, i), ":").alias("account"), i.alias("level")))
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("account"), F.lit(0).alias("level")))
+    levels = F.when(F.col("path").isNull(), whole).otherwise(F.concat(whole, above))
+    totals = accounts.select("month", "category", F.inline(levels), "lines", "amount").groupBy("month", "category", "account", "level").agg(*measures)
+    year = Window.partitionBy(F.year("month"), "category", "account", "level").orderBy("month")  # at most twelve rows
+    return totals.withColumn("year_to_date", running_sum("amount", year))

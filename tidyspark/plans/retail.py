@@ -178,8 +178,32 @@ def customer_retention(cleaned: DataFrame) -> DataFrame:
         (F.col("active_customers") / F.col("cohort_customers")).alias("retention"), "total_sales")
 
 
+def order_baskets(cleaned: DataFrame) -> DataFrame:
+    """Which products each order holds, once each; lines without a product are left out."""
+    return cleaned.where("product_id is not null").select("order_id", "product_id").distinct()
+
+
+def bought_together(baskets: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than
+    chance would have it (``lift`` above 1).
+
+    ``baskets`` has one row per order and product, so what an order adds to the
+    join is bounded by the products in it, and each match is part of a result."""
+    a = baskets.select("order_id", F.col("product_id").alias("product_a"))
+    b = baskets.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    total = baskets.agg(F.count_distinct("order_id").alias("all_orders"))
+    return (
+        pairs.join(orders.toDF("product_a", "orders_a"), "product_a").join(orders.toDF("product_b", "orders_b"), "product_b")
+        .crossJoin(F.broadcast(total))
+        .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                (F.col("orders_together").cast("double") * F.col("all_orders") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+    )
+
+
 __all__ = [
-    "clean_choco_shipments", "clean_store_orders", "clean_web_orders", "cleaning_report", "customer_retention", "profile",
+    "bought_together", "clean_choco_shipments", "clean_store_orders", "clean_web_orders", "cleaning_report", "customer_retention", "order_baskets", "profile",
     "read_store_orders_csv", "sample", "store_monthly_sales", "top_web_products", "web_sales_by_region_category",
     "web_sales_trend_monthly",
 ]

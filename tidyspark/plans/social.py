@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidyspark.functions.dates import parse_date, parse_timestamp_utc
+from tidyspark.functions.dates import ntz_micros, parse_date, parse_timestamp_utc
 from tidyspark.functions.numeric import coerce_numeric, parse_number, safe_ratio, weighted_sum
 from tidyspark.functions.text import has_text, split_person_name, trim_text
 from tidyspark.operators.dedupe import dedupe_by_key
@@ -291,3 +291,43 @@ def campaign_budget_pacing(daily: DataFrame, ad_campaigns: DataFrame) -> DataFra
     paced = daily.withColumn("spend_to_date", so_far).join(listed.dropDuplicates(["campaign_id"]), "campaign_id", "left")
     return paced.select("campaign_id", "date", "campaign_name", "spend", "spend_to_date", "daily_budget", "lifetime_budget",
                         (F.col("spend") / F.col("daily_budget")).alias("daily_pace"), (F.col("spend_to_date") / F.col("lifetime_budget")).alias("lifetime_pace"))
+
+
+def engagement_by_reach(posts: DataFrame, insights: DataFrame, reach_metric: str = "page_reach") -> DataFrame:
+    """Interactions of each page's posts of a day against the people it reached.
+
+    Takes cleaned posts and cleaned insights. Both are added up in one grouping
+    over their union, so a day known to one side only stays, with zeros for the
+    other. The percentage is 0 without reach."""
+    zero = F.lit(0.0)
+    posted = posts.select("page_id", F.to_date("created_time").alias("date"), F.lit(1).alias("post"),
+                          F.col("total_interactions").alias("interactions"), zero.alias("reach"))
+    reached = insights.where(F.col("metric") == reach_metric).select(
+        "page_id", "date", F.lit(0).alias("post"), zero.alias("interactions"), F.col("value").alias("reach"))
+    days = posted.unionByName(reached).groupBy("page_id", "date").agg(
+        F.sum("post").alias("posts"), exact_sum("interactions").alias("interactions"), exact_sum("reach").alias("reach"))
+    pct = F.when(F.col("reach") != 0, F.col("interactions") / F.col("reach") * 100).otherwise(0.0)
+    return days.withColumn("engagement_pct", pct)
+
+
+def post_performance(posts: DataFrame, days: int = 30) -> DataFrame:
+    """Each cleaned post against the mean of its page's posts in the ``days``
+    before it (posts of the same moment not included).
+
+    A moment's posts are added up first. Their totals count from just after that
+    moment and are taken off again ``days`` later, so a running sum gives what is
+    in the span: no post is paired with its predecessors, and a page's window
+    holds two rows per moment, however many posts share it."""
+    at = ntz_micros("created_time").alias("at")
+    span = F.lit(days * 86_400_000_000)
+    moments = posts.groupBy("page_id", at).agg(F.count(F.lit(1)).alias("n"), exact_sum("total_interactions").alias("total"))
+    enter = F.struct(F.col("at"), F.col("n"), F.col("total"), F.lit(True).alias("posted"))
+    leave = F.struct((F.col("at") + span).alias("at"), (-F.col("n")).alias("n"), (-F.col("total")).alias("total"), F.lit(False).alias("posted"))
+    before = Window.partitionBy("page_id").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    usual = moments.select("page_id", F.inline(F.array(enter, leave))).select(
+        "page_id", "at", "posted", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("posts_before"), running_sum("total", before).alias("sum_before"))
+    mean = F.when(F.col("posts_before") > 0, F.col("sum_before") / F.col("posts_before"))
+    known = usual.where("posted").select("page_id", "at", "posts_before", mean.alias("usual_interactions"))
+    return posts.withColumn("at", at).join(known, ["page_id", "at"]).select(
+        "page_id", "post_id", "created_time", "total_interactions", "posts_before", "usual_interactions",
+        F.when(F.col("usual_interactions") != 0, F.col("total_interactions") / F.col("usual_interactions")).alias("performance"))
