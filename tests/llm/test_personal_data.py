@@ -34,7 +34,9 @@ def test_plain_search_equals_patterns(text):
     ("plus one five five five one two three four five six seven", "phone"), ("+1 five five five one two three four five six seven", "phone"),
     ("four one one one one one one one one one one one one one one one", "card"), ("192 dot 168 dot 1 dot 20", "ip"),
     ("１９２.168.1.20", "ip"), ("jo@example dot com", "email"), ("jo@ example.com", "email"), ("jo@ example dot com", "email"),
-    ("plus 49 170 1234567", "phone")])
+    ("plus 49 170 1234567", "phone"), ("jo_at_example_dot_com", "email"), ("jo @ example . com", "email"), ("jo&#64;example.com", "email"),
+    ("jo&commat;example&#46;com", "email"), ("𝐣𝐨@𝐞𝐱𝐚𝐦𝐩𝐥𝐞.𝐜𝐨𝐦", "email"), ("+1 555 double five 1234567", "phone"), ("+49 (0) 170 / 1234567", "phone"),
+    ("plus one triple five double five one two three four", "phone")])
 def test_disguises_map_back(hidden, kind):
     text = f"Please write, é to {hidden}, thanks"
     spans = [(k, text[s:e]) for k, s, e, plain in find_spans(text)]
@@ -42,7 +44,7 @@ def test_disguises_map_back(hidden, kind):
 
 
 @settings(max_examples=2000, deadline=None)
-@given(st.lists(st.sampled_from([*" @.-([<)]>a1", " at ", " dot ", "At", "dot", "one", "Two", "ſix", "plus ", "PLUS", "\u200b", "о", "é"]), max_size=9).map("".join))
+@given(st.lists(st.sampled_from([*" @.-([<)]>a1", " at ", " dot ", "At", "dot", "one", "Two", "ſix", "plus ", "PLUS", "\u200b", "о", "é", "_at_", "_dot_", "double ", "triple", "&#64;", "&period;", " . com", "/", "+"]), max_size=9).map("".join))
 def test_every_disguise_is_looked_at(text):
     assert may_be_disguised(text) or normalise(text)[0] == text
 
@@ -50,11 +52,15 @@ def test_every_disguise_is_looked_at(text):
 def test_ordinary_text_has_no_spans():
     text = "She sat at home. One two three dots at the end, arrived at noon. Look: dot by dot (at least) 3 + 4 = 7."
     assert find_spans(text) == []
+    text = "Look at example.com . Commas follow. Set look_at_me.x, see a/2023/04/12/4111111111111111/5 + 2, a double one."
+    assert [text[s:e] for _, s, e, _ in find_spans(text)] == ["4111111111111111"]
 
 
 def test_long_runs_are_quick():
     assert find_plain("a" * 300_000 + " 1" * 100_000 + "1" * 300_000 + "@") == []
     assert find_spans("a" + " " * 300_000 + "b") == []
+    for piece in ("_at_a", "a_dot_", "double ", "double one ", "1/", "&#", " . com", " @ a"):
+        find_spans("+" + piece * 50_000)
 
 
 def test_columns(spark):

@@ -2,7 +2,9 @@
 
 Identifiers are found as they stand, and again in a normalised reading of the
 text that undoes common disguises: look-alike letters, invisible characters,
-spelled digits, and "at" or "dot" in words or brackets. Every character of the
+spelled digits ("double five" too), and "at" or "dot" in words, brackets or
+character references. A bare "at" before a domain that is written out stays as
+it is: "look at example.com" is no address. Every character of the
 normalised reading remembers where it came from, so spans always refer to the
 text as given (in code points, end exclusive).
 """
@@ -10,6 +12,7 @@ text as given (in code points, end exclusive).
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -66,25 +69,30 @@ def find_plain(text: str) -> list[tuple[int, str, int]]:
 _LOOKS_LIKE = str.maketrans("авеікмнорсѕтухјԁһԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧАВЕКМНОРСТХІЈЅοαν",
                             "abeikmhopcstyxjdhqwABEZHIKMNOPTYXABEKMHOPCTXIJSoav")
 _LOOKS_LIKE |= {c: chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)}  # full-width forms of ASCII
+_LOOKS_LIKE |= {c: plain for c in range(0x1D400, 0x1D800) if (plain := unicodedata.normalize("NFKC", chr(c))).isascii()}  # mathematical letters and digits
 _LOOKS_LIKE |= {ord(c): "." for c in "。｡․"} | {0xFE6B: "@"}
 _INVISIBLE = "­​‌‍⁠﻿"
 _strange = re.compile(f"[{_INVISIBLE}{''.join(map(re.escape, map(chr, _LOOKS_LIKE)))}]").search
 _DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
            "seven": "7", "eight": "8", "nine": "9"}
 _digit = "(?:zero|oh|one|two|three|four|five|six|seven|eight|nine)"
+_TIMES = {"": 1, "double": 2, "triple": 3}
+_some = f"(?:(?:double|triple) )?{_digit}"
 
-# What one step of the transducer reads, by group: at, dot, digits in words, plus, nothing.
+# What one step of the transducer reads, by group: at, dot, digits in words, plus, a slash within a number, nothing.
 # Spaces are only read from the start of a run, which keeps the search linear.
 _disguises = re.compile(
     r"(?P<at>(?:(?<! ) ++)?[(\[{<] ?(?:at|@) ?[)\]}>] *|(?<=[a-z0-9]) (?:at|@) (?=[a-z0-9-]+(?: dot | ?[(\[{<] ?(?:dot|\.) ?[)\]}>] ?)[a-z0-9])"
-    r"|(?<=[a-z0-9]) @ ?(?=[a-z0-9])|(?<=[a-z0-9])@ (?=[a-z0-9-]+(?:\.| dot )[a-z0-9]))"
-    r"|(?P<dot>(?:(?<! ) ++)?[(\[{<] ?(?:dot|\.) ?[)\]}>] *|(?<=[a-z0-9]) dot (?=[a-z0-9]))"
-    rf"|(?P<digits>(?<![a-z0-9]){_digit}(?:[ -]{_digit}){{2,}}(?![a-z0-9])|(?<![a-z0-9]){_digit}(?= dot )|(?<= dot ){_digit}(?![a-z0-9]))"
+    r"|(?<=[a-z0-9]) @ ?(?=[a-z0-9])|(?<=[a-z0-9])@ (?=[a-z0-9-]+(?:\.| dot )[a-z0-9])"
+    r"|&(?:#64|#x40|commat);|(?<=[a-z0-9])_at_(?=[a-z0-9-]+_dot_[a-z0-9]))"
+    r"|(?P<dot>(?:(?<! ) ++)?[(\[{<] ?(?:dot|\.) ?[)\]}>] *|(?<=[a-z0-9]) dot (?=[a-z0-9])"
+    r"|&(?:#46|#x2e|period);|(?<=[a-z0-9])_dot_(?=[a-z0-9])|(?<=[a-z0-9]) \. (?=(?:com|org|net|edu|gov|info)(?![a-z0-9])))"
+    rf"|(?P<digits>(?<![a-z0-9]){_some}(?:[ -]{_some}){{2,}}(?![a-z0-9])|(?<![a-z0-9])(?:double|triple) {_digit}(?![a-z0-9])|(?<![a-z0-9]){_digit}(?= dot )|(?<= dot ){_digit}(?![a-z0-9]))"
     rf"|(?P<plus>(?<![a-z0-9])plus (?={_digit}|[0-9]))"
-    rf"|(?P<nothing>[{_INVISIBLE}]+)", re.I | re.A)
+    rf"|(?P<slash>(?<=[0-9]) ?/ ?(?=[0-9]))|(?P<nothing>[{_INVISIBLE}]+)", re.I | re.A)
 # Something that every disguise in plain letters holds, except for a plus; quick to search, as it starts with few characters.
-_hint = re.compile(rf"[@ (\[{{<-](?:(?<=@) |(?<= )@|(?<= )dot |(?<=[(\[{{<]) ?(?:at|dot|@|\.) ?[)\]}}>]|(?<=[ -]){_digit}[ -]{_digit})", re.I | re.A).search
-_digit_word = re.compile(_digit, re.I)
+_hint = re.compile(rf"[@ (\[{{<&_-](?:(?<=&)(?:#|commat|period)|(?<=_)(?:at|dot)_|(?<= )\. |(?<=double |triple ){_digit}|(?<=@) |(?<= )@|(?<= )dot |(?<=[(\[{{<]) ?(?:at|dot|@|\.) ?[)\]}}>]|(?<=[ -]){_digit}[ -](?:double |triple )?{_digit})", re.I | re.A).search
+_digit_word = re.compile(f"(?:(double|triple) )?({_digit})", re.I)
 
 
 def normalise(text: str) -> tuple[str, list[int], list[int]]:
@@ -92,6 +100,8 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
     and end of the characters it stands for."""
     text = text.translate(_LOOKS_LIKE)  # one for one
     out, starts, ends, at = [], [], [], 0
+    # A bracket may stand in a phone number only, so a slash read as one makes no card number of a date or path.
+    slash = "(" if "+" in text or "plus " in text.lower() else None
 
     def put(characters: str, a: int, b: int) -> None:
         out.append(characters)
@@ -108,16 +118,18 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
         at = m.end()
         if m.lastgroup == "digits":
             for w in _digit_word.finditer(text, m.start(), m.end()):
-                put(_DIGITS[w[0].lower()], w.start(), w.end())
+                put(_DIGITS[w[2].lower()] * _TIMES[(w[1] or "").lower()], w.start(), w.end())
+        elif m.lastgroup == "slash" and not slash:
+            copy(m.start(), m.end())
         else:
-            put({"at": "@", "dot": ".", "plus": "+", "nothing": ""}[m.lastgroup], m.start(), m.end())
+            put({"slash": slash, "at": "@", "dot": ".", "plus": "+", "nothing": ""}[m.lastgroup], m.start(), m.end())
     copy(at, len(text))
     return "".join(out), starts, ends
 
 
 def may_be_disguised(text: str) -> bool:
     """False only if the normalised reading is the text itself."""
-    return bool((not text.isascii() and _strange(text)) or "plus " in text.lower() or _hint(text))
+    return bool((not text.isascii() and _strange(text)) or "plus " in text.lower() or ("+" in text and "/" in text) or _hint(text))
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
