@@ -36,3 +36,23 @@ def test_social_transform_from_csv_in_the_shell(spark, scratch):
     assert sorted(os.listdir(f"{scratch}/out")) == ["friends_summary", "friends_transformed"]
     written = spark.read.option("header", True).csv(f"{scratch}/out/friends_transformed").collect()
     assert {r.friend_id: r.name or "" for r in written} == {"1": "Ada Byron", "2": ""}  # the first row of an id stays
+
+
+def test_own_posts_from_csv(spark, scratch):
+    land(f"{scratch}/in", "my_posts", '''post_id,message,created_time,likes,comments,shares
+1,"two
+""lines""",2024-05-01T10:00:00+0000,3,,x
+2,,2024-05-01T23:30:00-0100,1,1,1
+3,too late,2026-05-01T10:00:00+0000,1,1,1
+''')  # made-up posts
+    land(f"{scratch}/in", "page_posts", "page_name,page_id,post_id,message,created_time,likes,comments,shares\n")
+    out = social.run_transform(spark, f"{scratch}/in", f"{scratch}/out")
+    assert sorted((r.post_id, r.engagement_score, r.has_text, str(r.date)) for r in out["my_posts_transformed"].collect()) == [
+        ("1", 3.0, True, "2024-05-01"), ("2", 6.0, False, "2024-05-02")]
+    assert sorted(tuple(r) for r in out["report"].collect()) == [
+        ("my_posts_daily_summary", "my_posts", 3, 2), ("my_posts_transformed", "my_posts", 3, 2),
+        ("page_posts_summary", "page_posts", 0, 0), ("page_posts_transformed", "page_posts", 0, 0)]
+    assert {r.source for r in out["missing"].collect()} == {"page_insights", "ad_campaigns", "friends_list"}
+    assert {r.step: r.rows_removed for r in out["audit"].collect()} == {"my_posts date filter": 1, "page_posts date filter": 0}
+    header = spark.read.option("header", True).csv(f"{scratch}/out/page_posts_summary")
+    assert header.columns[0] == "page_name" and header.count() == 0

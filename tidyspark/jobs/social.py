@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyspark.plans import social as plan
-from tidyspark.operators.quality import step_audit
-from tidyspark.sources.files import path_exists, write_csv
+from tidyspark.operators.quality import row_counts, step_audit
+from tidyspark.sources.files import path_exists, read_csv_as_text, write_csv
 from tidyspark.sources.tables import FILE_ORDER, read_named, read_landed, read_named_ordered, table_path
 
 
+# What each extract's step in the audit is called.
+AUDITED = {
+    "my_posts": "my_posts date filter", "page_posts": "page_posts date filter", "page_insights": "page_insights date filter",
+    "ad_campaigns": "ad_campaigns status and date filter", "friends_list": "friends duplicates",
+}
+
+
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_named(spark, folder, "api_pages")
 
@@ -141,46 +148,66 @@ def run_extract(spark: SparkSession, folder: str, out_dir: str) -> dict[str, Dat
     return outputs
 
 
+def _own_posts(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The extract of own posts, or what landed responses give if there is none."""
+    posts = read_landed(spark, folder, "my_posts")
+    if posts is None and path_exists(spark, table_path(folder, "api_pages")):
+        return plan.extract_own_posts(_responses(spark, folder))
+    return posts
+
+
+def _friends(spark: SparkSession, folder: str) -> DataFrame | None:
+    friends = read_landed(spark, folder, "friends_list", ordered=True)
+    return read_landed(spark, folder, "friend_list", ordered=True) if friends is None else friends
+
+
 def run_transform(spark: SparkSession, folder: str, out_dir: str, lo=plan.DEFAULT_LO, hi=plan.DEFAULT_HI
                   ) -> dict[str, DataFrame]:
-    """The transform job over the flat extracts (Parquet or headed CSV): every detail and summary
-    table written as headed CSV (an empty input still writes its header),
-    plus an audit of the rows each filter removed. A missing input table
-    skips its part of the job."""
-    out: dict[str, DataFrame] = {}
+    """The transform job over the flat extracts (Parquet or headed CSV): every
+    detail and summary table written as headed CSV; an empty extract still gives
+    headers. Besides these tables returns
+
+    - ``report``: per output its source and the rows read and written,
+    - ``audit``: the rows each filter removed,
+    - ``missing``: the extracts that did not land; their outputs are skipped."""
+    out_dir = out_dir.rstrip("/")
+    extracts = {
+        "my_posts": _own_posts(spark, folder),
+        "page_posts": read_landed(spark, folder, "page_posts"),
+        "page_insights": read_landed(spark, folder, "page_insights"),
+        "ad_campaigns": read_landed(spark, folder, "ad_campaigns"),
+        "friends_list": _friends(spark, folder),
+    }
+    landed = {name: df for name, df in extracts.items() if df is not None}
+    outputs: dict[str, dict[str, DataFrame]] = {}
     audits = []
-
-    posts = read_landed(spark, folder, "page_posts")
-    if posts is not None:
-        out["page_posts_transformed"] = plan.transform_page_posts(posts, lo, hi)
-        out["page_posts_summary"] = plan.page_engagement_summary(posts, lo, hi)
-        audits.append(step_audit(posts, plan.clean_page_posts(posts, lo, hi), "page_posts date filter"))
-    responses = _responses(spark, folder) if path_exists(spark, table_path(folder, "api_pages")) else None
-    if responses is not None:
-        own = plan.extract_own_posts(responses)
-        detail = plan.transform_own_posts(own, lo, hi)
-        out["my_posts_transformed"] = detail
-        out["my_posts_daily_summary"] = plan.own_posts_daily_summary(detail)
-        audits.append(step_audit(own, detail, "my_posts date filter"))
-    insights = read_landed(spark, folder, "page_insights")
-    if insights is not None:
-        out["page_insights_transformed"] = plan.transform_insights(insights, lo, hi)
-        out["page_insights_pivot"] = plan.insights_wide_pivot(insights, lo, hi)
-        out["page_insights_daily"] = plan.insights_daily_totals(insights, lo, hi)
-    campaigns = read_landed(spark, folder, "ad_campaigns")
-    if campaigns is not None:
-        detail = plan.transform_campaigns(campaigns, lo, hi)
-        out["campaigns_transformed"] = detail
-        out["campaigns_by_objective"] = plan.campaigns_by_objective(detail)
-        out["campaigns_by_account"] = plan.campaigns_by_account(detail)
-    friends = read_landed(spark, folder, "friend_list", ordered=True)
-    if friends is not None:
-        contacts = plan.transform_friends(friends, FILE_ORDER)
-        out["friends_transformed"] = contacts
-        out["friends_summary"] = plan.friends_count(friends)
-        audits.append(step_audit(friends, contacts, "friends duplicates"))
-    for name, df in out.items():
-        write_csv(df, f"{out_dir.rstrip('/')}/{name}")
+    for source, df in landed.items():
+        if source == "my_posts":
+            kept = plan.transform_own_posts(df, lo, hi)
+            outputs[source] = {"my_posts_transformed": kept, "my_posts_daily_summary": plan.own_posts_daily_summary(kept)}
+        elif source == "page_posts":
+            kept = plan.clean_page_posts(df, lo, hi)
+            outputs[source] = {"page_posts_transformed": plan.transform_page_posts(df, lo, hi), "page_posts_summary": plan.page_engagement_summary(df, lo, hi)}
+        elif source == "page_insights":
+            kept = plan.transform_insights(df, lo, hi)
+            outputs[source] = {"page_insights_transformed": kept, "page_insights_pivot": plan.insights_wide_pivot(df, lo, hi),
+                               "page_insights_daily_totals": plan.insights_daily_totals(df, lo, hi)}
+        elif source == "ad_campaigns":
+            kept = plan.transform_campaigns(df, lo, hi)
+            outputs[source] = {"ad_campaigns_transformed": kept, "ad_campaigns_by_objective": plan.campaigns_by_objective(kept),
+                               "ad_campaigns_by_account": plan.campaigns_by_account(kept)}
+        else:
+            kept = plan.transform_friends(df, FILE_ORDER)
+            outputs[source] = {"friends_transformed": kept, "friends_summary": plan.friends_count(df)}
+        audits.append(step_audit(df, kept, AUDITED[source]))
+
+    tables = {name: df for made in outputs.values() for name, df in made.items()}
+    written = {name: read_csv_as_text(spark, write_csv(df, f"{out_dir}/{name}"), null_tokens=()) for name, df in tables.items()}
+    rows = row_counts({**landed, **written})
+    report = [(name, source, rows[source], rows[name]) for source, made in outputs.items() for name in made]
+    out = dict(tables)
+    out["report"] = spark.createDataFrame(report, "output string, source string, rows_read bigint, rows_written bigint")
+    out["missing"] = spark.createDataFrame([(name,) for name in extracts if name not in landed], "source string")
     if audits:
         out["audit"] = _union_all(audits)
     return out

@@ -99,3 +99,9 @@ def step_audit(before: DataFrame, after: DataFrame, step: str) -> DataFrame:
         F.lit(step).alias("step"), "rows_before", "rows_after",
         (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
     )
+
+
+def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each table, counted in one job."""
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows") for name, df in tables.items()]
+    return {r["name"]: r["rows"] for r in reduce(DataFrame.unionByName, counts).collect()} if counts else {}
