@@ -4,7 +4,7 @@ import os
 from collections import Counter
 
 from tidyspark import __main__ as shell
-from tidyspark.jobs import ledger, social
+from tidyspark.jobs import admissions, ledger, social
 
 LEDGER = """Category,Transaction Date,Transaction Type,Num,Name,Territory,Class Full Name,Memo Description,Item Split Account,Amount,Balance
  income ,1/2/2024,invoice,007,jo  ann,west,retail,"two
@@ -56,3 +56,21 @@ def test_own_posts_from_csv(spark, scratch):
     assert {r.step: r.rows_removed for r in out["audit"].collect()} == {"my_posts date filter": 1, "page_posts date filter": 0}
     header = spark.read.option("header", True).csv(f"{scratch}/out/page_posts_summary")
     assert header.columns[0] == "page_name" and header.count() == 0
+
+
+def test_dashboard_from_csv(spark, scratch):
+    columns = "name,age,gender,blood_type,medical_condition,date_of_admission,doctor,hospital,insurance_provider,billing_amount,room_number,admission_type,discharge_date,medication,test_results"
+    land(f"{scratch}/in", "admissions", columns + """
+Ann,40,F,A+,flu,1/2/2024,Dr X,"Saint
+Mary",Acme,-10.5,7,urgent,1/4/2024,none,normal
+ANN,40,f,a+,FLU,1/2/2024,dr x,"saint
+mary",acme,-10.5,7,URGENT,1/4/2024,None,Normal
+Bob,old,M,,"",1/9/2024,Dr X,Other,Acme,,8,urgent,1/8/2024,none,abnormal
+""")  # made-up patients
+    out = admissions.run_dashboard(spark, f"{scratch}/in", f"{scratch}/out")
+    figures = {(r.visual, r.group1, r.group2, r.measure): r.value for r in out["figures"].collect()}
+    assert figures["admissions_kpis", None, None, "total_admissions"] == 2 and figures["admissions_kpis", None, None, "avg_billing"] == 10.5
+    assert figures["admissions_by_year", "2024", None, "total_admissions"] == 2
+    assert figures["billing_by_condition", None, None, "avg_billing"] is None and figures["billing_by_condition", "Flu", None, "avg_billing"] == 10.5
+    assert out["null_inspection"].first().asDict() == {"total_rows": 3, "null_name": 0, "null_age": 1, "null_condition": 1, "null_billing": 1}
+    assert [r.name for r in out["discharge_before_admission"].collect()] == ["BOB"] and out["out_of_range"].count() == 2

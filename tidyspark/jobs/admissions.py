@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyspark.plans import admissions as plan
 from tidyspark.session import work_path
-from tidyspark.sources.tables import read_named
+from tidyspark.sources.files import path_exists, stage_table
+from tidyspark.sources.tables import read_landed, read_named, table_path
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,17 +144,26 @@ DASHBOARD = {
 
 
 def run_dashboard(spark: SparkSession, folder: str, out_dir: str) -> dict[str, DataFrame]:
-    """The dashboard job: clean and prepare the admissions once, write the
-    prepared table, then compute every measure from that written table (one
-    deduplication shuffle for all of them) and write each as Parquet."""
+    """The dashboard job, from the admissions table or a landed CSV export.
+
+    Cleans and prepares the admissions once, writes the prepared table, then
+    computes every measure from that written table (one deduplication shuffle for
+    all of them) and writes each as Parquet, together with three reviews: missing
+    values, discharges before admission and values out of range. ``figures`` holds
+    the numbers of the dashboard's visuals in one long table."""
     root = out_dir.rstrip("/")
-    prepared = write_prepared_admissions(spark, folder, f"{root}/prepared")
-    out = {"prepared": prepared}
-    for name, measure in DASHBOARD.items():
-        path = f"{root}/{name}"
-        measure(prepared).write.mode("overwrite").parquet(path)
-        out[name] = spark.read.parquet(path)
-    return out
+    if path_exists(spark, table_path(folder, "admissions")):
+        raw = _raw(spark, folder)
+    elif (landed := read_landed(spark, folder, "admissions")) is not None:
+        raw = stage_table(plan.typed_export(landed), f"{root}/landed")  # one task reads a CSV file; read it once
+    else:
+        raise FileNotFoundError(f"no admissions export in {folder}")
+    prepared = stage_table(plan.prepare_admissions(plan.clean_admissions(raw)), f"{root}/prepared")
+    measures = {name: measure(prepared) for name, measure in DASHBOARD.items()}
+    reviews = {"null_inspection": plan.null_inspection(raw), "out_of_range": plan.out_of_range(raw),
+               "discharge_before_admission": plan.discharge_before_admission(prepared)}
+    out = {name: stage_table(df, f"{root}/{name}") for name, df in {**measures, **reviews}.items()}
+    return {"prepared": prepared, **out, "figures": plan.dashboard_figures(out)}
 
 
 def hospital_daily_census(spark: SparkSession, folder: str) -> DataFrame:

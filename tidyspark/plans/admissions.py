@@ -10,6 +10,7 @@ rows; each shuffles only partial aggregates.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,14 @@ OUTCOMES = ("Abnormal", "Normal", "Inconclusive")
 COPIES = "copies"
 
 
+def typed_export(landed: DataFrame) -> DataFrame:
+    """A landed export, all text, with the types of the admissions table. Empty
+    cells and numbers that cannot be read become null."""
+    numbers = {"age": "int", "room_number": "int", "billing_amount": "double"}
+    cell = {c: F.when(F.col(c) != "", F.col(c)) for c in COLUMNS}
+    return landed.select(*[(cell[c].try_cast(numbers[c]) if c in numbers else cell[c]).alias(c) for c in COLUMNS])
+
+
 def stage_admissions(admissions: DataFrame, stage_path: str | None = None) -> DataFrame:
     """One row per group of rows equal in all columns (text ignoring case and
     accents, not padding; nulls equal), with the helper column ``copies``
@@ -259,3 +268,23 @@ def readmissions(prepared: DataFrame, within_days: int = 30) -> DataFrame:
         .agg(F.sum("left").alias("stays"), F.sum("back").alias("readmitted"))
         .withColumn("readmission_rate", F.col("readmitted") / F.col("stays"))
     )
+
+
+# What tells the rows of each dashboard visual apart.
+VISUAL_KEYS = {
+    "admissions_kpis": (), "admissions_by_year": ("admission_year",), "admissions_by_type_and_age": ("admission_type", "age_bracket"),
+    "billing_by_condition": ("medical_condition",), "condition_rank": ("medical_condition",), "admissions_by_gender": ("gender",),
+    "insurer_share": ("insurance_provider",),
+}
+
+
+def dashboard_figures(visuals: dict[str, DataFrame]) -> DataFrame:
+    """The figures of all visuals in one long table: a row per row and measure
+    of each, with up to two keys as text."""
+    def figures(name: str) -> DataFrame:
+        df, keys = visuals[name], VISUAL_KEYS[name]
+        groups = [F.col(keys[i]).cast("string") if i < len(keys) else F.lit(None).cast("string") for i in range(2)]
+        measures = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in df.columns if c not in keys])
+        return df.select(F.lit(name).alias("visual"), groups[0].alias("group1"), groups[1].alias("group2"), F.inline(measures))
+
+    return reduce(DataFrame.unionByName, map(figures, VISUAL_KEYS))
