@@ -72,7 +72,8 @@ _LOOKS_LIKE |= {c: chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)}  # full-width
 _LOOKS_LIKE |= {c: plain for c in range(0x1D400, 0x1D800) if (plain := unicodedata.normalize("NFKC", chr(c))).isascii()}  # mathematical letters and digits
 _LOOKS_LIKE |= {ord(c): "." for c in "。｡․"} | {0xFE6B: "@"}
 _INVISIBLE = "­​‌‍⁠﻿"
-_strange = re.compile(f"[{_INVISIBLE}{''.join(map(re.escape, map(chr, _LOOKS_LIKE)))}]").search
+# The mathematical letters as one range: a set of single characters this far up is searched one by one.
+_strange = re.compile(f"[{_INVISIBLE}{''.join(re.escape(chr(c)) for c in _LOOKS_LIKE if c < 0x10000)}\U0001D400-\U0001D7FF]").search
 _DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
            "seven": "7", "eight": "8", "nine": "9"}
 _digit = "(?:zero|oh|one|two|three|four|five|six|seven|eight|nine)"
