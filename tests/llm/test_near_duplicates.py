@@ -72,3 +72,14 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (-5, 200)]
     got = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
     assert got == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 140)} | {-5: -5, 200: -5}
+
+
+def test_chained_groups_are_not_compared_as_one(spark):
+    """Each set shares a key with the next one only. All meet in their pairs; nothing is left for tiles."""
+    met = spark.createDataFrame([(k, n, k) for k in range(600) for n in (k, k + 1)], "key long, node long, hub long")
+    none = spark.createDataFrame([], "a long, b long")
+    assert N.tiles(met, none).count() == 0
+    wide = spark.createDataFrame([(0, n, 0) for n in range(600)] + [(1, n, 0) for n in range(600)], "key long, node long, hub long")
+    left = N.tiles(wide, spark.createDataFrame([(n, 0) for n in range(1, 590)], "a long, b long"))
+    assert {r.node for r in left.collect()} == set(range(1, 600)) and left.select("key").distinct().count() == 1
+    assert left.groupBy("key", "first", "second").count().agg({"count": "max"}).first()[0] < 600

@@ -4,14 +4,15 @@
 2. The hash range is cut into more parts than two similar sets can have
    differences, so some part must be equal in both. Sets of a size band that
    agree in a part are candidates; unrelated documents practically never do.
-3. Candidate groups are compared with their most central set. Only what is not
-   similar to it is compared further, in tiles of blocks of like size. Counts of
-   differing bits in hashed bitmaps bound the overlap from above; pairs that
-   pass get the exact intersection.
+3. Each set is compared with the most central one of every group it is in. Only
+   groups that these links do not connect are compared further, in tiles of
+   bounded size. Differing bits of small bitmaps bound the overlap from above;
+   sets that may still have a partner get the exact intersection.
 4. Links that pass give the components.
 
 No step gathers a group in one task, and none lists all pairs of a group: sets
-that are linked already are not compared again.
+that are linked already are not compared again. Groups are not joined into larger
+ones: chance agreements would chain most of a large corpus together.
 """
 
 from __future__ import annotations
@@ -34,9 +35,8 @@ PARTS = 48
 # With so few parts, the only equal one may be empty in both sets; those sets are
 # matched by their least shingles as well.
 FEW_PARTS = 24
-BITS = 4096
+BITS = 4  # of a bitmap for each shingle, at least
 BLOCK = 256  # sets on each side of a tile, on average at most
-SIZE_BANDS = 10  # per factor e of set size
 
 
 def _number(x: int) -> np.uint64:
@@ -124,15 +124,15 @@ def _sketch(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """``node``, ``cluster`` and the shingles of documents that stand for a node."""
+    """``node``, the shingles and their bitmap for documents that stand for a node."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in slices(batch):
-                yield pa.record_batch([some.column("node"), some.column("cluster"), _lists(list(shingle_sets(some.column("text"), size)), pa.int64())],
-                                      ["node", "cluster", "shingles"])
+                found = list(shingle_sets(some.column("text"), size))
+                yield pa.record_batch([some.column("node"), _lists(found, pa.int64()), _lists([bitmap(f) for f in found], pa.int64())], ["node", "shingles", "bits"])
 
-    return docs.select("node", "cluster", "text").mapInArrow(read, "node bigint, cluster bigint, shingles array<bigint>")
+    return docs.select("node", "text").mapInArrow(read, "node bigint, shingles array<bigint>, bits array<bigint>")
 
 
 def _arrays(column: pa.Array) -> list[np.ndarray]:
@@ -147,72 +147,117 @@ def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(x) + len(y) - common)
 
 
-def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    bits = np.zeros((len(sets), BITS), bool)
-    for row, found in zip(bits, sets):
-        row[found & np.uint64(BITS - 1)] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
+def bitmap(found: np.ndarray) -> np.ndarray:
+    """Bits that the shingles set, in a number of 64-bit words that is a power of two."""
+    bits = np.zeros(max(64, 1 << (BITS * len(found) - 1).bit_length()), bool)
+    bits[found & np.uint64(len(bits) - 1)] = True
+    return np.packbits(bits, bitorder="little").view(np.uint64)
 
 
-def tile_links(nodes: np.ndarray, sets: list[np.ndarray], first: np.ndarray, second: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def folded(maps: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps brought to the length of the shortest."""
+    least = min(len(m) for m in maps)
+    return np.stack([np.bitwise_or.reduce(m.reshape(-1, least), axis=0) for m in maps])
+
+
+def maybe_similar(maps: np.ndarray, sizes: np.ndarray, i: int, other: np.ndarray, percent: int) -> np.ndarray:
+    """Those of the sets ``other`` whose bitmaps do not rule out that they are similar to set ``i``."""
+    apart = np.bitwise_count(maps[i] & ~maps[other]).sum(axis=1, dtype=np.int64)  # shingles that the other surely lacks
+    apart_too = np.bitwise_count(~maps[i] & maps[other]).sum(axis=1, dtype=np.int64)
+    most = np.minimum(sizes[i] - apart, sizes[other] - apart_too)
+    return other[100 * most >= percent * (sizes[i] + sizes[other] - most)]
+
+
+def tile_links(nodes: np.ndarray, sets: list[np.ndarray], maps: np.ndarray, group: np.ndarray, first: np.ndarray, second: np.ndarray, percent: int
+               ) -> list[tuple[int, int]]:
     """Links between the sets at ``first`` and those at ``second`` that join
-    what no earlier link has joined."""
-    maps, sizes = bitmaps(sets), np.array([len(s) for s in sets])
-    group = np.arange(len(sets))
+    what neither ``group`` nor an earlier link has joined."""
+    sizes, group = np.array([len(s) for s in sets]), group.copy()
     links = []
     for i in first.tolist():
-        other = second[group[second] != group[i]]
-        apart = np.bitwise_count(maps[i] & ~maps[other]).sum(axis=1, dtype=np.int64)  # shingles that the other surely lacks
-        apart_too = np.bitwise_count(~maps[i] & maps[other]).sum(axis=1, dtype=np.int64)
-        most = np.minimum(sizes[i] - apart, sizes[other] - apart_too)
-        for j in other[100 * most >= percent * (sizes[i] + sizes[other] - most)].tolist():
+        for j in maybe_similar(maps, sizes, i, second[group[second] != group[i]], percent).tolist():
             if group[i] != group[j] and similar(sets[i], sets[j], percent):
                 links.append((int(nodes[i]), int(nodes[j])))
                 group[group == group[j]] = group[i]
     return links
 
 
-def _links(sets: DataFrame, central: DataFrame, percent: int) -> DataFrame:
-    """Links within clusters, enough to connect whatever is similar."""
-    centre = sets.join(central.select(F.col("centre").alias("node")), "node", "left_semi").select(
-        "cluster", F.col("node").alias("centre"), F.col("shingles").alias("other"))
+def _with_hub(met: DataFrame) -> DataFrame:
+    """Name the ``hub`` of each group ``key``: the set that meets the most others in all its groups."""
+    weight = met.groupBy("node").agg(F.sum("sets").alias("weight"))
+    hubs = met.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"))
+    return met.join(hubs, "key").select("key", "node", F.col("hub.node").alias("hub"))
+
+
+def _similar_pairs(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose sets are similar."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(_arrays(batch.column("shingles")), _arrays(batch.column("other")))
-            columns = [batch.column(c) for c in ("cluster", "node", "centre")]
-            sizes = [len(x) for x in _arrays(batch.column("shingles"))]
-            yield pa.record_batch([*columns, pa.array(sizes, pa.int64()), pa.array([similar(x, y, percent) for x, y in pairs], pa.bool_())],
-                                  ["cluster", "node", "centre", "size", "linked"])
-
-    compared = written(sets.join(centre, "cluster").select("cluster", "node", "centre", "shingles", "other").mapInArrow(
-        compare, "cluster bigint, node bigint, centre bigint, size bigint, linked boolean"), "compared_with_centre")
-
-    # What is not similar to the centre meets the rest of its cluster in tiles.
-    open_ = compared.join(compared.where("not linked").select("cluster").distinct(), "cluster", "left_semi")
-    # A tile side is a band of sizes, cut by hash into blocks if it is large.
-    banded = open_.withColumn("band", F.floor(F.log("size") * SIZE_BANDS))
-    counted = banded.groupBy("cluster", "linked", "band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    block = F.shiftleft("band", 40) + F.pmod(F.xxhash64("node"), "blocks")
-    placed = written(banded.join(counted, ["cluster", "linked", "band"]).select("cluster", "node", "linked", "size", block.alias("block")), "blocks")
-    blocks = placed.groupBy("cluster", "linked", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    a, b = blocks.where("not linked").alias("a"), blocks.alias("b")
-    near = (F.col("a.cluster") == F.col("b.cluster")) & (F.col("b.linked") | (F.col("b.block") >= F.col("a.block"))) \
-        & (F.col("a.low") * percent <= F.col("b.high") * 100) & (F.col("b.low") * percent <= F.col("a.high") * 100)
-    tiles = a.join(b, near).select("a.cluster", F.col("a.block").alias("first"), F.col("b.linked").alias("to_linked"), F.col("b.block").alias("second"))
-    sides = tiles.withColumn("side", F.explode(F.when(F.col("to_linked") | (F.col("first") != F.col("second")), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
-    sides = sides.withColumn("linked", F.col("to_linked") & (F.col("side") == 1)).withColumn("block", F.when(F.col("side") == 0, F.col("first")).otherwise(F.col("second")))
-    members = sides.join(placed.select("cluster", "linked", "block", "node"), ["cluster", "linked", "block"]).join(sets.select("node", "shingles"), "node")
+            linked = [similar(x, y, percent) for x, y in zip(_arrays(batch.column("one")), _arrays(batch.column("other")))]
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
+    other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(compare, "a bigint, b bigint")
+
+
+def tiles(met: DataFrame, linked: DataFrame) -> DataFrame:
+    """What is left to compare once every ``node`` has met the ``hub`` of each
+    group ``key`` it is in and ``linked`` holds the similar pairs.
+
+    A group whose other sets are all connected is done. The rest is cut into
+    blocks; sets connected with the hub meet only those that are not. Returns the
+    sets of each tile with their block and ``root``, equal for connected sets."""
+    roots = written(components(linked), "roots")
+    root = lambda name: roots.select(F.col("id").alias(name), F.col("component").alias(f"{name}_root"))
+    members = met.where("node != hub").join(root("node"), "node", "left").join(root("hub"), "hub", "left").select(
+        "key", "node", F.coalesce("node_root", "node").alias("root"), F.coalesce(F.col("node_root") == F.col("hub_root"), F.lit(False)).alias("joined"))
+    groups = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.count_if("joined").alias("n_joined"),
+                                        F.expr("bit_xor(xxhash64(node))").alias("content")).where("low < high")
+    groups = groups.groupBy("content", "n").agg(F.min_by(F.struct("key", "n_joined"), "key").alias("g")).select("n", "g.*")  # equal groups once
+    small = F.col("n") <= BLOCK
+    groups = groups.select("key", F.when(small, 1).otherwise(F.ceil((F.col("n") - F.col("n_joined")) / BLOCK)).alias("open"),
+                           F.when(small, 0).otherwise(F.ceil(F.col("n_joined") / BLOCK)).alias("done"))
+    second = F.col("joined") & (F.col("done") > 0)
+    place = F.xxhash64("node")
+    block = F.when(second, F.col("open") + F.pmod(place, F.greatest("done", F.lit(1)))).otherwise(F.pmod(place, "open"))
+    meets = F.sequence(F.lit(0).cast("bigint"), F.when(second, F.col("open")).otherwise(F.col("open") + F.col("done")) - 1)
+    placed = members.join(groups, "key").select("key", "node", "root", block.alias("block"), F.explode(meets).alias("other"))
+    return placed.select("key", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "node", "root")
+
+
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    block = tile.column("block").to_numpy()
+    return np.flatnonzero(block == tile.column("first")[0].as_py()), np.flatnonzero(block == tile.column("second")[0].as_py())
+
+
+def _links(sets: DataFrame, met: DataFrame, percent: int) -> DataFrame:
+    """Links within groups, enough to connect whatever is similar."""
+    with_hub = written(_similar_pairs(sets, met.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), percent), "linked_with_hub")
+
+    def with_partner(tile: pa.Table) -> pa.Table:
+        tile = tile.combine_chunks()
+        (first, second), root, sizes = _sides(tile), tile.column("root").to_numpy(), tile.column("size").to_numpy()
+        maps, found = folded(_arrays(tile.column("bits").chunk(0))), np.zeros(len(tile), bool)
+        for i in first.tolist():
+            near = maybe_similar(maps, sizes, i, second[root[second] != root[i]], percent)
+            found[near] = True
+            found[i] |= len(near) > 0
+        return tile.select(["key", "first", "second", "block", "node", "root"]).filter(pa.array(found))
 
     def within(tile: pa.Table) -> pa.Table:
         tile = tile.combine_chunks()
-        side = tile.column("side").to_numpy()
-        first, second = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        found = tile_links(tile.column("node").to_numpy(), _arrays(tile.column("shingles").chunk(0)), first, second if len(second) else first, percent)
+        found = tile_links(tile.column("node").to_numpy(), _arrays(tile.column("shingles").chunk(0)), folded(_arrays(tile.column("bits").chunk(0))),
+                           tile.column("root").to_numpy(), *_sides(tile), percent)
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
 
-    rest = members.groupBy("cluster", "first", "to_linked", "second").applyInArrow(within, "a bigint, b bigint")
-    return compared.where("linked").select(F.col("node").alias("a"), F.col("centre").alias("b")).unionByName(rest)
+    tile = ["key", "first", "second"]
+    maps = sets.select("node", "bits", F.size("shingles").cast("bigint").alias("size"))
+    left = tiles(met, with_hub)
+    left = written(left.join(maps, "node").groupBy(tile).applyInArrow(with_partner, left.schema), "tiles")
+    rest = left.join(sets, "node").groupBy(tile).applyInArrow(within, "a bigint, b bigint")
+    return with_hub.unionByName(rest)
 
 
 def row_key(id_column: str, text_column: str):
@@ -232,14 +277,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     keyed = docs.select(row_key(id_column, text_column).alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     sketch = written(_sketch(keyed, words, percent), "sketches")
     keys = sketch.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("sets")).where("sets > 1")
-    met = written(keys.join(shared, "key").groupBy("node", "hub").agg(F.sum("sets").alias("weight")), "candidates")
-    clusters = components(met.select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    placed = written(clusters.select(F.col("id").alias("node"), F.col("component").alias("cluster")).join(met.groupBy("node").agg(F.sum("weight").alias("weight")), "node", "left"), "clusters")
-    central = placed.groupBy("cluster").agg(F.max_by("node", F.struct(F.coalesce("weight", F.lit(0)), "node")).alias("centre"))
-    stands = sketch.groupBy("node").agg(F.min("row").alias("row")).join(placed, "node").select("node", "cluster", "row")
-    sets = written(_sets(keyed.join(stands, "row"), words).dropDuplicates(["node"]), "shingle_sets")
-    joined = components(_links(sets, central, percent))
+    shared = keys.groupBy("key").agg(F.count("*").alias("sets"), F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    met = written(keys.join(shared, "key").select("key", "node", "sets").distinct(), "candidates")
+    met = written(_with_hub(met), "groups")
+    stands = sketch.groupBy("node").agg(F.min("row").alias("row")).join(met.select("node").distinct(), "node")
+    sets = written(_sets(keyed.join(stands, "row").dropDuplicates(["node"]), words), "shingle_sets")
+    joined = components(_links(sets, met, percent))
     result = sketch.select("row", "doc_id", "n_shingles", "node").join(joined, F.col("node") == F.col("id"), "left")
     result = result.withColumn("component", F.coalesce("component", "node"))
     least = result.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame
 
 from tidyspark.session import work_path
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table under the shared work folder and read it back. Later steps
     then start from files that survive the loss of any executor, instead of
-    computing the table again."""
-    path = work_path(df.sparkSession, "llm", name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    computing the table again. The shuffle files of the write go at once; else they
+    fill the disks until the driver happens to collect its garbage."""
+    spark = df.sparkSession
+    path = work_path(spark, "llm", name)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
