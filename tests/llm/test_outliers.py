@@ -63,6 +63,15 @@ def test_cells_find_the_same_outliers_as_single_texts():
         assert kept.tolist() == [True] * 2000 + [False] * 1100
 
 
+def test_core_holds_half_of_a_group_of_few_cells():
+    rates = np.random.default_rng(5).uniform(0, 0.3, (60, 2, len(outliers.RATES)))
+    for n_first, x in enumerate(rates, 2):
+        n = np.array([float(n_first), 1.0])
+        moments = np.array([[*r, *(r[i] * r[j] for i, j in outliers._PAIRS)] for r in x])
+        size, total, _ = outliers.concentrated(n, n[:, None] * moments)
+        assert 2 * size >= n.sum() and np.isfinite(total).all()
+
+
 def test_repeated_words_fail_the_limits(spark):
     docs = spark.createDataFrame([(1, "one two three four five six " * 4, "en", "a"), (1, "one two three four five six " * 4, "en", "a")],
                                  "doc_id long, text string, lang string, source string")

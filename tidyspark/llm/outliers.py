@@ -158,7 +158,9 @@ def concentrated(n: np.ndarray, sums: np.ndarray, borrowed: float = 0.0, usual:
         while True:
             gap = centres - centre
             distance = np.sqrt(np.maximum(((gap @ inverse) * gap).sum(axis=1), 0))
-            edge = (n.sum() * _reach(distance, n, CORE_SHARE) + borrowed * usual_edge) / (n.sum() + borrowed)
+            edge = _reach(distance, n, CORE_SHARE)
+            if borrowed:  # else rounding could put the edge before the texts it reaches and leave the core empty
+                edge = (n.sum() * edge + borrowed * usual_edge) / (n.sum() + borrowed)
             core = distance <= edge
             size, total = float(n[core].sum()), sums[core].sum(axis=0)
             centre, inverse, log_det = shape((total + borrowed * usual) / (size + borrowed))
