@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyspark.llm import benchmark_overlap, curve_packing, near_duplicates, outliers, personal_data
-from tidyspark.llm.staging import written
+from tidyspark.llm.staging import small_batches, written
 from tidyspark.sources.tables import read_named
 
 ROW = "__row"  # names a document by its content, also where ids repeat or are null
@@ -36,17 +36,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
+    small_batches(spark)
     found = benchmark_overlap.with_overlap(docs, read_named(spark, folder, "benchmark"), into=ROW)
     return found.where(F.size(F.col(ROW).matches) == 0).select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind."""
+    small_batches(spark)
     return docs.withColumn("text", personal_data.redacted("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the token ids of all documents into sequences of up to 2048 tokens."""
+    small_batches(spark)
     return curve_packing.pack(docs, "byte_bpe_50k.json", end_id=1, length=2048)
 
 

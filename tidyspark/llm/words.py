@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_PIECE = 1 << 20  # bytes hashed at once; bounds the working memory for texts of any length
+_PIECE = 1 << 18  # bytes hashed at once; bounds the working memory for texts of any length
 _BASE, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
 
 
@@ -143,7 +143,7 @@ def _long_word(data: np.ndarray, table: np.ndarray) -> np.uint64:
     return total
 
 
-def slices(batch: pa.RecordBatch | pa.Table, column: str = "text", most: int = 1 << 20) -> Iterator[pa.RecordBatch | pa.Table]:
+def slices(batch: pa.RecordBatch | pa.Table, column: str = "text", most: int = _PIECE) -> Iterator[pa.RecordBatch | pa.Table]:
     """Cut a batch into runs of rows with at most ``most`` bytes of text (one
     row at least), so that memory does not depend on how rows were batched."""
     sizes = np.asarray(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), np.int64)
